@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_EPOCH = "1970-01-01 00:00:00"
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ def _descending(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dtype, TimestampNTZType):
-        return -F.timestamp_diff("MICROSECOND", _EPOCH, c)
+        return -F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c)
     if isinstance(dtype, TimestampType):
         return -F.unix_micros(c)
     if isinstance(dtype, DateType):

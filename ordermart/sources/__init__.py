@@ -4,9 +4,9 @@ from ordermart.sources.snapshots import SchemaMismatch, Snapshots, read_snapshot
 from ordermart.sources.staging import read_stage, write_stage_years, write_partitioned
 from ordermart.sources.textfiles import read_csv, write_csv
 from ordermart.sources.jdbc import write_jdbc, read_jdbc
-from ordermart.sources.workspace import scratch_dir
+from ordermart.sources.workspace import materialize, scratch_dir
 
 __all__ = [
     "SchemaMismatch", "Snapshots", "read_snapshot", "read_stage", "write_stage_years",
-    "write_partitioned", "read_csv", "write_csv", "write_jdbc", "read_jdbc", "scratch_dir",
+    "write_partitioned", "read_csv", "write_csv", "write_jdbc", "read_jdbc", "scratch_dir", "materialize",
 ]

@@ -30,3 +30,19 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the checkpoint root for one run's intermediate tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/ordermart-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str, partition_by=None):
+    """Write ``df`` once to a new folder under the checkpoint root and read it back.
+
+    This cuts the lineage (a lost executor re-reads files instead of
+    recomputing the plan), lets several later jobs share one computation, and,
+    with ``partition_by``, lets each of them read only its own partitions.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, label)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
