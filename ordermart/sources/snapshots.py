@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +39,21 @@ def with_position(df: DataFrame, name: str = "position") -> DataFrame:
     )
 
 
+def with_arrival_index(df: DataFrame, name: str = "arrival") -> DataFrame:
+    """Attach each row's 0-based position in the snapshot, counting files in path order.
+
+    Must be applied to a DataFrame read straight from Parquet.  Only one row
+    per file reaches the window that turns file sizes into offsets; the rows
+    themselves are never sorted or moved to one task.
+    """
+    located = df.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    sizes = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return located.join(offsets, "_file").withColumn(name, F.col("_offset") + F.col("_row")).drop(
+        "_file", "_row", "_offset")
+
+
 class Snapshots:
     """The nine raw snapshots of one delivery, under ``root/<name>.parquet``."""
 
