@@ -66,10 +66,8 @@ class Inputs:
     @cached_property
     def sales(self) -> DataFrame:
         """The sales fact over every purchase year."""
-        orders = self.dated_orders
-        return facts.fact_sales(
-            orders, self.items, self.payments, facts.fact_reviews(self.snap.reviews(), orders)
-        )
+        snap = self.snap
+        return facts.sales_all_years(snap.orders(), snap.items(), snap.payments(), snap.reviews())
 
     @cached_property
     def customers(self) -> DataFrame:

@@ -125,15 +125,20 @@ def fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews
 
 def sales_all_years(orders_raw: DataFrame, items_raw: DataFrame, payments_raw: DataFrame,
                     reviews_raw: DataFrame, years=None) -> DataFrame:
-    """The sales fact of every purchase year in one pass (the union of the yearly builds).
-
-    Reviews are still deduplicated per (order_year, review_id), so the result
-    equals building each year on its own.
+    """The sales fact of the given purchase years (all when ``None``) straight from the snapshots.
+
+    Item and payment rows are aggregated to order grain before any join:
+    partial aggregation shrinks them to about one row per order and task
+    before the shuffle, and the left join to the batch orders then drops
+    orphans and other years.  Reviews are joined first because their dedupe
+    depends on the order's year.  The result equals building each year on its
+    own.
     """
-    orders = fact_orders(orders_raw, years)
-    return fact_sales(
-        orders,
-        fact_order_items(items_raw, orders),
-        fact_payments(payments_raw, orders),
-        fact_reviews(reviews_raw, orders),
-    )
+    orders = batch_orders(orders_raw, years)
+    return fact_sales(orders, items_raw, payments_raw, fact_reviews(reviews_raw, orders))
+
+
+def batch_orders(orders_raw: DataFrame, years=None) -> DataFrame:
+    """Dated orders of ``years`` with a non-NULL id, shaped so every use in one plan is
+    the same subtree and Spark computes the deduplication once (exchange reuse)."""
+    return fact_orders(orders_raw, years).where(F.col("order_id").isNotNull())
