@@ -20,6 +20,7 @@ reviews, sales) and finally publish the facts from the staged rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,22 @@ from ordermart.sources.staging import read_stage, write_stage_years
 from ordermart.sources.workspace import materialize, scratch_dir
 
 CHILD_FACTS = ("fact_order_items", "fact_payments", "fact_reviews")
+# Write order: each group depends only on earlier groups; tables within a group
+# are independent Spark jobs and are submitted together.
+WRITE_GROUPS = (schemas.DIMENSIONS, ("fact_orders",), CHILD_FACTS, ("fact_sales",))
+
+
+def together(*tasks):
+    """Run independent Spark actions concurrently from driver threads and return their results.
+
+    Spark schedules the jobs side by side on the same executors, so small
+    writes overlap instead of queueing; the first failure is re-raised.
+    """
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=min(len(tasks), 8)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
 
 
 class KeyViolationError(RuntimeError):
@@ -102,15 +119,18 @@ def dim_violations(table: DataFrame, keys) -> DataFrame:
 def _build(spark: SparkSession, source_dir: str, years) -> dict[str, DataFrame]:
     """Every table of the load, each computed once and cut into the checkpoint folder."""
     snap = Snapshots(spark, source_dir)
-    built = {name: materialize(df, name) for name, df in dimension_tables(snap).items()}
-    orders = materialize(facts.fact_orders(snap.orders(), years), "fact_orders", ["order_year"])
-    built["fact_orders"] = orders
-    built["fact_order_items"] = materialize(
-        facts.fact_order_items(snap.items(), orders), "fact_order_items", ["order_year"])
-    built["fact_payments"] = materialize(
-        facts.fact_payments(snap.payments(), orders), "fact_payments", ["order_year"])
-    built["fact_reviews"] = materialize(
-        facts.fact_reviews(snap.reviews(), orders), "fact_reviews", ["order_year"])
+    dims = dimension_tables(snap)
+    names = list(dims) + ["fact_orders"]
+    plans = [lambda d=d: materialize(d, "dimension") for d in dims.values()]
+    plans.append(lambda: materialize(facts.batch_orders(snap.orders(), years), "fact_orders", ["order_year"]))
+    built = dict(zip(names, together(*plans)))
+    orders = built["fact_orders"]
+    children = together(
+        lambda: materialize(facts.fact_order_items(snap.items(), orders), "fact_order_items", ["order_year"]),
+        lambda: materialize(facts.fact_payments(snap.payments(), orders), "fact_payments", ["order_year"]),
+        lambda: materialize(facts.fact_reviews(snap.reviews(), orders), "fact_reviews", ["order_year"]),
+    )
+    built.update(zip(CHILD_FACTS, children))
     built["fact_sales"] = materialize(
         facts.fact_sales(orders, built["fact_order_items"], built["fact_payments"], built["fact_reviews"]),
         "fact_sales", ["order_year"])
@@ -168,14 +188,23 @@ def load_years(spark: SparkSession, source_dir: str, target: str, years,
         bad = {k: v for k, v in violations.items() if v}
         raise KeyViolationError(f"declared keys would reject rows: {bad}")
 
-    for name in schemas.DIMENSIONS:
+    def write_dimension(name):
         conform(built[name], schemas.WAREHOUSE[name][0]).write.mode("overwrite").parquet(wh.table_path(name))
-    for fact in schemas.FACTS:
-        write_stage_years(built[fact], wh.stage_path(fact), years)
-    for fact in schemas.FACTS:
-        staged = wh.read_stage(fact, years)
-        published = conform(staged, _publish_columns(fact))
-        write_stage_years(published, wh.table_path(fact), years, by_month=False)
+
+    def stage(fact, year):
+        write_stage_years(built[fact], wh.stage_path(fact), [year])
+
+    def publish(fact, year):
+        staged = wh.read_stage(fact, [year])
+        write_stage_years(conform(staged, _publish_columns(fact)), wh.table_path(fact), [year], by_month=False)
+
+    for group in WRITE_GROUPS:
+        if group == schemas.DIMENSIONS:
+            together(*[lambda n=n: write_dimension(n) for n in group])
+        else:
+            together(*[lambda f=f, y=y: stage(f, y) for f in group for y in years])
+    for group in WRITE_GROUPS[1:]:
+        together(*[lambda f=f, y=y: publish(f, y) for f in group for y in years])
     return violations
 
 

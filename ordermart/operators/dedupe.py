@@ -4,18 +4,19 @@ The survivor is the row that sorts first by the preferred columns, then by
 every other column in schema order, ascending with NULLs last; strings compare
 by code point (Spark's binary UTF-8 order).
 
-It is computed as ``min`` over a struct sort key rather than a window.  ``min``
-is a combinable aggregate, so each map task first reduces its own rows per key
-and only one row per key and task crosses the shuffle.  A key holding a third
-of all rows therefore costs no more shuffle than any other key, where a
-``row_number`` window would send all of its rows to one task.
+Batch plans use ``row_number() ... = 1``, which Spark runs with a partial
+``WindowGroupLimit`` before the shuffle: each map task forwards only its best
+row per key, so a key holding a third of all rows costs no more shuffle than
+any other key.  Streaming plans cannot use windows; they take ``min`` over a
+struct sort key instead, a combinable aggregate with the same survivor that
+keeps one row of state per key.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -29,7 +30,20 @@ class Desc:
     name: str
 
 
+def _ordering(df: DataFrame, keys, prefer) -> list[tuple[str, bool]]:
+    """(column, descending) in survivor order: preferred columns, then the rest in schema order."""
+    keys = set(keys)
+    order, seen = [], set(keys)
+    for item in prefer:
+        name = item.name if isinstance(item, Desc) else item
+        order.append((name, isinstance(item, Desc)))
+        seen.add(name)
+    order += [(c, False) for c in df.columns if c not in seen]
+    return order
+
+
 def _descending(df: DataFrame, name: str) -> Column:
+    """An order-reversing value of ``name`` for use inside an ascending struct comparison."""
     dtype = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dtype, TimestampNTZType):
@@ -44,39 +58,47 @@ def _descending(df: DataFrame, name: str) -> Column:
 
 
 def survivor_key(df: DataFrame, keys, prefer=()) -> Column:
-    """Sort key struct: (is NULL, value) per ordering column, then the full row.
+    """Flat struct sort key: (is NULL, value) per ordering column, then the row itself.
 
-    ``false`` sorts before ``true``, so non-NULL values come first.
+    ``false`` sorts before ``true``, so non-NULL values come first; the
+    trailing row struct only carries the payload.
     """
-    keys = list(keys)
-    ordering = []
-    seen = set(keys)
-    for item in prefer:
-        name = item.name if isinstance(item, Desc) else item
-        value = _descending(df, name) if isinstance(item, Desc) else F.col(name)
-        ordering.append(F.struct(F.col(name).isNull(), value))
-        seen.add(name)
-    for name in df.columns:
-        if name not in seen:
-            ordering.append(F.struct(F.col(name).isNull(), F.col(name)))
+    fields = []
+    for i, (name, desc) in enumerate(_ordering(df, keys, prefer)):
+        value = _descending(df, name) if desc else F.col(name)
+        fields += [F.col(name).isNull().alias(f"n{i}"), value.alias(f"v{i}")]
     payload = F.struct(*[F.col(c) for c in df.columns if c not in keys])
-    fields = [o.alias(f"k{i}") for i, o in enumerate(ordering)]
     return F.struct(*fields, payload.alias("row"))
 
 
+def _dedupe_by_aggregate(df: DataFrame, keys, prefer) -> DataFrame:
+    out = df.groupBy(*keys).agg(F.min(survivor_key(df, keys, prefer)).alias("_survivor"))
+    return out.select(*[F.col(c) if c in keys else F.col(f"_survivor.row.{c}").alias(c) for c in df.columns])
+
+
+def _dedupe_by_window(df: DataFrame, keys, prefer) -> DataFrame:
+    order = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last()
+             for c, desc in _ordering(df, keys, prefer)]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def dedupe(df: DataFrame, keys, prefer=(), copies: str | None = None) -> DataFrame:
     """One row per ``keys``; the survivor rule is in the module docstring.
 
     ``prefer`` lists column names (ascending) or ``Desc(name)`` placed before
     the remaining columns.  NULL keys form one group.  With ``copies`` the
-    number of input rows per key is added under that name.
+    number of input rows per key is added under that name (a separate
+    combinable count, joined back on the key).
     """
     keys = list(keys)
-    aggs = [F.min(survivor_key(df, keys, prefer)).alias("_survivor")]
-    if copies:
-        aggs.append(F.count(F.lit(1)).alias(copies))
-    out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(c) if c in keys else F.col(f"_survivor.row.{c}").alias(c) for c in df.columns]
-    if copies:
-        cols.append(F.col(copies))
-    return out.select(*cols)
+    out = _dedupe_by_aggregate(df, keys, prefer) if df.isStreaming else _dedupe_by_window(df, keys, prefer)
+    if not copies:
+        return out
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(copies))
+    counts = counts.select(*[F.col(k).alias(f"_key_{k}") for k in keys], copies)
+    cond = None
+    for k in keys:
+        c = out[k].eqNullSafe(counts[f"_key_{k}"])
+        cond = c if cond is None else cond & c
+    return out.join(counts, cond).select(*df.columns, copies)
