@@ -49,7 +49,7 @@ def build_fact_sales_year(spark: SparkSession, source_dir: str, year: int = DEFA
     return facts.sales_all_years(snap.orders(), snap.items(), snap.payments(), snap.reviews(), [year])
 
 
-def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_fact_all_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact of every purchase year present."""
     snap = Snapshots(spark, source_dir)
     return facts.sales_all_years(snap.orders(), snap.items(), snap.payments(), snap.reviews())

@@ -104,7 +104,7 @@ def quarantine_bad_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return checked.where(any_fail).select(*reviews.columns, reason.alias("reason"))
 
 
-def clean_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_review_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review rows that pass every parse check: the rows a load keeps."""
     reviews = Snapshots(spark, source_dir).reviews()
     checked = _with_parsed_dates(reviews)

@@ -306,6 +306,8 @@ WHERE s.review_score IS NOT NULL AND o.order_status = 'delivered' AND o.order_de
 GROUP BY 1
 """
 
+SALES_FACT_ALL_YEARS = "WITH " + ALL_YEAR_FACTS + "\nSELECT * FROM sales"
+
 # Query name -> SQL, for the jobs whose result these statements pin down.
 BY_QUERY = {
     "dedupe_orders_snapshot": DEDUPE_ORDERS_SNAPSHOT,
@@ -314,6 +316,7 @@ BY_QUERY = {
     "stage_payments_year": STAGED_PAYMENTS_2017,
     "stage_reviews_year": STAGED_REVIEWS_2017,
     "build_fact_sales_year": SALES_FACT_2017,
+    "sales_fact_all_years": SALES_FACT_ALL_YEARS,
     "conform_fact_sales": SALES_FACT_2017_WAREHOUSE_TYPES,
     "parse_review_fields": PARSED_REVIEW_FIELDS,
     "refresh_dim_customers": CUSTOMER_DIMENSION,

@@ -39,7 +39,7 @@ def test_fact_sales_stream_matches_batch_across_restart(spark, data_root, tmp_pa
     _feed(spark, source, {"orders": watched["orders"]}, pieces, range(1, pieces))
     jobs.run_fact_sales(spark, watched, root)
     jobs.run_fact_sales(spark, watched, root)  # a restart with nothing new changes nothing
-    expected = etl.sales_fact(spark, source)
+    expected = etl.sales_fact_all_years(spark, source)
     assert_same_rows([tuple(r) for r in jobs.current_fact_sales(spark, root).collect()],
                      [tuple(r) for r in expected.collect()], "stream_fact_sales")
     staged = jobs.staged_orders(spark, root)
