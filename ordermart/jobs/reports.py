@@ -399,13 +399,19 @@ def _seller_year_revenue(inp: Inputs) -> DataFrame:
 
 
 def top_sellers_per_year(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    """The k sellers with the highest item revenue per purchase year (ties by seller id)."""
+    """The k sellers with the highest item revenue per purchase year (ties by seller id).
+
+    The ranking window is alone in its node, so Spark keeps only the top k per
+    year in each map task before the shuffle; the yearly total is a separate
+    aggregate joined back.
+    """
     per = _seller_year_revenue(Inputs(spark, source_dir))
-    year = Window.partitionBy("order_year")
+    totals = per.groupBy("order_year").agg(F.sum("revenue").alias("year_revenue"))
     ranked = per.withColumn("rank", F.row_number().over(
-        year.orderBy(F.desc("revenue"), F.asc("seller_id")))).withColumn(
-        "share", F.col("revenue").cast("double") / F.sum("revenue").over(year).cast("double"))
-    return ranked.where(F.col("rank") <= k).select("order_year", "rank", "seller_id", "revenue", "orders", "share")
+        Window.partitionBy("order_year").orderBy(F.desc("revenue"), F.asc("seller_id")))).where(F.col("rank") <= k)
+    out = ranked.join(totals, "order_year")
+    return out.select("order_year", "rank", "seller_id", "revenue", "orders",
+                      (F.col("revenue").cast("double") / F.col("year_revenue").cast("double")).alias("share"))
 
 
 def seller_rank_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
