@@ -16,7 +16,7 @@ def _col(c) -> Column:
 
 
 def _strip_white(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def is_whole_number(c) -> Column:

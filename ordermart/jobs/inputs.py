@@ -19,7 +19,7 @@ from ordermart.sources.snapshots import Snapshots
 def strip_white(c) -> Column:
     """Remove outer white space (not only U+0020)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def state_code(c) -> Column:

@@ -181,7 +181,9 @@ def current_hourly_order_counts(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths(root)
     orders = staged_orders(spark, root)
     children = read_latest(spark, paths.log("children"), CHILD_STATE, ["order_id"])
-    start = F.date_trunc("hour", F.col("order_purchase_timestamp")).cast("timestamp_ntz")
+    ts = F.col("order_purchase_timestamp")
+    # Built from the wall-clock fields so no session time zone is involved.
+    start = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
     joined = orders.select("order_id", start.alias("window_start")).join(children, "order_id", "left")
     out = joined.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("orders"),

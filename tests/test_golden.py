@@ -167,3 +167,19 @@ def test_conform_rounds_half_even_and_fails_on_overflow(spark):
     big = spark.createDataFrame([(Decimal("123456789.00"),)], "total_price decimal(20,2)")
     with pytest.raises(Exception, match="does not fit"):
         conform(big, schemas.struct(("total_price", schemas.MONEY))).collect()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from ordermart.jobs import etl
+
+    source = str(data_root / "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(etl.build_fact_sales_year(spark, source).collect())
+        reviews_utc = sorted(etl.parse_review_fields(spark, source).collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        assert sorted(etl.build_fact_sales_year(spark, source).collect()) == utc
+        assert sorted(etl.parse_review_fields(spark, source).collect()) == reviews_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
