@@ -66,3 +66,31 @@ def test_seller_gmv_and_hourly_counts_match_batch(spark, data_root, tmp_path):
     hourly = jobs.current_hourly_order_counts(spark, hourly_root).collect()
     assert sum(r.orders for r in hourly) == orders.count()
     assert sum(r.items for r in hourly) == snap.items().join(orders, "order_id", "left_semi").count()
+
+
+def test_reviews_merge_into_loaded_fact_and_replay_changes_nothing(spark, data_root, tmp_path):
+    from ordermart.sources.staging import write_stage_years
+    from ordermart.streaming import loaded_fact
+
+    source = str(data_root / "sf0.001")
+    snap = Snapshots(spark, source)
+    orders = facts.fact_orders(snap.orders(), None)
+    years = [r.order_year for r in orders.select("order_year").distinct().collect()]
+    orders_stage, review_stage = str(tmp_path / "orders"), str(tmp_path / "reviews")
+    write_stage_years(orders, orders_stage, years)
+    reviews = with_arrival_index(snap.reviews())
+    n = reviews.count()
+    cols = [c for c in reviews.columns if c != "arrival"]
+    first, rest = reviews.where(F.col("arrival") < n // 2).select(*cols), reviews.where(F.col("arrival") >= n // 2).select(*cols)
+    # the loaded fact holds the first half; the rest streams in
+    loaded = facts.fact_reviews(first, orders)
+    write_stage_years(loaded, review_stage, years)
+    watched = str(tmp_path / "in")
+    rest.repartition(3).write.parquet(watched)
+    loaded_fact.run_reviews_into_loaded_fact(spark, watched, orders_stage, review_stage, str(tmp_path / "ck"))
+    expected = [tuple(r) for r in facts.fact_reviews(snap.reviews(), orders).collect()]
+    got = [tuple(r) for r in loaded_fact.loaded_review_fact(spark, review_stage).collect()]
+    assert_same_rows(got, expected, "reviews merged")
+    loaded_fact.merge_review_batch(spark, rest, orders_stage, review_stage)
+    again = [tuple(r) for r in loaded_fact.loaded_review_fact(spark, review_stage).collect()]
+    assert_same_rows(again, expected, "replayed batch")
