@@ -2,6 +2,7 @@
 
     python -m ordermart.cli load-year --source DIR --target DIR 2017
     python -m ordermart.cli backfill --source DIR --target DIR 2016 2018
+    python -m ordermart.cli quarantine-reviews --source DIR --target DIR
     python -m ordermart.cli stream-fact-sales --orders D --items D --payments D --reviews D --state DIR
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
@@ -34,6 +35,12 @@ def main(argv=None) -> int:
         p.add_argument("--source", required=True, help="folder holding the raw snapshots")
         p.add_argument("--target", required=True, help="folder holding staging/ and warehouse/")
         p.add_argument("--on-violation", choices=("fail", "report"), default="fail")
+        p.add_argument("--check-report", action="store_true",
+                       help="also write the raw snapshot rule counts to reports/ beside the load")
+
+    quarantine = sub.add_parser("quarantine-reviews", help="split reviews into quarantined and clean rows")
+    quarantine.add_argument("--source", required=True)
+    quarantine.add_argument("--target", required=True)
 
     stream = sub.add_parser("stream-fact-sales", help="advance the streaming sales fact and stop")
     for name in ("orders", "items", "payments", "reviews"):
@@ -42,10 +49,16 @@ def main(argv=None) -> int:
     stream.add_argument("--files-per-batch", type=int, default=1)
 
     args = parser.parse_args(argv)
-    from ordermart.jobs import loads
+    from ordermart.jobs import loads, maintenance
     from ordermart.streaming import jobs
 
-    if args.command == "load-year":
+    if args.command in ("load-year", "backfill") and args.check_report:
+        maintenance.write_raw_check_report(_session("ordermart-raw-checks"), args.source, args.target).show(
+            100, truncate=False)
+    if args.command == "quarantine-reviews":
+        bad, good = maintenance.quarantine_reviews(_session("ordermart-quarantine"), args.source, args.target)
+        print(f"quarantined {bad} review rows, kept {good}")
+    elif args.command == "load-year":
         spark = _session(f"ordermart-load-{args.year}")
         loads.load_year_into(spark, args.source, args.target, args.year, args.on_violation).show(truncate=False)
     elif args.command == "backfill":
