@@ -308,6 +308,50 @@ GROUP BY 1
 
 SALES_FACT_ALL_YEARS = "WITH " + ALL_YEAR_FACTS + "\nSELECT * FROM sales"
 
+ORDER_ITEM_TOTALS = """
+SELECT order_id, sum(price) AS total_price, sum(freight_value) AS total_freight_value, count(*) AS item_count
+FROM order_items GROUP BY order_id
+"""
+
+ORDER_PAYMENT_TOTALS = """
+SELECT order_id, sum(payment_value) AS total_payment_value, count(*) AS payment_method_count
+FROM order_payments GROUP BY order_id
+"""
+
+ORDER_REVIEW_AVERAGE = "WITH " + PARSED_REVIEWS + """
+SELECT order_id, avg(review_score) AS review_score FROM parsed_reviews GROUP BY order_id
+"""
+
+RAW_GEO_CENTROIDS = """
+SELECT geolocation_zip_code_prefix, geolocation_city, geolocation_state,
+       avg(geolocation_lat) AS latitude, avg(geolocation_lng) AS longitude
+FROM geolocation GROUP BY 1, 2, 3
+"""
+
+PRODUCT_CATEGORY_LOOKUP = """
+SELECT p.product_id, p.product_category_name, t.product_category_name_english AS product_category
+FROM shop_products p LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name
+"""
+
+ITEMS_WITH_ORDER_PERIOD = "WITH " + ALL_YEAR_FACTS + "\nSELECT * FROM items"
+
+ORDERS_IN_PURCHASE_YEAR_2017 = "SELECT * FROM shop_orders WHERE year(order_purchase_timestamp) = 2017"
+
+ORDERS_OF_2017 = "WITH " + SURVIVING_ORDERS + "\nSELECT * FROM dated_orders WHERE order_year = 2017"
+
+TRIMMED_CUSTOMER_TEXT = """
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix,
+       trim(customer_city, ' ') AS customer_city, trim(customer_state, ' ') AS customer_state
+FROM shop_customers
+"""
+
+ORDER_PERIOD_COLUMNS = """
+SELECT order_id, CAST(order_purchase_timestamp AS DATE) AS order_date,
+       CAST(year(order_purchase_timestamp) AS INTEGER) AS order_year,
+       CAST(month(order_purchase_timestamp) AS INTEGER) AS order_month
+FROM shop_orders
+"""
+
 # Query name -> SQL, for the jobs whose result these statements pin down.
 BY_QUERY = {
     "dedupe_orders_snapshot": DEDUPE_ORDERS_SNAPSHOT,
@@ -340,4 +384,14 @@ BY_QUERY = {
     "basket_size_distribution": BASKET_SIZE_DISTRIBUTION,
     "seller_monthly_performance": SELLER_MONTHLY_PERFORMANCE,
     "review_score_by_delay_bucket": REVIEW_SCORE_BY_DELAY_BUCKET,
+    "order_item_totals": ORDER_ITEM_TOTALS,
+    "order_payment_totals": ORDER_PAYMENT_TOTALS,
+    "order_review_average": ORDER_REVIEW_AVERAGE,
+    "raw_geo_centroids": RAW_GEO_CENTROIDS,
+    "product_category_lookup": PRODUCT_CATEGORY_LOOKUP,
+    "items_with_order_period": ITEMS_WITH_ORDER_PERIOD,
+    "orders_in_purchase_year": ORDERS_IN_PURCHASE_YEAR_2017,
+    "orders_matching_predicate": ORDERS_OF_2017,
+    "trimmed_customer_text": TRIMMED_CUSTOMER_TEXT,
+    "order_period_columns": ORDER_PERIOD_COLUMNS,
 }
