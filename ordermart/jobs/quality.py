@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart import schemas
-from ordermart.functions.parse import is_whole_number, strict_timestamp_text
+from ordermart.functions.parse import is_whole_number, parse_timestamp, strict_timestamp_text
 from ordermart.jobs.inputs import Inputs
 from ordermart.plans.facts import ORDER_COLUMNS
 from ordermart.sources.snapshots import Snapshots, with_position
@@ -34,8 +34,6 @@ def review_field_failures(reviews: DataFrame) -> dict:
 
 
 def _with_parsed_dates(reviews: DataFrame) -> DataFrame:
-    from ordermart.functions.parse import parse_timestamp
-
     return reviews.withColumns({
         "_creation": parse_timestamp("review_creation_date"),
         "_answer": parse_timestamp("review_answer_timestamp"),
@@ -74,23 +72,17 @@ def validate_raw_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
             F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_row"))
         repeated_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(
             F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("repeated_key"))
-        rules = ["null_key", "repeated_row", "repeated_key"]
         parts = [base, repeated_row, repeated_key]
         if name in ("order_items", "order_payments", "order_reviews"):
-            orphans = df.join(order_ids, "order_id", "left_anti").agg(F.count(F.lit(1)).alias("orphan"))
-            parts.append(orphans)
-            rules.append("orphan")
-        if name == "order_reviews":
-            rules += ["bad_score", "bad_creation_date", "bad_answer_timestamp"]
-        # Each part is a single-row aggregate; stack them as (rule, rows) pairs.
-        stacked = []
-        for part in parts:
-            cols = [c for c in part.columns if c in rules]
-            for c in cols:
-                stacked.append(part.select(F.lit(c).alias("rule"), F.col(c).cast("long").alias("rows")))
-        table_rows = base.select(F.col("table_rows").cast("long").alias("table_rows"))
-        frames.append(_union(stacked).withColumn("table_name", F.lit(name)).join(
-            table_rows.withColumn("table_name", F.lit(name)), "table_name"))
+            parts.append(df.join(order_ids, "order_id", "left_anti").agg(F.count(F.lit(1)).alias("orphan")))
+        # Every part is a one-row aggregate; unpivot each into (rule, rows) rows.
+        rules = [
+            part.select(*[F.col(c).cast("long").alias(c) for c in part.columns if c != "table_rows"])
+            .unpivot([], [c for c in part.columns if c != "table_rows"], "rule", "rows")
+            for part in parts
+        ]
+        table_rows = base.select(F.lit(name).alias("table_name"), F.col("table_rows").cast("long"))
+        frames.append(_union(rules).withColumn("table_name", F.lit(name)).join(table_rows, "table_name"))
     return _union(frames).select("table_name", "rule", "rows", "table_rows")
 
 

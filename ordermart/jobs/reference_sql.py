@@ -352,6 +352,47 @@ SELECT order_id, CAST(order_purchase_timestamp AS DATE) AS order_date,
 FROM shop_orders
 """
 
+
+def _rule_counts(table: str, key: str, orphans: bool, review_rules: bool) -> str:
+    total = f"(SELECT count(*) FROM {table})"
+    parts = [
+        f"SELECT '{table}' AS table_name, 'null_key' AS rule, count(*) FILTER (WHERE {key} IS NULL) AS rows, "
+        f"{total} AS table_rows FROM {table}",
+        f"SELECT '{table}', 'repeated_row', {total} - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})), {total}",
+        f"SELECT '{table}', 'repeated_key', coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM {table} "
+        f"GROUP BY {key} HAVING count(*) > 1)), 0), {total}",
+    ]
+    if orphans:
+        parts.append(f"SELECT '{table}', 'orphan', count(*), {total} FROM {table} t WHERE NOT EXISTS "
+                     f"(SELECT 1 FROM shop_orders o WHERE o.order_id = t.order_id)")
+    if review_rules:
+        stamp = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]'"
+        bad_date = lambda c: (f"{c} IS NOT NULL AND (NOT regexp_full_match({c}, {stamp}) "
+                              f"OR try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NULL)")
+        parts += [
+            f"SELECT '{table}', 'bad_score', count(*) FILTER (WHERE review_score IS NOT NULL AND NOT "
+            f"regexp_full_match(regexp_replace(review_score, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+')), {total} FROM {table}",
+            f"SELECT '{table}', 'bad_creation_date', count(*) FILTER (WHERE {bad_date('review_creation_date')}), "
+            f"{total} FROM {table}",
+            f"SELECT '{table}', 'bad_answer_timestamp', count(*) FILTER (WHERE {bad_date('review_answer_timestamp')}), "
+            f"{total} FROM {table}",
+        ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Rule counts of every snapshot; the key is each table's first column.
+VALIDATE_RAW_SNAPSHOTS = "\nUNION ALL\n".join([
+    _rule_counts("shop_orders", "order_id", False, False),
+    _rule_counts("order_items", "order_id", True, False),
+    _rule_counts("order_payments", "order_id", True, False),
+    _rule_counts("order_reviews", "review_id", True, True),
+    _rule_counts("shop_customers", "customer_id", False, False),
+    _rule_counts("shop_sellers", "seller_id", False, False),
+    _rule_counts("shop_products", "product_id", False, False),
+    _rule_counts("category_translation", "product_category_name", False, False),
+    _rule_counts("geolocation", "geolocation_zip_code_prefix", False, False),
+])
+
 # Query name -> SQL, for the jobs whose result these statements pin down.
 BY_QUERY = {
     "dedupe_orders_snapshot": DEDUPE_ORDERS_SNAPSHOT,
@@ -394,4 +435,5 @@ BY_QUERY = {
     "orders_matching_predicate": ORDERS_OF_2017,
     "trimmed_customer_text": TRIMMED_CUSTOMER_TEXT,
     "order_period_columns": ORDER_PERIOD_COLUMNS,
+    "validate_raw_snapshots": VALIDATE_RAW_SNAPSHOTS,
 }
