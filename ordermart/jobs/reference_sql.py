@@ -353,6 +353,162 @@ FROM shop_orders
 """
 
 
+QUARANTINE_BAD_REVIEWS = """
+WITH c AS (
+  SELECT *,
+    review_score IS NOT NULL AND NOT regexp_full_match(regexp_replace(review_score, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+') AS bad_score,
+    review_creation_date IS NOT NULL AND (NOT regexp_full_match(review_creation_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]')
+      OR try_strptime(review_creation_date, '%Y-%m-%d %H:%M:%S') IS NULL) AS bad_creation,
+    review_answer_timestamp IS NOT NULL AND (NOT regexp_full_match(review_answer_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]')
+      OR try_strptime(review_answer_timestamp, '%Y-%m-%d %H:%M:%S') IS NULL) AS bad_answer
+  FROM order_reviews)
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message, review_creation_date,
+       review_answer_timestamp,
+       concat_ws(',', CASE WHEN bad_score THEN 'review_score' END, CASE WHEN bad_creation THEN 'review_creation_date' END,
+                 CASE WHEN bad_answer THEN 'review_answer_timestamp' END) AS reason
+FROM c WHERE bad_score OR bad_creation OR bad_answer
+"""
+
+SHARED_REVIEW_IDS = "WITH " + SURVIVING_ORDERS + """,
+per AS (SELECT review_id, count(DISTINCT order_id) AS orders, count(*) AS rows FROM order_reviews GROUP BY 1
+        HAVING count(DISTINCT order_id) >= 2)
+SELECT per.review_id, per.orders, per.rows,
+  (SELECT count(DISTINCT d.order_year) FROM (SELECT DISTINCT review_id, order_id FROM order_reviews) r
+   JOIN dated_orders d USING (order_id) WHERE r.review_id = per.review_id) AS years
+FROM per
+"""
+
+APPROVAL_LAG_BY_PAYMENT_TYPE = "WITH " + SURVIVING_ORDERS + """
+SELECT p.payment_type, count(*) AS orders,
+  avg(date_diff('microsecond', o.order_purchase_timestamp, o.order_approved_at) / 3600000000.0) AS avg_lag_hours,
+  max(date_diff('microsecond', o.order_purchase_timestamp, o.order_approved_at) / 3600000000.0) AS max_lag_hours
+FROM surviving_orders o JOIN (SELECT DISTINCT order_id, payment_type FROM order_payments) p USING (order_id)
+WHERE o.order_purchase_timestamp IS NOT NULL AND o.order_approved_at IS NOT NULL
+GROUP BY p.payment_type
+"""
+
+REVIEW_RESPONSE_TIME = "WITH " + PARSED_REVIEWS + """,
+r AS (SELECT DISTINCT review_id, order_id, review_score, review_creation_date, review_answer_timestamp FROM parsed_reviews
+      WHERE review_creation_date IS NOT NULL AND review_answer_timestamp IS NOT NULL)
+SELECT CAST(year(review_creation_date) AS INTEGER) AS creation_year, CAST(month(review_creation_date) AS INTEGER) AS creation_month,
+  count(*) AS reviews,
+  avg(date_diff('microsecond', review_creation_date, review_answer_timestamp) / 3600000000.0) AS avg_response_hours,
+  avg(CASE WHEN date_diff('microsecond', review_creation_date, review_answer_timestamp) / 3600000000.0 <= 24 THEN 1.0 ELSE 0.0 END)
+    AS answered_within_day
+FROM r GROUP BY 1, 2
+"""
+
+PRODUCT_REVIEW_SUMMARY = "WITH " + ALL_YEAR_FACTS + """,
+po AS (SELECT DISTINCT product_id, order_id FROM items)
+SELECT po.product_id, count(*) AS orders, count(s.review_score) AS reviewed, avg(s.review_score) AS avg_review,
+  avg(CASE WHEN s.review_score IS NULL THEN NULL WHEN s.review_score <= 2 THEN 1.0 ELSE 0.0 END) AS low_share
+FROM po LEFT JOIN sales s USING (order_id) GROUP BY po.product_id
+"""
+
+DELIVERY_ESTIMATE_ACCURACY = "WITH " + SURVIVING_ORDERS + """,
+d AS (SELECT *, order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL AS delivered FROM dated_orders)
+SELECT order_year, order_month, count(*) FILTER (WHERE delivered) AS orders,
+  avg(CASE WHEN order_delivered_customer_date <= order_estimated_delivery_date THEN 1.0 ELSE 0.0 END) FILTER (WHERE delivered) AS on_time_share,
+  avg(date_diff('microsecond', order_delivered_customer_date, order_estimated_delivery_date) / 86400000000.0) FILTER (WHERE delivered) AS avg_margin_days,
+  count(*) FILTER (WHERE NOT delivered) AS undelivered
+FROM d GROUP BY 1, 2
+"""
+
+REVENUE_BY_CUSTOMER_STATE = "WITH " + ALL_YEAR_FACTS + ", customers AS (" + CUSTOMER_DIMENSION + r""")
+SELECT s.order_year, upper(regexp_replace(c.customer_state, '^\s+|\s+$', '', 'g')) AS state, count(*) AS orders,
+  count(DISTINCT c.customer_unique_id) AS buyers, CAST(sum(s.total_price) AS DECIMAL(30,2)) AS revenue,
+  CAST(sum(s.total_payment_value) AS DECIMAL(30,2)) AS payments
+FROM sales s LEFT JOIN customers c USING (customer_id) GROUP BY 1, 2
+"""
+
+YEAR_OVER_YEAR_CATEGORY_GROWTH = "WITH " + CATEGORIZED_ITEMS + """,
+rev AS (SELECT category, order_year, sum(price) AS revenue FROM categorized GROUP BY 1, 2)
+SELECT a.category, a.order_year, CAST(a.revenue AS DECIMAL(20,2)) AS revenue, CAST(b.revenue AS DECIMAL(20,2)) AS prev_revenue,
+  CASE WHEN b.revenue <> 0 THEN CAST(a.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) - 1 END AS growth
+FROM rev a LEFT JOIN rev b ON a.category IS NOT DISTINCT FROM b.category AND b.order_year = a.order_year - 1
+"""
+
+INSTALLMENTS_BY_PAYMENT_TYPE = "WITH " + ALL_YEAR_FACTS + """
+SELECT payment_type, payment_installments, count(*) AS payments, CAST(sum(payment_value) AS DECIMAL(20,2)) AS value,
+  avg(CAST(payment_value AS DOUBLE)) AS avg_value,
+  CAST(sum(payment_value) AS DOUBLE) / NULLIF(CAST(sum(sum(payment_value)) OVER (PARTITION BY payment_type) AS DOUBLE), 0) AS value_share
+FROM payments GROUP BY 1, 2
+"""
+
+FREIGHT_SHARE_BY_CATEGORY = "WITH " + CATEGORIZED_ITEMS + """
+SELECT category, count(*) AS items, CAST(sum(price) AS DECIMAL(20,2)) AS revenue,
+  CAST(sum(freight_value) AS DECIMAL(20,2)) AS freight,
+  CAST(coalesce(sum(freight_value), 0) AS DOUBLE) / NULLIF(CAST(sum(price) + coalesce(sum(freight_value), 0) AS DOUBLE), 0) AS freight_share
+FROM categorized GROUP BY category
+"""
+
+LATE_DELIVERY_RATE_BY_SELLER = "WITH " + SURVIVING_ORDERS + """,
+d AS (SELECT order_id, order_delivered_customer_date > order_estimated_delivery_date AS late FROM surviving_orders
+      WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS NOT NULL)
+SELECT l.seller_id, count(*) AS delivered_orders, count(*) FILTER (WHERE d.late) AS late_orders,
+  count(*) FILTER (WHERE d.late) / count(*) AS late_rate
+FROM (SELECT DISTINCT seller_id, order_id FROM order_items) l JOIN d USING (order_id) GROUP BY l.seller_id
+"""
+
+TOP_PRODUCTS_PER_CATEGORY = "WITH " + CATEGORIZED_ITEMS + """,
+per AS (SELECT category, product_id, count(*) AS units, sum(price) AS revenue FROM categorized GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY units DESC, revenue DESC, product_id ASC) AS rank FROM per)
+SELECT category, CAST(rank AS INTEGER) AS rank, product_id, units, CAST(revenue AS DECIMAL(20,2)) AS revenue
+FROM ranked WHERE rank <= 5
+"""
+
+SELLER_RANK_MONTH_OVER_MONTH = "WITH " + ALL_YEAR_FACTS + """,
+m AS (SELECT seller_id, order_year, order_month, sum(price) AS revenue, order_year * 12 + order_month - 1 AS period
+      FROM items GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY order_year, order_month ORDER BY revenue DESC) AS INTEGER) AS rank FROM m)
+SELECT a.seller_id, a.order_year, a.order_month, CAST(a.revenue AS DECIMAL(20,2)) AS revenue, a.rank, b.rank AS prev_rank,
+  b.rank - a.rank AS rank_change
+FROM r a LEFT JOIN r b ON a.seller_id = b.seller_id AND b.period = a.period - 1
+"""
+
+MONTHLY_COHORT_RETENTION = "WITH " + SURVIVING_ORDERS + ", customers AS (" + CUSTOMER_DIMENSION + """),
+active AS (SELECT DISTINCT c.customer_unique_id, o.order_year * 12 + o.order_month - 1 AS period
+           FROM dated_orders o JOIN customers c USING (customer_id)),
+cohort AS (SELECT customer_unique_id, min(period) AS cohort FROM active GROUP BY 1),
+cells AS (SELECT cohort, period - cohort AS months_after, count(*) AS active FROM active JOIN cohort USING (customer_unique_id)
+          GROUP BY 1, 2)
+SELECT CAST(c.cohort // 12 AS INTEGER) AS cohort_year, CAST(c.cohort % 12 + 1 AS INTEGER) AS cohort_month,
+  CAST(c.months_after AS INTEGER) AS months_after, s.active AS cohort_size, c.active, c.active / s.active AS retention
+FROM cells c JOIN cells s ON s.cohort = c.cohort AND s.months_after = 0
+"""
+
+CUSTOMER_RFM = "WITH " + ALL_YEAR_FACTS + ", customers AS (" + CUSTOMER_DIMENSION + """)
+SELECT c.customer_unique_id, CAST(date_diff('day', max(s.order_date), DATE '2019-01-01') AS INTEGER) AS recency_days,
+  count(*) AS frequency, CAST(sum(s.total_payment_value) AS DECIMAL(30,2)) AS monetary, avg(s.review_score) AS avg_review
+FROM sales s JOIN customers c USING (customer_id) GROUP BY 1
+"""
+
+INTERSTATE_FLOW_MATRIX = "WITH " + ALL_YEAR_FACTS + ", customers AS (" + CUSTOMER_DIMENSION + "), sellers AS (" + SELLER_DIMENSION + r""")
+SELECT upper(regexp_replace(se.seller_state, '^\s+|\s+$', '', 'g')) AS seller_state,
+  upper(regexp_replace(c.customer_state, '^\s+|\s+$', '', 'g')) AS customer_state,
+  count(*) AS items, count(DISTINCT i.order_id) AS orders, CAST(sum(i.price) AS DECIMAL(20,2)) AS revenue
+FROM items i LEFT JOIN sellers se USING (seller_id) LEFT JOIN dated_orders o USING (order_id)
+LEFT JOIN customers c ON c.customer_id = o.customer_id
+GROUP BY 1, 2
+"""
+
+SELLER_CUSTOMER_DISTANCE = "WITH " + ALL_YEAR_FACTS + ", customers AS (" + CUSTOMER_DIMENSION + "), sellers AS (" + SELLER_DIMENSION + """),
+z AS (SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng FROM geolocation GROUP BY 1),
+x AS (
+  SELECT i.freight_value,
+    CASE WHEN o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+         THEN date_diff('microsecond', o.order_purchase_timestamp, o.order_delivered_customer_date) / 86400000000.0 END AS days,
+    2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(zc.lat - zs.lat) / 2), 2)
+      + cos(radians(zs.lat)) * cos(radians(zc.lat)) * pow(sin(radians(zc.lng - zs.lng) / 2), 2)))) AS km
+  FROM items i JOIN dated_orders o USING (order_id)
+  LEFT JOIN customers c ON c.customer_id = o.customer_id LEFT JOIN z zc ON zc.zip = c.customer_zip_code_prefix
+  LEFT JOIN sellers se ON se.seller_id = i.seller_id LEFT JOIN z zs ON zs.zip = se.seller_zip_code_prefix)
+SELECT CAST(100 * floor(km / 100) AS INTEGER) AS band_km, count(*) AS items, avg(CAST(freight_value AS DOUBLE)) AS avg_freight,
+  avg(days) AS avg_delivery_days
+FROM x GROUP BY 1
+"""
+
+
 def _rule_counts(table: str, key: str, orphans: bool, review_rules: bool) -> str:
     total = f"(SELECT count(*) FROM {table})"
     parts = [
@@ -436,4 +592,21 @@ BY_QUERY = {
     "trimmed_customer_text": TRIMMED_CUSTOMER_TEXT,
     "order_period_columns": ORDER_PERIOD_COLUMNS,
     "validate_raw_snapshots": VALIDATE_RAW_SNAPSHOTS,
+    "quarantine_bad_reviews": QUARANTINE_BAD_REVIEWS,
+    "shared_review_ids": SHARED_REVIEW_IDS,
+    "approval_lag_by_payment_type": APPROVAL_LAG_BY_PAYMENT_TYPE,
+    "review_response_time": REVIEW_RESPONSE_TIME,
+    "product_review_summary": PRODUCT_REVIEW_SUMMARY,
+    "delivery_estimate_accuracy": DELIVERY_ESTIMATE_ACCURACY,
+    "revenue_by_customer_state": REVENUE_BY_CUSTOMER_STATE,
+    "year_over_year_category_growth": YEAR_OVER_YEAR_CATEGORY_GROWTH,
+    "installments_by_payment_type": INSTALLMENTS_BY_PAYMENT_TYPE,
+    "freight_share_by_category": FREIGHT_SHARE_BY_CATEGORY,
+    "late_delivery_rate_by_seller": LATE_DELIVERY_RATE_BY_SELLER,
+    "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY,
+    "seller_rank_month_over_month": SELLER_RANK_MONTH_OVER_MONTH,
+    "monthly_cohort_retention": MONTHLY_COHORT_RETENTION,
+    "customer_rfm": CUSTOMER_RFM,
+    "interstate_flow_matrix": INTERSTATE_FLOW_MATRIX,
+    "seller_customer_distance": SELLER_CUSTOMER_DISTANCE,
 }
