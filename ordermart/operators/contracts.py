@@ -61,10 +61,3 @@ def key_violations(batch: DataFrame, keys, existing: DataFrame | None = None) ->
             key_text(keys).alias("key_value"), F.lit("loaded").alias("reason"), "rows")
         out = out.unionByName(loaded)
     return out.groupBy("key_value", "reason").agg(F.sum("rows").alias("rows"))
-
-
-def violating_rows(batch: DataFrame, keys, existing: DataFrame | None = None) -> DataFrame:
-    """Number of batch rows whose key has at least one violation (each row once)."""
-    v = key_violations(batch, keys, existing)
-    per_key = v.groupBy("key_value").agg(F.max("rows").alias("rows"))
-    return per_key.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"))
