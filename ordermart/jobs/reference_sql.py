@@ -353,7 +353,7 @@ FROM shop_orders
 """
 
 
-QUARANTINE_BAD_REVIEWS = """
+QUARANTINE_BAD_REVIEWS = r"""
 WITH c AS (
   SELECT *,
     review_score IS NOT NULL AND NOT regexp_full_match(regexp_replace(review_score, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+') AS bad_score,
