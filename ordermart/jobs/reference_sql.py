@@ -508,6 +508,34 @@ SELECT CAST(100 * floor(km / 100) AS INTEGER) AS band_km, count(*) AS items, avg
 FROM x GROUP BY 1
 """
 
+SELLER_DELIVERY_LEGS = "WITH " + ALL_YEAR_FACTS + """,
+l AS (SELECT DISTINCT seller_id, order_id, order_year, order_month FROM items),
+g AS (SELECT order_id,
+        date_diff('microsecond', order_purchase_timestamp, order_approved_at) / 3600000000.0 AS approval,
+        date_diff('microsecond', order_approved_at, order_delivered_carrier_date) / 3600000000.0 AS handoff,
+        date_diff('microsecond', order_delivered_carrier_date, order_delivered_customer_date) / 3600000000.0 AS transit
+      FROM dated_orders)
+SELECT seller_id, order_year, order_month, count(*) AS orders, avg(approval) AS avg_approval_hours,
+  avg(handoff) AS avg_handoff_hours, avg(transit) AS avg_transit_hours, count(transit) AS delivered_orders
+FROM l JOIN g USING (order_id) GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_LIFETIME_VALUE_BY_COHORT = "WITH " + ALL_YEAR_FACTS + ", customers AS (" + CUSTOMER_DIMENSION + """),
+s AS (SELECT c.customer_unique_id, s.order_year * 12 + s.order_month - 1 AS period,
+             coalesce(s.total_payment_value, 0) AS value
+      FROM sales s JOIN customers c USING (customer_id)),
+cohort AS (SELECT customer_unique_id, min(period) AS cohort FROM s GROUP BY 1),
+monthly AS (SELECT cohort, period - cohort AS months_after, sum(value) AS value FROM s JOIN cohort USING (customer_unique_id)
+            GROUP BY 1, 2),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohort GROUP BY 1),
+r AS (SELECT *, sum(value) OVER (PARTITION BY cohort ORDER BY months_after ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cv
+      FROM monthly)
+SELECT CAST(r.cohort // 12 AS INTEGER) AS cohort_year, CAST(r.cohort % 12 + 1 AS INTEGER) AS cohort_month,
+  CAST(r.months_after AS INTEGER) AS months_after, sizes.cohort_size, CAST(r.cv AS DECIMAL(30,2)) AS cumulative_value,
+  CAST(r.cv AS DOUBLE) / sizes.cohort_size AS value_per_person
+FROM r JOIN sizes USING (cohort)
+"""
+
 
 def _rule_counts(table: str, key: str, orphans: bool, review_rules: bool) -> str:
     total = f"(SELECT count(*) FROM {table})"
@@ -609,4 +637,6 @@ BY_QUERY = {
     "customer_rfm": CUSTOMER_RFM,
     "interstate_flow_matrix": INTERSTATE_FLOW_MATRIX,
     "seller_customer_distance": SELLER_CUSTOMER_DISTANCE,
+    "seller_delivery_legs": SELLER_DELIVERY_LEGS,
+    "customer_lifetime_value_by_cohort": CUSTOMER_LIFETIME_VALUE_BY_COHORT,
 }

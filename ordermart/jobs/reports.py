@@ -491,3 +491,53 @@ def seller_customer_distance(spark: SparkSession, source_dir: str) -> DataFrame:
         F.avg(F.col("freight_value").cast("double")).alias("avg_freight"),
         F.avg("days").alias("avg_delivery_days"),
     )
+
+
+# ---------------------------------------------------------------- delivery legs and lifetime value
+def seller_delivery_legs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller and purchase month: hours from purchase to approval, from approval to the
+    carrier hand-off and from the carrier to the customer, to show where delays arise.
+
+    An order counts for every seller with an item in it; each leg is averaged
+    over the orders where both of its times are known.
+    """
+    inp = Inputs(spark, source_dir)
+    links = inp.items.select("seller_id", "order_id", "order_year", "order_month").distinct()
+    legs = inp.dated_orders.select(
+        "order_id",
+        hours_between("order_purchase_timestamp", "order_approved_at").alias("approval"),
+        hours_between("order_approved_at", "order_delivered_carrier_date").alias("handoff"),
+        hours_between("order_delivered_carrier_date", "order_delivered_customer_date").alias("transit"),
+    )
+    return links.join(legs, "order_id").groupBy("seller_id", "order_year", "order_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("approval").alias("avg_approval_hours"),
+        F.avg("handoff").alias("avg_handoff_hours"),
+        F.avg("transit").alias("avg_transit_hours"),
+        F.count("transit").alias("delivered_orders"),
+    )
+
+
+def customer_lifetime_value_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative paid value per person of each first-purchase cohort, k months after the cohort month.
+
+    Persons and cohorts are as in the retention report; value is the sales
+    fact's total_payment_value (NULL counts as 0).  The running sum is a window
+    over one row per (cohort, month), never over orders.
+    """
+    inp = Inputs(spark, source_dir)
+    people = inp.customers.select("customer_id", "customer_unique_id")
+    sales = inp.sales.join(people, "customer_id").select(
+        "customer_unique_id", (F.col("order_year") * 12 + F.col("order_month") - 1).alias("period"),
+        F.coalesce(F.col("total_payment_value"), F.lit(0)).alias("value"))
+    cohort = sales.groupBy("customer_unique_id").agg(F.min("period").alias("cohort"))
+    monthly = sales.join(cohort, "customer_unique_id").groupBy(
+        "cohort", (F.col("period") - F.col("cohort")).alias("months_after")).agg(F.sum("value").alias("value"))
+    sizes = cohort.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    running = Window.partitionBy("cohort").orderBy("months_after").rowsBetween(Window.unboundedPreceding, 0)
+    out = monthly.withColumn("cumulative_value", F.sum("value").over(running).cast(MONEY_TOTAL)).join(sizes, "cohort")
+    return out.select(
+        F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
+        (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+        F.col("months_after").cast("int").alias("months_after"), "cohort_size", "cumulative_value",
+        (F.col("cumulative_value").cast("double") / F.col("cohort_size")).alias("value_per_person"))
