@@ -203,8 +203,8 @@ def load_years(spark: SparkSession, source_dir: str, target: str, years,
             together(*[lambda n=n: write_dimension(n) for n in group])
         else:
             together(*[lambda f=f, y=y: stage(f, y) for f in group for y in years])
-    for group in WRITE_GROUPS[1:]:
-        together(*[lambda f=f, y=y: publish(f, y) for f in group for y in years])
+    # Staging is complete, so the facts publish together: each reads only its own staged rows.
+    together(*[lambda f=f, y=y: publish(f, y) for f in schemas.FACTS for y in years])
     return violations
 
 
