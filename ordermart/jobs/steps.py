@@ -55,9 +55,16 @@ def items_with_order_period(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_in_purchase_year(spark: SparkSession, source_dir: str, year: int = 2017) -> DataFrame:
-    """Raw order rows (no dedupe) whose purchase time falls in ``year``; NULL matches no year."""
+    """Raw order rows (no dedupe) whose purchase time falls in ``year``; NULL matches no year.
+
+    Written as a half-open timestamp range rather than ``year(ts) = Y`` so the
+    predicate reaches the Parquet scan and skips row groups outside the year.
+    """
     orders = Snapshots(spark, source_dir).orders()
-    return orders.where(F.year("order_purchase_timestamp") == F.lit(int(year)))
+    ts = F.col("order_purchase_timestamp")
+    start = F.lit(f"{int(year):04d}-01-01 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{int(year) + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    return orders.where((ts >= start) & (ts < end))
 
 
 def orders_matching_predicate(spark: SparkSession, source_dir: str,

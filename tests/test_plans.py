@@ -41,3 +41,10 @@ def test_sales_build_prunes_columns_and_dedupes_orders_once(spark, source):
     assert item_scans and all(s == "struct<order_id:string,price:decimal(10,2),freight_value:decimal(10,2)>"
                               for s in item_scans)
     assert "ReusedExchange" in plan
+
+
+def test_raw_year_filter_reaches_the_scan(spark, source):
+    from ordermart.jobs import steps
+
+    plan = _plan(steps.orders_in_purchase_year(spark, source, 2017))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(order_purchase_timestamp", plan)
