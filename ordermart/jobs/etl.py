@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions.text import normalize_text
-from ordermart.operators.contracts import conform, key_text
+from ordermart.operators.conformance import conform, key_text
 from ordermart.plans import dimensions, facts
 from ordermart.sources.snapshots import Snapshots
 

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from ordermart import schemas
 from ordermart.jobs.etl import dimension_tables
-from ordermart.operators.contracts import conform
+from ordermart.operators.conformance import conform
 from ordermart.plans import facts
 from ordermart.sources.snapshots import Snapshots
 from ordermart.sources.staging import read_stage, write_stage_years

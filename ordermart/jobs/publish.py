@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.jobs.loads import Warehouse
-from ordermart.operators.contracts import key_violations
+from ordermart.operators.conformance import key_violations
 from ordermart.sources.jdbc import read_jdbc, write_jdbc
 
 

@@ -145,7 +145,7 @@ def delivery_estimate_accuracy(spark: SparkSession, source_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- reviews
 def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hours from survey creation to answer, per creation month (distinct parsed rows)."""
+    """Hours from a review request's creation to its answer, per creation month (distinct parsed rows)."""
     from ordermart.jobs.etl import parse_review_fields
 
     r = parse_review_fields(spark, source_dir).distinct().where(

@@ -1,4 +1,4 @@
-"""Warehouse contracts: declared column types and primary keys."""
+"""Warehouse conformance: declared column types and primary keys."""
 
 from __future__ import annotations
 

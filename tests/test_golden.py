@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.functions.parse import parse_int, parse_timestamp
 from ordermart.functions.text import normalize_text, trim_spaces
-from ordermart.operators.contracts import conform
+from ordermart.operators.conformance import conform
 from ordermart.operators.dedupe import Desc, dedupe
 from ordermart.plans import dimensions, facts
 
