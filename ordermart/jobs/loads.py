@@ -170,41 +170,74 @@ def _publish_columns(fact: str) -> T.StructType:
     return T.StructType(schemas.WAREHOUSE[fact][0].fields + [T.StructField("order_year", T.IntegerType())])
 
 
+def _stage_directly(spark: SparkSession, source_dir: str, wh: Warehouse, years) -> dict[str, DataFrame]:
+    """Write every table straight to its place and return the stored rows.
+
+    Each write runs its plan once for all years; the staged data is the
+    lineage cut, and each later step (children, sales, key checks, publish)
+    reads the staged rows back, pruned to ``years``.
+    """
+    snap = Snapshots(spark, source_dir)
+    dims = dimension_tables(snap)
+    together(*[lambda n=n: _write_dimension(wh, n, dims[n]) for n in schemas.DIMENSIONS])
+    write_stage_years(facts.batch_orders(snap.orders(), years), wh.stage_path("fact_orders"), years)
+    orders = wh.read_stage("fact_orders", years)
+    children = {
+        "fact_order_items": facts.fact_order_items(snap.items(), orders),
+        "fact_payments": facts.fact_payments(snap.payments(), orders),
+        "fact_reviews": facts.fact_reviews(snap.reviews(), orders),
+    }
+    together(*[lambda f=f: write_stage_years(children[f], wh.stage_path(f), years) for f in CHILD_FACTS])
+    staged = {f: wh.read_stage(f, years) for f in CHILD_FACTS}
+    sales = facts.fact_sales(orders, staged["fact_order_items"], staged["fact_payments"], staged["fact_reviews"])
+    write_stage_years(sales, wh.stage_path("fact_sales"), years)
+    stored = {n: wh.read_table(n) for n in schemas.DIMENSIONS}
+    stored.update({f: wh.read_stage(f, years) for f in schemas.FACTS})
+    return stored
+
+
+def _write_dimension(wh: Warehouse, name: str, rows: DataFrame) -> None:
+    conform(rows, schemas.WAREHOUSE[name][0]).write.mode("overwrite").parquet(wh.table_path(name))
+
+
+def _stage_checked(wh: Warehouse, built: dict[str, DataFrame], years) -> None:
+    """Write the already computed tables in dependency order."""
+    together(*[lambda n=n: _write_dimension(wh, n, built[n]) for n in schemas.DIMENSIONS])
+    for group in WRITE_GROUPS[1:]:
+        together(*[lambda f=f: write_stage_years(built[f], wh.stage_path(f), years) for f in group])
+
+
 def load_years(spark: SparkSession, source_dir: str, target: str, years,
                on_violation: str = "fail") -> dict[tuple, int]:
     """Refresh the dimensions and load ``years`` of the five facts into ``target``.
 
     Returns the rejected-row counts per (table, year) (dimensions under year
-    None).  Raises :class:`KeyViolationError` before writing anything when
-    ``on_violation='fail'`` and any declared key would reject a row.
+    None).  With ``on_violation='fail'`` every table is first computed once
+    into the checkpoint folder and checked, and :class:`KeyViolationError` is
+    raised before anything is written.  With ``'report'`` the tables are
+    staged directly and checked from the staged rows.  Either way the facts are
+    then published from staging.
     """
     if on_violation not in ("fail", "report"):
         raise ValueError("on_violation must be 'fail' or 'report'")
     years = sorted({int(y) for y in years})
     wh = Warehouse(spark, target)
-    built = _build(spark, source_dir, years)
-    violations = _violations(wh, built, years)
-    if on_violation == "fail" and any(violations.values()):
-        bad = {k: v for k, v in violations.items() if v}
-        raise KeyViolationError(f"declared keys would reject rows: {bad}")
-
-    def write_dimension(name):
-        conform(built[name], schemas.WAREHOUSE[name][0]).write.mode("overwrite").parquet(wh.table_path(name))
-
-    def stage(fact, year):
-        write_stage_years(built[fact], wh.stage_path(fact), [year])
-
-    def publish(fact, year):
-        staged = wh.read_stage(fact, [year])
-        write_stage_years(conform(staged, _publish_columns(fact)), wh.table_path(fact), [year], by_month=False)
-
-    for group in WRITE_GROUPS:
-        if group == schemas.DIMENSIONS:
-            together(*[lambda n=n: write_dimension(n) for n in group])
-        else:
-            together(*[lambda f=f, y=y: stage(f, y) for f in group for y in years])
+    if on_violation == "fail":
+        built = _build(spark, source_dir, years)
+        violations = _violations(wh, built, years)
+        if any(violations.values()):
+            bad = {k: v for k, v in violations.items() if v}
+            raise KeyViolationError(f"declared keys would reject rows: {bad}")
+        _stage_checked(wh, built, years)
+    else:
+        violations = _violations(wh, _stage_directly(spark, source_dir, wh, years), years)
+
+    def publish(fact):
+        staged = wh.read_stage(fact, years)
+        write_stage_years(conform(staged, _publish_columns(fact)), wh.table_path(fact), years, by_month=False)
+
     # Staging is complete, so the facts publish together: each reads only its own staged rows.
-    together(*[lambda f=f, y=y: publish(f, y) for f in schemas.FACTS for y in years])
+    together(*[lambda f=f: publish(f) for f in schemas.FACTS])
     return violations
 
 

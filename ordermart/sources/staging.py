@@ -1,8 +1,8 @@
 """Staged datasets: Parquet partitioned by ``order_year`` and ``order_month``.
 
-Each year lives in its own ``order_year=Y`` folder.  Replacing a year writes
-that folder with overwrite, so months that vanished from a reload disappear
-too and other years are never touched.
+Each year lives in its own ``order_year=Y`` folder.  Replacing years empties
+their folders and refills them in one dynamic-overwrite write, so months that
+vanished from a reload disappear too and other years are never touched.
 """
 
 from __future__ import annotations
@@ -31,23 +31,34 @@ def read_stage(spark: SparkSession, path: str, schema: StructType, years=None) -
     return df.select([f.name for f in schema.fields])
 
 
-def write_stage_years(df: DataFrame, path: str, years, by_month: bool = True) -> None:
-    """Replace the given years of a staged dataset with the rows of ``df``.
-
-    One overwrite per year folder: the folder is replaced whole, so a month no
-    longer present in the batch is gone afterwards.  Rows are rebalanced on the
-    partition columns first so each task writes few files.  A year with no rows
-    is written as an empty folder, which reads back as zero rows.
-    """
+def clear_years(df: DataFrame, path: str, years, by_month: bool = True) -> None:
+    """Empty the folders of ``years`` with a Spark overwrite that writes no rows."""
+    empty = df.limit(0).drop("order_year")
     for year in sorted({int(y) for y in years}):
-        part = df.where(F.col("order_year") == year).drop("order_year")
-        writer_df = part.hint("rebalance", "order_month") if by_month else part
-        writer = writer_df.write.mode("overwrite")
+        writer = empty.write.mode("overwrite")
         if by_month:
             writer = writer.partitionBy("order_month")
         writer.parquet(f"{path.rstrip('/')}/order_year={year}")
 
 
+def write_stage_years(df: DataFrame, path: str, years, by_month: bool = True) -> None:
+    """Replace the given years of a staged dataset with the rows of ``df``.
+
+    The year folders are emptied first and then refilled by one write with
+    dynamic partition overwrite, so the plan behind ``df`` runs once for all
+    years, a month no longer present in the batch is gone afterwards, a year
+    with no rows reads back as zero rows, and other years are never touched.
+    Rows are rebalanced on the partition columns so each task writes few
+    files.
+    """
+    years = sorted({int(y) for y in years})
+    columns = ["order_year", "order_month"] if by_month else ["order_year"]
+    clear_years(df, path, years, by_month)
+    batch = df.where(F.col("order_year").isin(years)).hint("rebalance", *columns)
+    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
+
+
 def write_partitioned(df: DataFrame, path: str, mode: str = "append",
                       columns=("order_year", "order_month")) -> None:
     """Plain partitioned write (append or overwrite of the whole dataset)."""
