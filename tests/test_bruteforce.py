@@ -163,3 +163,16 @@ def test_models_reach_quality_bars(spark, data_root):
     ).select(days_between("order_purchase_timestamp", "order_delivered_customer_date").alias("d")).toPandas()
     baseline = (pred.actual - train.d.median()).abs().mean()
     assert (pred.actual - pred.predicted).abs().mean() <= 0.8 * baseline
+
+
+def test_distinct_buyers_per_seller_within_bounds(spark, sf01):
+    inp = Inputs(spark, sf01)
+    buyers = inp.dated_orders.select("order_id", "customer_id").join(
+        inp.customers.select("customer_id", "customer_unique_id"), "customer_id")
+    exact = {r.seller_id: r.n for r in inp.items.join(buyers, "order_id").groupBy("seller_id").agg(
+        F.countDistinct("customer_unique_id").alias("n")).collect()}
+    items = {r.seller_id: r.n for r in inp.items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for r in sketches.approx_distinct_customers_per_seller(spark, sf01).collect():
+        n = exact.get(r.seller_id, 0)
+        assert r.items == items[r.seller_id]
+        assert abs(r.buyers - n) <= (1 if n < 20 else 0.05 * n)
