@@ -94,3 +94,23 @@ def test_reviews_merge_into_loaded_fact_and_replay_changes_nothing(spark, data_r
     loaded_fact.merge_review_batch(spark, rest, orders_stage, review_stage)
     again = [tuple(r) for r in loaded_fact.loaded_review_fact(spark, review_stage).collect()]
     assert_same_rows(again, expected, "replayed batch")
+
+
+def test_compaction_keeps_the_current_state(spark, data_root, tmp_path):
+    from ordermart.streaming.changelog import compact, read_latest
+
+    source = str(data_root / "sf0.001")
+    root = str(tmp_path / "state")
+    folder = str(tmp_path / "in" / "orders")
+    _feed(spark, source, {"orders": folder}, 4, range(2))
+    jobs.run_orders_to_stage(spark, folder, root)
+    paths = jobs.StreamPaths(root)
+    before = sorted(jobs.staged_orders(spark, root).collect())
+    upto = compact(spark, paths.log("orders"), jobs.ORDER_STATE, ["order_id"])
+    assert upto >= 0 and sorted(jobs.staged_orders(spark, root).collect()) == before
+    _feed(spark, source, {"orders": folder}, 4, range(2, 4))
+    jobs.run_orders_to_stage(spark, folder, root)
+    compact(spark, paths.log("orders"), jobs.ORDER_STATE, ["order_id"])
+    expected = facts.fact_orders(Snapshots(spark, source).orders(), None)
+    assert_same_rows([tuple(r) for r in jobs.staged_orders(spark, root).collect()],
+                     [tuple(r) for r in expected.collect()], "after compaction")
