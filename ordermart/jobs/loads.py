@@ -137,9 +137,12 @@ def _build(spark: SparkSession, source_dir: str, years) -> dict[str, DataFrame]:
     return built
 
 
-def _violations(wh: Warehouse, built: dict[str, DataFrame], years) -> dict[tuple, int]:
-    """{(table, year or None): rejected rows}, computed in one Spark job."""
-    spark = wh.spark
+def _violation_rows(wh: Warehouse, built: dict[str, DataFrame], years) -> DataFrame:
+    """(table_name, order_year, violations) for every keyed table, as one plan.
+
+    The stored tables are listed when this plan is built, so later writes to
+    the years being loaded cannot change what it reads.
+    """
     parts = []
     for name in schemas.DIMENSIONS:
         keys = schemas.WAREHOUSE[name][1]
@@ -154,7 +157,11 @@ def _violations(wh: Warehouse, built: dict[str, DataFrame], years) -> dict[tuple
             parts.append(fact_violations(built[name], keys, elsewhere).select(
                 F.lit(name).alias("table_name"), F.col("order_year").cast("int"),
                 F.col("violations").cast("long")))
-    rows = reduce(lambda a, b: a.unionByName(b), parts).collect()
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def _violation_counts(rows, years) -> dict[tuple, int]:
+    """{(table, year or None): rejected rows}, zero for every table and year without any."""
     found = {(r.table_name, r.order_year): int(r.violations) for r in rows}
     out = {}
     for name in schemas.DIMENSIONS:
@@ -165,6 +172,11 @@ def _violations(wh: Warehouse, built: dict[str, DataFrame], years) -> dict[tuple
     return out
 
 
+def _violations(wh: Warehouse, built: dict[str, DataFrame], years) -> dict[tuple, int]:
+    """Rejected-row counts of every table, computed in one Spark job."""
+    return _violation_counts(_violation_rows(wh, built, years).collect(), years)
+
+
 def _publish_columns(fact: str) -> T.StructType:
     """Warehouse columns of a fact plus the ``order_year`` its storage folders carry."""
     return T.StructType(schemas.WAREHOUSE[fact][0].fields + [T.StructField("order_year", T.IntegerType())])
@@ -222,6 +234,11 @@ def load_years(spark: SparkSession, source_dir: str, target: str, years,
         raise ValueError("on_violation must be 'fail' or 'report'")
     years = sorted({int(y) for y in years})
     wh = Warehouse(spark, target)
+    def publish(fact):
+        staged = wh.read_stage(fact, years)
+        write_stage_years(conform(staged, _publish_columns(fact)), wh.table_path(fact), years, by_month=False)
+
+    publishing = [lambda f=f: publish(f) for f in schemas.FACTS]
     if on_violation == "fail":
         built = _build(spark, source_dir, years)
         violations = _violations(wh, built, years)
@@ -229,16 +246,14 @@ def load_years(spark: SparkSession, source_dir: str, target: str, years,
             bad = {k: v for k, v in violations.items() if v}
             raise KeyViolationError(f"declared keys would reject rows: {bad}")
         _stage_checked(wh, built, years)
-    else:
-        violations = _violations(wh, _stage_directly(spark, source_dir, wh, years), years)
-
-    def publish(fact):
-        staged = wh.read_stage(fact, years)
-        write_stage_years(conform(staged, _publish_columns(fact)), wh.table_path(fact), years, by_month=False)
-
-    # Staging is complete, so the facts publish together: each reads only its own staged rows.
-    together(*[lambda f=f: publish(f) for f in schemas.FACTS])
-    return violations
+        # Staging is complete, so the facts publish together: each reads only its own staged rows.
+        together(*publishing)
+        return violations
+    # Under 'report' the check does not gate the writes, so it runs beside publishing; its
+    # plan (and the listing of the stored years it compares with) is fixed before either starts.
+    check = _violation_rows(wh, _stage_directly(spark, source_dir, wh, years), years)
+    rows = together(check.collect, *publishing)[0]
+    return _violation_counts(rows, years)
 
 
 def _stored_counts(wh: Warehouse, years) -> DataFrame:
