@@ -12,7 +12,6 @@ stored warehouse rows, so nothing is computed twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.jobs.loads import Warehouse

@@ -12,7 +12,6 @@ written to the checkpoint folder first and then replace their year folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.operators.dedupe import Desc, dedupe

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.jobs import etl, quality, reports, sketches, models
+from ordermart.jobs import models, quality, reports, sketches
 from ordermart.jobs.inputs import Inputs
 from ordermart.operators.clipping import sigma_clip
 from ordermart.operators.merge import upsert

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart import schemas
 from ordermart.jobs import etl
 from ordermart.plans import facts
 from ordermart.sources.snapshots import Snapshots, with_arrival_index
@@ -97,7 +96,7 @@ def test_reviews_merge_into_loaded_fact_and_replay_changes_nothing(spark, data_r
 
 
 def test_compaction_keeps_the_current_state(spark, data_root, tmp_path):
-    from ordermart.streaming.changelog import compact, read_latest
+    from ordermart.streaming.changelog import compact
 
     source = str(data_root / "sf0.001")
     root = str(tmp_path / "state")
