@@ -176,3 +176,18 @@ def test_distinct_buyers_per_seller_within_bounds(spark, sf01):
         n = exact.get(r.seller_id, 0)
         assert r.items == items[r.seller_id]
         assert abs(r.buyers - n) <= (1 if n < 20 else 0.05 * n)
+
+
+def test_geo_outlier_trim_matches_brute_force_on_snapshot(spark, sf01):
+    pts = defaultdict(list)
+    for r in Snapshots(spark, sf01).geolocation().select(
+            "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng").collect():
+        pts[r[0]].append((r[1], r[2]))
+    got = {r.zip_code_prefix: r for r in sketches.geo_outlier_trim(spark, sf01).collect()}
+    assert set(got) == set(pts)
+    for z, p in pts.items():
+        left, rounds = _clip_brute(p)
+        r = got[z]
+        assert (r.kept, r.dropped, r.rounds) == (len(left), len(p) - len(left), rounds), z
+        assert math.isclose(r.latitude, left[:, 0].mean(), abs_tol=1e-9)
+        assert math.isclose(r.longitude, left[:, 1].mean(), abs_tol=1e-9)
