@@ -191,3 +191,29 @@ def test_geo_outlier_trim_matches_brute_force_on_snapshot(spark, sf01):
         assert (r.kept, r.dropped, r.rounds) == (len(left), len(p) - len(left), rounds), z
         assert math.isclose(r.latitude, left[:, 0].mean(), abs_tol=1e-9)
         assert math.isclose(r.longitude, left[:, 1].mean(), abs_tol=1e-9)
+
+
+def _canonical(text):
+    import unicodedata
+    if text is None:
+        return None
+    kept = "".join(c for c in unicodedata.normalize("NFKD", text) if unicodedata.combining(c) == 0)
+    return kept.lower().strip()
+
+
+def test_normalized_cities_match_python(spark, sf01):
+    from ordermart.jobs import etl
+
+    raw = Counter(r[0] for r in Snapshots(spark, sf01).geolocation().select("geolocation_city").collect())
+    got = {r.city: (r.normalized, r.rows) for r in etl.normalize_geo_cities(spark, sf01).collect()}
+    assert got == {c: (_canonical(c), n) for c, n in raw.items()}
+
+
+def test_geography_rollup_levels_add_up(spark, sf01):
+    rows = reports.sales_rollup_geography(spark, sf01).collect()
+    total = [r for r in rows if r.level == "total"]
+    assert len(total) == 1
+    assert sum(r.orders for r in rows if r.level == "city") == total[0].orders
+    assert sum(r.orders for r in rows if r.level == "state") == total[0].orders
+    cities = {r.city for r in rows if r.level == "city" and r.city is not None}
+    assert all(c == _canonical(c) for c in cities)
