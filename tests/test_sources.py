@@ -59,3 +59,15 @@ def test_arrival_index_counts_files_in_path_order(spark, tmp_path):
     spark.createDataFrame([(i,) for i in range(10, 15)], "v int").repartition(1).write.parquet(path + "/b")
     df = with_arrival_index(spark.read.parquet(path + "/a", path + "/b"))
     assert sorted((r.arrival, r.v) for r in df.collect()) == [(i, i) for i in range(15)]
+
+
+def test_partitioned_append_doubles_and_overwrite_replaces(spark, tmp_path):
+    from ordermart.sources.staging import write_partitioned
+
+    df = spark.createDataFrame([("a", 2017, 1), ("b", 2017, 2)], "id string, order_year int, order_month int")
+    path = str(tmp_path / "t")
+    write_partitioned(df, path, "append")
+    write_partitioned(df, path, "append")
+    assert spark.read.parquet(path).count() == 4
+    write_partitioned(df, path, "overwrite")
+    assert spark.read.parquet(path).count() == 2
