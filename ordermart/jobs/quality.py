@@ -11,7 +11,8 @@ from ordermart import schemas
 from ordermart.functions.parse import is_whole_number, parse_timestamp, strict_timestamp_text
 from ordermart.jobs.inputs import Inputs
 from ordermart.plans.facts import ORDER_COLUMNS
-from ordermart.sources.snapshots import Snapshots, with_position
+from ordermart.sources.snapshots import Snapshots, with_arrival_index
+from ordermart.sources.workspace import materialize
 
 REVIEW_TEXT_FIELDS = ("review_score", "review_creation_date", "review_answer_timestamp")
 
@@ -188,19 +189,37 @@ def order_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders that arrived in several differing versions, with the columns each version changed.
 
     Exact repeats collapse first (an aggregation keeping each distinct row's
-    first position), so the per-order window only sees distinct versions.
+    first arrival).  The distinct versions are then range-partitioned on
+    (order_id, first arrival), so even an order with a huge number of versions
+    is spread over many tasks; each task ranks its own slice, and a small table
+    of per-slice counts and last rows (one row per order and partition) carries
+    the running version number and the previous version across slice borders.
     """
-    orders = with_position(Snapshots(spark, source_dir).orders())
-    versions = orders.groupBy(*ORDER_COLUMNS).agg(F.min("position").alias("first_seen"))
-    per_order = Window.partitionBy("order_id")
-    ordered = per_order.orderBy("first_seen")
-    counted = versions.withColumn("versions", F.count(F.lit(1)).over(per_order)).where(F.col("versions") >= 2)
+    orders = with_arrival_index(Snapshots(spark, source_dir).orders())
+    versions = orders.groupBy(*ORDER_COLUMNS).agg(F.min("arrival").alias("first_seen"))
     value_cols = ORDER_COLUMNS[1:]
-    changes = [F.when(~F.col(c).eqNullSafe(F.lag(c).over(ordered)), F.lit(c)) for c in value_cols]
-    version = F.row_number().over(ordered)
-    out = counted.select(
-        *ORDER_COLUMNS, "versions", version.alias("version"),
-        F.concat_ws(",", *changes).alias("changed"))
-    return out.select(
-        "order_id", F.col("version").cast("int"), *value_cols, F.col("versions").cast("int"),
-        F.when(F.col("version") == 1, F.lit("")).otherwise(F.col("changed")).alias("changed"))
+    # Written once so both uses below see the same partition numbers.
+    sliced = materialize(
+        versions.repartitionByRange("order_id", "first_seen").withColumn("slice", F.spark_partition_id()),
+        "order-versions")
+    local = Window.partitionBy("slice", "order_id").orderBy("first_seen")
+    ranked = sliced.select(
+        "*", F.row_number().over(local).alias("local_rank"),
+        *[F.lag(c).over(local).alias(f"_prev_{c}") for c in value_cols])
+    last_row = F.struct(*[F.col(c) for c in value_cols])
+    slices = sliced.groupBy("slice", "order_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max_by(last_row, "first_seen").alias("last"))
+    by_order = Window.partitionBy("order_id").orderBy("slice")
+    slices = slices.select(
+        "slice", "order_id",
+        F.coalesce(F.sum("n").over(by_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
+        F.lag("last").over(by_order).alias("carry"),
+        F.sum("n").over(Window.partitionBy("order_id")).alias("versions"))
+    joined = ranked.join(slices, ["slice", "order_id"]).where(F.col("versions") >= 2)
+    version = F.col("offset") + F.col("local_rank")
+    prev = {c: F.when(F.col("local_rank") == 1, F.col(f"carry.{c}")).otherwise(F.col(f"_prev_{c}"))
+            for c in value_cols}
+    changes = [F.when(~F.col(c).eqNullSafe(prev[c]), F.lit(c)) for c in value_cols]
+    return joined.select(
+        "order_id", version.cast("int").alias("version"), *value_cols, F.col("versions").cast("int"),
+        F.when(version == 1, F.lit("")).otherwise(F.concat_ws(",", *changes)).alias("changed"))

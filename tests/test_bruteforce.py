@@ -85,13 +85,14 @@ def test_upsert_matches_brute_force(spark):
     assert {r[2] for r in again} <= {"kept", "unchanged"}
 
 
-def test_order_version_history_matches_brute_force(spark, sf01):
-    orders = with_arrival_index(Snapshots(spark, sf01).orders()).orderBy("arrival").collect()
-    cols = ["customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
-            "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"]
+VERSION_COLUMNS = ["customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+                   "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"]
+
+
+def _version_history_brute(rows):
     versions = defaultdict(list)
-    for r in orders:
-        row = tuple(r[c] for c in ["order_id"] + cols)
+    for r in rows:
+        row = tuple(r[c] for c in ["order_id"] + VERSION_COLUMNS)
         if row not in versions[r.order_id]:
             versions[r.order_id].append(row)
     expected = set()
@@ -99,10 +100,47 @@ def test_order_version_history_matches_brute_force(spark, sf01):
         if len(vs) < 2:
             continue
         for i, v in enumerate(vs):
-            changed = "" if i == 0 else ",".join(c for j, c in enumerate(cols) if v[j + 1] != vs[i - 1][j + 1])
+            changed = "" if i == 0 else ",".join(
+                c for j, c in enumerate(VERSION_COLUMNS) if v[j + 1] != vs[i - 1][j + 1])
             expected.add((oid, i + 1, *v[1:], len(vs), changed))
+    return expected
+
+
+def test_order_version_history_matches_brute_force(spark, sf01):
+    orders = with_arrival_index(Snapshots(spark, sf01).orders()).orderBy("arrival").collect()
     got = {tuple(r) for r in quality.order_version_history(spark, sf01).collect()}
-    assert got == expected
+    assert got == _version_history_brute(orders)
+
+
+def test_order_version_history_splits_a_huge_order(spark, tmp_path):
+    import datetime as dt
+
+    from ordermart import schemas
+
+    # Made-up orders for the test: "hot" arrives in 300 versions (with exact repeats and NULLs),
+    # so its versions span several range partitions.
+    base = dt.datetime(2017, 1, 1)
+    rows = []
+    for i in range(300):
+        status = ["created", "approved", "shipped"][i % 3]
+        ts = None if i % 17 == 0 else base + dt.timedelta(hours=i)
+        rows.append(("hot", f"c{i % 5}", status, ts, None, None, None, base))
+        if i % 50 == 0:
+            rows.append(rows[-1])
+    rows += [("cold", "c1", "delivered", base, None, None, None, base),
+             ("cold", "c1", "canceled", base, None, None, None, base),
+             ("single", "c2", "delivered", base, None, None, None, base)]
+    spark.createDataFrame(rows, schemas.RAW_ORDERS).coalesce(1).write.parquet(str(tmp_path / "shop_orders.parquet"))
+    # Keep the small range partitions apart so the huge order really spans several slices.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {tuple(r) for r in quality.order_version_history(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    indexed = with_arrival_index(Snapshots(spark, str(tmp_path)).orders()).orderBy("arrival").collect()
+    assert got == _version_history_brute(indexed)
+    # 300 rows, the 50-row repeats collapse, and three NULL-time rows repeat an earlier (customer, status)
+    assert max(r[1] for r in got if r[0] == "hot") == 297
 
 
 def test_approximate_counts_within_bounds(spark, sf01):
