@@ -148,7 +148,9 @@ def exact_copy_groups(docs: DataFrame) -> DataFrame:
         F.lit(True).alias("kept"), "text_sha256")
     maybe = flagged.filter("repeated")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    groups = maybe.groupBy("text_sha256").agg(F.min(order).alias("first"), F.count("*").alias("group_size"))
+    # stored, so that the join has two sides of its own and Spark can split the rows of a large group
+    groups = materialize(maybe.groupBy("text_sha256").agg(
+        F.min(order).alias("first"), F.count("*").alias("group_size")), "copy-groups")
     return alone.unionByName(maybe.join(groups, "text_sha256").select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256"))

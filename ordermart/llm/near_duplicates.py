@@ -299,7 +299,8 @@ def near_duplicate_groups(docs: DataFrame, k: int = SHINGLE_WORDS, similarity: i
     roots = connected_components(links)
     narrow = described.select("doc_id", "n_shingles", "node")
     some = narrow.filter("node is not null").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = some.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    # stored, so that the join has two sides of its own and Spark can split the rows of a large group
+    least = materialize(some.groupBy("root").agg(F.min("doc_id").alias("component_id")), "component-ids")
     return some.join(least, "root").select("doc_id", "n_shingles", "component_id").unionByName(
         narrow.filter("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
