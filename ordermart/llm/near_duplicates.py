@@ -90,32 +90,37 @@ class Parts:
         return np.concatenate(out)
 
 
-def describe_sets(docs: DataFrame, k: int, similarity: int) -> DataFrame:
-    """For each text its set's size and hash, the keys of its parts, and sets that share a part with it.
+def name_parts(nodes: list[int | None], sets: list[np.ndarray], parts: Parts) -> tuple[list, list]:
+    """For each set the keys of its parts, and other sets that share a part with it; None for repeated or empty sets.
 
-    Of the texts worked on together only the first names a key; the others name that text instead. So a
-    part that very many texts share does not bring one row for each of them to the same task.
+    Of the sets handled together only the first names a key; the others name that set instead. So a part
+    that very many sets share does not bring one row for each of them to the same task.
     """
+    named: list = [None] * len(sets)
+    peers: list = [None] * len(sets)
+    chosen = sorted({node: i for i, node in reversed(list(enumerate(nodes))) if node is not None}.values())
+    if chosen:
+        keys = [parts.keys(sets[i]) for i in chosen]
+        owner, flat = np.repeat(np.arange(len(chosen)), [len(x) for x in keys]), np.concatenate(keys)
+        _, at, back = np.unique(flat, return_index=True, return_inverse=True)
+        is_first, to = at[back] == np.arange(len(flat)), owner[at[back]]
+        ends = np.cumsum([len(x) for x in keys])
+        for i, end, own in zip(chosen, ends, keys):
+            run = slice(end - len(own), end)
+            named[i] = flat[run][is_first[run]].view(np.int64)
+            peers[i] = [nodes[chosen[j]] for j in np.unique(to[run]) if nodes[chosen[j]] != nodes[i]]
+    return named, peers
+
+
+def describe_sets(docs: DataFrame, k: int, similarity: int) -> DataFrame:
+    """For each text its set's size and hash, the keys of its parts, and sets that share a part with it."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = Parts(similarity)
         for batch in batches:
             for rows, texts in slices(batch):
                 sets = shingle_sets(texts, k)
                 nodes = [set_hash(s) if len(s) else None for s in sets]
-                first = {node: i for i, node in reversed(list(enumerate(nodes))) if node is not None}
-                chosen = sorted(first.values())
-                keys = [parts.keys(sets[i]) for i in chosen]
-                named, peers = [None] * len(sets), [None] * len(sets)
-                if chosen:
-                    owner = np.repeat(np.arange(len(chosen)), [len(x) for x in keys])
-                    flat = np.concatenate(keys)
-                    _, at, back = np.unique(flat, return_index=True, return_inverse=True)
-                    is_first, to = at[back] == np.arange(len(flat)), owner[at[back]]
-                    ends = np.cumsum([len(x) for x in keys])
-                    for i, end, own in zip(chosen, ends, keys):
-                        run = slice(end - len(own), end)
-                        named[i] = flat[run][is_first[run]].view(np.int64)
-                        peers[i] = [nodes[chosen[j]] for j in np.unique(to[run]) if nodes[chosen[j]] != nodes[i]]
+                named, peers = name_parts(nodes, sets, parts)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
                      pa.array(named, pa.list_(pa.int64())), pa.array(peers, pa.list_(pa.int64()))],
@@ -125,6 +130,38 @@ def describe_sets(docs: DataFrame, k: int, similarity: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, node long, keys array<long>, peers array<long>")
 
 
+def read_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The arrays of the column shingles."""
+    column = batch.column("shingles")
+    values, ends = column.values.to_numpy(), column.offsets.to_numpy()
+    return [values[a:b] for a, b in zip(ends, ends[1:])]
+
+
+def narrow_clusters(sets: DataFrame, similarity: int) -> DataFrame:
+    """The clustered sets that can still have a link, in clusters of their own.
+
+    A set is at most as similar to another as the share of its shingles that stand in any other set. Without
+    the sets that this rules out, most of what they held together falls apart.
+    """
+    each = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = materialize(each.groupBy("shingle").count().filter("count > 1").select("shingle"), "common-shingles")
+    able = each.join(common, "shingle").groupBy("node", "size").count().filter(F.col("count") * 100 >= F.col("size") * similarity)
+    left = materialize(sets.join(able.select("node"), "node").select("node", "shingles"), "linkable-sets")
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = Parts(similarity)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                rows = batch.slice(start, 500)
+                # stored as signed numbers, parts are cut from sorted unsigned ones
+                named, peers = name_parts(rows.column("node").to_pylist(), [np.sort(s.view(np.uint64)) for s in read_sets(rows)], parts)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("node"), pa.array(named, pa.list_(pa.int64())), pa.array(peers, pa.list_(pa.int64()))], ["node", "keys", "peers"])
+
+    described = materialize(left.mapInArrow(describe, "node long, keys array<long>, peers array<long>"), "linkable-parts")
+    return left.join(clusters_of(described), "node")
+
+
 def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each node to the first one with the same key; rows come sorted by key."""
     key, head = None, None
@@ -229,14 +266,12 @@ def join_regions(regions: DataFrame, similarity: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
         for batch in batches:
-            column = batch.column("shingles")
-            values, ends = column.values.to_numpy(), column.offsets.to_numpy()
-            for i, (name, node) in enumerate(zip(batch.column("region").to_pylist(), batch.column("node").to_pylist())):
+            for name, node, shingles in zip(batch.column("region").to_pylist(), batch.column("node").to_pylist(), read_sets(batch)):
                 if name != region:
                     yield links()
                     region, nodes, sets = name, [], []
                 nodes.append(node)
-                sets.append(values[ends[i] : ends[i + 1]].copy())
+                sets.append(shingles.copy())
         yield links()
 
     return regions.select("region", "node", "shingles").repartition("region").sortWithinPartitions("region").mapInArrow(join, "a long, b long")
@@ -280,6 +315,14 @@ def _blocks() -> Column:
     return F.ceil(F.greatest(F.sum(F.size("shingles")) / REGION_SHINGLES, F.count("*") / REGION_SETS)).cast("int")
 
 
+def by_size(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sets of clusters that fit into a task, each as a region, and those of larger clusters."""
+    sizes = materialize(sets.groupBy("cluster").agg(_blocks().alias("blocks")), "cluster-sizes")
+    sized = sets.join(sizes, "cluster")
+    return (sized.filter("blocks = 1").drop("blocks").withColumnRenamed("cluster", "region"),
+            sized.filter("blocks > 1").drop("blocks"))
+
+
 def near_duplicate_groups(docs: DataFrame, k: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """For each row of `docs` (columns doc_id and text) doc_id, n_shingles and component_id.
 
@@ -291,11 +334,10 @@ def near_duplicate_groups(docs: DataFrame, k: int = SHINGLE_WORDS, similarity: i
     described = materialize(describe_sets(docs, k, similarity), "shingle-sets")
     clusters = materialize(clusters_of(described.filter("node is not null")), "clusters")
     sets = materialize(sets_of(docs, clusters, k), "clustered-sets")
-    sizes = materialize(sets.groupBy("cluster").agg(_blocks().alias("blocks")), "cluster-sizes")
-    sized = sets.join(sizes, "cluster")
-    links = join_regions(sized.filter("blocks = 1").withColumnRenamed("cluster", "region"), similarity)
-    if not sizes.filter("blocks > 1").isEmpty():
-        links = links.unionByName(join_regions(divide(sized.filter("blocks > 1").drop("blocks"), similarity), similarity))
+    small, large = by_size(materialize(narrow_clusters(sets, similarity), "narrowed-sets"))
+    links = join_regions(small, similarity)
+    if not large.isEmpty():
+        links = links.unionByName(join_regions(divide(large, similarity), similarity))
     roots = connected_components(links)
     narrow = described.select("doc_id", "n_shingles", "node")
     some = narrow.filter("node is not null").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
