@@ -194,8 +194,10 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     return found
 
 
-def cut_words(text: str, spans: list[Span]) -> str:
+def cut_words(text: str | None, spans: list[Span]) -> str | None:
     """The text without the words of the spans and what stands between them."""
+    if not spans:
+        return text
     data = text.encode()
     blank = data.translate(ALPHANUMERIC)
     starts = [i for i, b in enumerate(blank) if b != 32 and (i == 0 or blank[i - 1] == 32)]
@@ -212,15 +214,13 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     Leaked words are cut out of a text; a document of which they cover more than the share
     `max_coverage` is removed. Texts without leaks and all other columns stay as they are, nulls included.
     """
-    @F.udf("string")
-    def cut(text: str, spans: list[Span]) -> str:
-        return cut_words(text, spans)
-
+    cut = F.udf(cut_words, "string")
+    own = {c: f"__kept_{c}" for c in ("n_words", "leak_spans", "leak_items") if c in docs.columns}
     leaked = F.aggregate("leak_spans", F.lit(0), lambda n, s: n + s[1] - s[0])
-    found = find_passages(docs, items, window).filter(leaked <= F.lit(max_coverage) * F.col("n_words"))
+    found = find_passages(docs.withColumnsRenamed(own), items, window).filter(leaked <= F.lit(max_coverage) * F.col("n_words"))
     if max_coverage > 0:
         found = found.withColumn("text", F.when(F.size("leak_spans") == 0, F.col("text")).otherwise(cut("text", "leak_spans")))
-    return found.select(*docs.columns)
+    return found.select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))
 
 
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:

@@ -27,7 +27,7 @@ from ordermart.sources.workspace import materialize
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Words whose ids a worker keeps, which bounds its memory.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 900_000
 
 Pattern = tuple[tuple[int, ...], int]
 

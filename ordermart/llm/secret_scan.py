@@ -55,16 +55,21 @@ def character_pairs(samples: DataFrame) -> DataFrame:
 def fit_pair_weights(samples: DataFrame) -> list[float]:
     """Log-ratio of each pair of characters: how much likelier it is in random strings than in identifiers.
 
-    Pairs are smoothed towards strings of equally likely characters, so the model of random strings also
-    works without a sample of them.
+    Random strings are smoothed towards equally likely characters, so their model also works without a
+    sample; identifiers towards how often each character stands in them.
     """
     counts = {True: {}, False: {}}
     for row in character_pairs(samples).collect():  # at most two rows for each pair of characters
         counts[row.random][row.pair] = row["count"]
-    firsts = {kind: [sum(c.get(a * CODES + b, 0) for b in range(CODES)) for a in range(CODES)] for kind, c in counts.items()}
+    sums = lambda kind, side: [sum(counts[kind].get(p, 0) for p in range(*side(c))) for c in range(CODES)]
+    firsts = {kind: sums(kind, lambda a: (a * CODES, (a + 1) * CODES)) for kind in counts}
+    seconds = sums(False, lambda b: (b, CODES * CODES, CODES))
+    even = 1 / KEY_CHARACTERS
+    usual = [(n + 0.5) / (sum(seconds) + 0.5 * KEY_CHARACTERS) for n in seconds]
 
     def chance(kind: bool, pair: int, weight: float) -> float:
-        return (counts[kind].get(pair, 0) + weight / KEY_CHARACTERS) / (firsts[kind][pair // CODES] + weight)
+        first, second = divmod(pair, CODES)
+        return (counts[kind].get(pair, 0) + weight * (even if kind else usual[second])) / (firsts[kind][first] + weight)
 
     return [round(math.log(chance(True, p, 100.0) / chance(False, p, 5.0)), 4) for p in range(CODES * CODES)]
 
