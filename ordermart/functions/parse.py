@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Zero-padded 'yyyy-MM-dd HH:mm:ss' with seconds 00-59; calendar validity is
+# Zero-padded 'yyyy-MM-dd HH:mm:ss' with seconds 00-59 and nothing behind, no line break
+# either (which $ would allow); calendar validity is
 # checked by try_make_timestamp_ntz, which returns NULL for e.g. 30 February.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
 
 

@@ -139,7 +139,7 @@ def _purchase_time_features(inp: Inputs) -> DataFrame:
         "seller_zip_code_prefix", "left")
     products = inp.snap.products().groupBy("product_id").agg(
         F.max("product_weight_g").alias("weight"),
-        F.max(F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")).alias("volume"))
+        F.max(F.col("product_length_cm").cast("double") * F.col("product_height_cm") * F.col("product_width_cm")).alias("volume"))
     orders = inp.dated_orders.select("order_id", "customer_id", "order_purchase_timestamp", "order_year")
     lines = (inp.items.select("order_id", "seller_id", "product_id", "price", "freight_value")
              .join(orders.select("order_id", "customer_id"), "order_id")

@@ -182,3 +182,13 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
         assert sorted(etl.parse_review_fields(spark, source).collect()) == reviews_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_timestamp_followed_by_a_line_break_is_malformed(spark):
+    from pyspark.sql import functions as F
+
+    from ordermart.functions.parse import parse_timestamp
+
+    texts = ["2017-01-05 10:00:00", "2017-01-05 10:00:00\n", "2017-01-05 10:00:00\r\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.isnull(parse_timestamp("t")).alias("bad")).collect()
+    assert [r.bad for r in rows] == [False, True, True]
