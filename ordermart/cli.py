@@ -1,6 +1,7 @@
 """Command-line entry points for the yearly load, the backfill and the streaming jobs.
 
     python -m ordermart.cli load-year --source DIR --target DIR 2017
+    python -m ordermart.cli load-table --source DIR --target DIR fact_orders --year 2017
     python -m ordermart.cli backfill --source DIR --target DIR 2016 2018
     python -m ordermart.cli quarantine-reviews --source DIR --target DIR
     python -m ordermart.cli stream-fact-sales --orders D --items D --payments D --reviews D --state DIR
@@ -17,6 +18,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from ordermart import schemas
+from ordermart.operators.conformance import key_violations
+
 
 def _session(name: str) -> SparkSession:
     return SparkSession.builder.appName(name).getOrCreate()
@@ -38,6 +42,12 @@ def main(argv=None) -> int:
         p.add_argument("--check-report", action="store_true",
                        help="also write the raw snapshot rule counts to reports/ beside the load")
 
+    table = sub.add_parser("load-table", help="load one table; a fact needs the staged datasets it is built from")
+    table.add_argument("table", choices=(*schemas.DIMENSIONS, *schemas.FACTS))
+    table.add_argument("--year", type=int, help="purchase year, for facts")
+    table.add_argument("--source", required=True)
+    table.add_argument("--target", required=True)
+
     quarantine = sub.add_parser("quarantine-reviews", help="split reviews into quarantined and clean rows")
     quarantine.add_argument("--source", required=True)
     quarantine.add_argument("--target", required=True)
@@ -49,7 +59,9 @@ def main(argv=None) -> int:
     stream.add_argument("--files-per-batch", type=int, default=1)
 
     args = parser.parse_args(argv)
-    from ordermart.jobs import loads, maintenance
+    if args.command == "load-table" and args.table in schemas.FACTS and args.year is None:
+        parser.error("a fact is loaded for one --year")
+    from ordermart.jobs import loads, maintenance, tables
     from ordermart.streaming import jobs
 
     if args.command in ("load-year", "backfill") and args.check_report:
@@ -58,6 +70,16 @@ def main(argv=None) -> int:
     if args.command == "quarantine-reviews":
         bad, good = maintenance.quarantine_reviews(_session("ordermart-quarantine"), args.source, args.target)
         print(f"quarantined {bad} review rows, kept {good}")
+    elif args.command == "load-table":
+        spark = _session(f"ordermart-load-{args.table}")
+        if args.table in schemas.DIMENSIONS:
+            rows = tables.load_dimension(spark, args.source, args.target, args.table)
+        else:
+            rows = tables.load_fact(spark, args.source, args.target, args.table, args.year)
+        print(f"{args.table}: {rows.count()} rows")
+        keys = schemas.WAREHOUSE[args.table][1]
+        if keys:
+            key_violations(rows, keys).show(truncate=False)
     elif args.command == "load-year":
         spark = _session(f"ordermart-load-{args.year}")
         loads.load_year_into(spark, args.source, args.target, args.year, args.on_violation).show(truncate=False)

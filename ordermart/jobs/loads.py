@@ -191,7 +191,7 @@ def _stage_directly(spark: SparkSession, source_dir: str, wh: Warehouse, years)
     """
     snap = Snapshots(spark, source_dir)
     dims = dimension_tables(snap)
-    together(*[lambda n=n: _write_dimension(wh, n, dims[n]) for n in schemas.DIMENSIONS])
+    together(*[lambda n=n: write_dimension(wh, n, dims[n]) for n in schemas.DIMENSIONS])
     write_stage_years(facts.batch_orders(snap.orders(), years), wh.stage_path("fact_orders"), years)
     orders = wh.read_stage("fact_orders", years)
     children = {
@@ -208,13 +208,19 @@ def _stage_directly(spark: SparkSession, source_dir: str, wh: Warehouse, years)
     return stored
 
 
-def _write_dimension(wh: Warehouse, name: str, rows: DataFrame) -> None:
+def write_dimension(wh: Warehouse, name: str, rows: DataFrame) -> None:
     conform(rows, schemas.WAREHOUSE[name][0]).write.mode("overwrite").parquet(wh.table_path(name))
 
 
+def publish_fact(wh: Warehouse, fact: str, years) -> None:
+    """Replace the years of a warehouse fact with their staged rows, in warehouse types."""
+    staged = wh.read_stage(fact, years)
+    write_stage_years(conform(staged, _publish_columns(fact)), wh.table_path(fact), years, by_month=False)
+
+
 def _stage_checked(wh: Warehouse, built: dict[str, DataFrame], years) -> None:
     """Write the already computed tables in dependency order."""
-    together(*[lambda n=n: _write_dimension(wh, n, built[n]) for n in schemas.DIMENSIONS])
+    together(*[lambda n=n: write_dimension(wh, n, built[n]) for n in schemas.DIMENSIONS])
     for group in WRITE_GROUPS[1:]:
         together(*[lambda f=f: write_stage_years(built[f], wh.stage_path(f), years) for f in group])
 
@@ -234,11 +240,7 @@ def load_years(spark: SparkSession, source_dir: str, target: str, years,
         raise ValueError("on_violation must be 'fail' or 'report'")
     years = sorted({int(y) for y in years})
     wh = Warehouse(spark, target)
-    def publish(fact):
-        staged = wh.read_stage(fact, years)
-        write_stage_years(conform(staged, _publish_columns(fact)), wh.table_path(fact), years, by_month=False)
-
-    publishing = [lambda f=f: publish(f) for f in schemas.FACTS]
+    publishing = [lambda f=f: publish_fact(wh, f, years) for f in schemas.FACTS]
     if on_violation == "fail":
         built = _build(spark, source_dir, years)
         violations = _violations(wh, built, years)

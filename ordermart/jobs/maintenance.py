@@ -15,7 +15,7 @@ from ordermart.jobs.quality import clean_review_rows, quarantine_bad_reviews, va
 from ordermart.operators.merge import latest_per_key, upsert
 from ordermart.plans.facts import ORDER_COLUMNS, with_period
 from ordermart.sources.staging import read_stage, write_stage_years
-from ordermart.sources.workspace import materialize
+from ordermart.sources.workspace import materialize, scratch_dir
 
 
 def merge_latest_orders(spark: SparkSession, stage_path: str, batch: DataFrame, sequence: str) -> list[int]:
@@ -47,15 +47,21 @@ def merge_dimension(spark: SparkSession, table_path: str, snapshot: DataFrame, k
 
     Keys missing from the snapshot keep their stored rows.  Returns the merged
     rows with an ``action`` column; merging the same snapshot twice changes no row.
+
+    An overwrite that fails part way leaves an incomplete table.  So the merged rows are
+    saved first and ``<table_path>-unfinished`` names their folder until the overwrite
+    is done; the next merge starts from them.
     """
-    try:
-        stored = spark.read.schema(snapshot.schema).parquet(table_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        stored = spark.createDataFrame([], snapshot.schema)
-    merged = materialize(upsert(stored, snapshot, keys), "dimension-merge")
+    note = f"{table_path.rstrip('/')}-unfinished"
+    unfinished = read_stage(spark, note, schemas.struct(("saved_rows", schemas.S))).collect()  # one row at most
+    stored = read_stage(spark, unfinished[0].saved_rows if unfinished else table_path, snapshot.schema)
+    saved = scratch_dir(spark, "dimension-merge")
+    upsert(stored, snapshot, keys).write.parquet(saved)
+    merged = spark.read.parquet(saved)
+    pending = spark.createDataFrame([(saved,)], "saved_rows string").coalesce(1)
+    pending.write.mode("overwrite").parquet(note)
     merged.drop("action").write.mode("overwrite").parquet(table_path)
+    pending.limit(0).write.mode("overwrite").parquet(note)
     return merged
 
 

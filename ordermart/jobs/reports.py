@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ordermart.functions.text import normalize_column
 from ordermart.functions.time import days_between, hours_between
 from ordermart.jobs.inputs import Inputs, state_code
+from ordermart.operators.rollups import review_average
+from ordermart.plans import facts
 
 MONEY_TOTAL = "decimal(30,2)"
 
@@ -381,16 +383,13 @@ def seller_monthly_performance(spark: SparkSession, source_dir: str) -> DataFram
     """Per seller and purchase month: orders, item lines, revenue, freight and mean order review."""
     inp = Inputs(spark, source_dir)
     keys = ["seller_id", "order_year", "order_month"]
-    totals = inp.items.groupBy(*keys).agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("items"),
-        F.sum("price").alias("revenue"),
-        F.sum("freight_value").alias("freight"),
-    )
-    seller_orders = inp.items.select(*keys, "order_id").distinct()
-    reviews = seller_orders.join(inp.sales.select("order_id", "review_score"), "order_id", "left")
-    avg_review = reviews.groupBy(*keys).agg(F.avg("review_score").alias("avg_review"))
-    return totals.join(avg_review, keys, "left")
+    per_order = inp.items.groupBy("order_id", *keys).agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"))
+    scores = review_average(facts.fact_reviews(inp.snap.reviews(), inp.dated_orders))
+    money = lambda name: F.sum(name).cast("decimal(20,2)").alias(name)
+    return per_order.join(scores, "order_id", "left").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("items").alias("items"), money("revenue"), money("freight"),
+        F.avg("review_score").alias("avg_review"))
 
 
 def _seller_year_revenue(inp: Inputs) -> DataFrame:
@@ -541,3 +540,29 @@ def customer_lifetime_value_by_cohort(spark: SparkSession, source_dir: str) -> D
         (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
         F.col("months_after").cast("int").alias("months_after"), "cohort_size", "cumulative_value",
         (F.col("cumulative_value").cast("double") / F.col("cohort_size")).alias("value_per_person"))
+
+
+def seller_cancellation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each seller's orders that ended canceled or unavailable, per purchase quarter."""
+    inp = Inputs(spark, source_dir)
+    sold = inp.snap.items().select("seller_id", "order_id").distinct()
+    orders = inp.dated_orders.select("order_id", "order_status", "order_year",
+                                     F.quarter("order_purchase_timestamp").alias("order_quarter"))
+    per = sold.join(orders, "order_id").groupBy("seller_id", "order_year", "order_quarter").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("order_status").isin("canceled", "unavailable"), 1)).alias("canceled_orders"))
+    return per.withColumn("cancellation_rate", _share(F.col("canceled_orders"), F.col("orders")))
+
+
+def category_price_bands(spark: SparkSession, source_dir: str, limits=(0, 25, 50, 100, 200, 500, 1000)) -> DataFrame:
+    """Item lines and revenue per category, purchase year and price band, with their shares of the category's year.
+
+    A price belongs to the largest limit not above it.
+    """
+    reached = F.array(*[F.when(F.col("price") >= limit, F.lit(limit).cast("decimal(10,2)")) for limit in limits])
+    keys = ["category", "order_year"]
+    bands = Inputs(spark, source_dir).categorized_items.groupBy(*keys, F.array_max(reached).alias("band_from")).agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"))
+    year = Window.partitionBy(*keys)  # one row per band
+    return bands.withColumns({"item_share": _share(F.col("items"), F.sum("items").over(year)),
+                              "revenue_share": _share(F.col("revenue"), F.sum("revenue").over(year))})

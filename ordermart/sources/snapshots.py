@@ -1,12 +1,15 @@
-"""Raw snapshot tables, read as Parquet and checked against their declared schemas."""
+"""Raw snapshot tables, read as Parquet or CSV and checked against their declared schemas."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart import schemas
+from ordermart.sources.staging import path_is_missing
+from ordermart.sources.textfiles import read_csv
 
 
 class SchemaMismatch(ValueError):
@@ -55,7 +58,7 @@ def with_arrival_index(df: DataFrame, name: str = "arrival") -> DataFrame:
 
 
 class Snapshots:
-    """The nine raw snapshots of one delivery, under ``root/<name>.parquet``."""
+    """The nine raw snapshots of one delivery, under ``root/<name>.parquet`` or else ``root/<name>.csv``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -65,7 +68,13 @@ class Snapshots:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return read_snapshot(self.spark, self.path(name), schemas.RAW[name], name)
+        try:
+            return read_snapshot(self.spark, self.path(name), schemas.RAW[name], name)
+        except AnalysisException as err:
+            if not path_is_missing(err):
+                raise
+        # only review texts hold line breaks; the other files can be split
+        return read_csv(self.spark, f"{self.root}/{name}.csv", schemas.RAW[name], multiline=name == "order_reviews")
 
     def orders(self) -> DataFrame:
         return self.table("shop_orders")

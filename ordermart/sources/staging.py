@@ -1,8 +1,8 @@
 """Staged datasets: Parquet partitioned by ``order_year`` and ``order_month``.
 
-Each year lives in its own ``order_year=Y`` folder.  Replacing years empties
-their folders and refills them in one dynamic-overwrite write, so months that
-vanished from a reload disappear too and other years are never touched.
+Each year lives in its own ``order_year=Y`` folder.  Replacing years overwrites
+their months in one write and then empties the months that a reload no longer
+has; other years are never touched.
 """
 
 from __future__ import annotations
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def path_is_missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
+
+
 def read_stage(spark: SparkSession, path: str, schema: StructType, years=None) -> DataFrame:
     """Read the given years of a staged dataset with its declared schema.
 
@@ -23,7 +27,7 @@ def read_stage(spark: SparkSession, path: str, schema: StructType, years=None) -
     try:
         df = spark.read.schema(schema).option("basePath", path).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        if not path_is_missing(err):
             raise
         df = spark.createDataFrame([], schema)
     if years is not None:
@@ -31,32 +35,40 @@ def read_stage(spark: SparkSession, path: str, schema: StructType, years=None) -
     return df.select([f.name for f in schema.fields])
 
 
-def clear_years(df: DataFrame, path: str, years, by_month: bool = True) -> None:
-    """Empty the folders of ``years`` with a Spark overwrite that writes no rows."""
-    empty = df.limit(0).drop("order_year")
-    for year in sorted({int(y) for y in years}):
-        writer = empty.write.mode("overwrite")
-        if by_month:
-            writer = writer.partitionBy("order_month")
-        writer.parquet(f"{path.rstrip('/')}/order_year={year}")
+def _year_files(df: DataFrame, path: str, years) -> set[str]:
+    """Files stored for ``years``, named from their ``order_year=`` folder on."""
+    found = set()
+    for year in years:
+        folder = f"order_year={year}"
+        try:
+            stored = df.sparkSession.read.schema(df.drop("order_year").schema).parquet(f"{path}/{folder}")
+        except AnalysisException as err:
+            if not path_is_missing(err):
+                raise
+            continue
+        found |= {name[name.rindex(f"{folder}/"):] for name in stored.inputFiles()}
+    return found
 
 
 def write_stage_years(df: DataFrame, path: str, years, by_month: bool = True) -> None:
     """Replace the given years of a staged dataset with the rows of ``df``.
 
-    The year folders are emptied first and then refilled by one write with
-    dynamic partition overwrite, so the plan behind ``df`` runs once for all
-    years, a month no longer present in the batch is gone afterwards, a year
-    with no rows reads back as zero rows, and other years are never touched.
-    Rows are rebalanced on the partition columns so each task writes few
-    files.
+    One write with dynamic partition overwrite replaces every folder that has
+    new rows, so the plan behind ``df`` runs once for all years and a write that
+    fails leaves the stored rows as they are.  Folders that still hold an earlier file
+    afterwards got no new rows; they are emptied last.  Other years are
+    never touched.  Rows are rebalanced on the partition columns so each task
+    writes few files.
     """
+    path = path.rstrip("/")
     years = sorted({int(y) for y in years})
     columns = ["order_year", "order_month"] if by_month else ["order_year"]
-    clear_years(df, path, years, by_month)
+    earlier = _year_files(df, path, years)
     batch = df.where(F.col("order_year").isin(years)).hint("rebalance", *columns)
     (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*columns).parquet(path))
+    for folder in sorted({name.rsplit("/", 1)[0] for name in earlier & _year_files(df, path, years)}):
+        df.limit(0).drop(*columns).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def write_partitioned(df: DataFrame, path: str, mode: str = "append",

@@ -24,17 +24,16 @@ def read_csv(
     (``enforceSchema=False``) and values are typed by the schema, so zip
     prefixes stay text; an unquoted empty field is NULL and a quoted one is
     empty text.  Without it, types are inferred in an extra pass.
-    ``multiline`` keeps quoted line breaks and doubled quotes inside one field;
-    such files cannot be split, so pass a folder of many files to keep the read
+    Doubled quotes stand for one.  ``multiline`` keeps quoted line breaks inside one field; such files cannot be split, so pass a folder of many files to keep the read
     parallel.
     """
     reader = (
-        spark.read.option("header", True).option("mode", "FAILFAST")
+        spark.read.option("header", True).option("mode", "FAILFAST").option("escape", '"')
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     )
     if multiline:
-        reader = reader.option("multiLine", True).option("escape", '"')
+        reader = reader.option("multiLine", True)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     df = reader.schema(schema).option("enforceSchema", False).option("emptyValue", _QUOTED_EMPTY).csv(path)
