@@ -26,6 +26,9 @@ from ordermart.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
+#: Stands between words that are encoded together; it has one id of its own.
+MARK = "\x01"
+WORDS_AT_ONCE = 500
 #: Words whose ids a worker keeps, which bounds its memory.
 KEPT_WORDS = 900_000
 
@@ -33,25 +36,39 @@ Pattern = tuple[tuple[int, ...], int]
 
 
 class WordIds:
-    """Token ids of texts for a tokenizer that drops white space, so that words can be encoded apart."""
+    """Token ids of texts for a tokenizer that lower-cases and drops white space, so that words can be encoded apart."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.ids: dict[bytes, bytes] = {}
 
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of each word. Many words in one text take half the time of many texts."""
+        groups = [[w.decode() for w in words[i : i + WORDS_AT_ONCE]] for i in range(0, len(words), WORDS_AT_ONCE)]
+        joined = ["".join(f"{w} {MARK} " for w in g) for g in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(ids == self.mark)
+            if len(ends) == len(group):
+                data, ends = ids.tobytes(), (4 * ends).tolist()
+                yield from (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends))
+            else:  # the mark stands in a word
+                yield from (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(group, add_special_tokens=False))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit numbers."""
-        words = [t.encode().split() for t in texts]
+        # special tokens such as <|endoftext|> are told apart by case
+        words = [(data if b"<|" in data else data.lower()).split() for data in map(str.encode, texts)]
         if len(self.ids) > KEPT_WORDS:
             self.ids.clear()
         new = list(set(filterfalse(self.ids.__contains__, chain.from_iterable(words))))
         for start in range(0, len(new), 20_000):
             part = new[start : start + 20_000]
-            found = self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
-            self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
+            self.ids.update(zip(part, self._encode_words(part)))
         return [b"".join(map(self.ids.__getitem__, w)) for w in words]
 
 
