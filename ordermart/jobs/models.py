@@ -184,13 +184,16 @@ def delivery_days_regressor(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("order_delivered_customer_date") >= F.col("order_purchase_timestamp")).select(
         "order_id", days_between("order_purchase_timestamp", "order_delivered_customer_date").alias("actual"))
     data = _purchase_time_features(inp).join(target, "order_id")
+    train = data.where(F.col("order_year").isin(list(TRAIN_YEARS)))
+    states = StringIndexer(inputCols=["customer_state", "seller_state"], outputCols=["c_state_ix", "s_state_ix"],
+                           handleInvalid="keep").fit(train)
+    most = max(len(labels) for labels in states.labelsArray) + 1  # unseen states share one more
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="customer_state", outputCol="c_state_ix", handleInvalid="keep"),
-        StringIndexer(inputCol="seller_state", outputCol="s_state_ix", handleInvalid="keep"),
+        states,
         VectorAssembler(inputCols=REGRESSOR_NUMERIC + ["c_state_ix", "s_state_ix"], outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="actual", lossType="absolute", maxIter=40, maxDepth=5,
-                     maxBins=64, seed=SEED),
+                     maxBins=max(64, most), seed=SEED),
     ])
-    model = pipeline.fit(data.where(F.col("order_year").isin(list(TRAIN_YEARS))))
+    model = pipeline.fit(train)
     scored = model.transform(data.where(F.col("order_year") == SCORE_YEAR))
     return scored.select("order_id", "actual", F.col("prediction").alias("predicted"))
