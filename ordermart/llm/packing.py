@@ -11,6 +11,7 @@ their places. No text and no list of documents passes through the driver or a si
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,6 +22,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ordermart.sources.workspace import materialize
 
@@ -29,8 +33,12 @@ END_ID = 1
 #: Stands between words that are encoded together; it has one id of its own.
 MARK = "\x01"
 WORDS_AT_ONCE = 500
-#: Words whose ids a worker keeps, which bounds its memory.
-KEPT_WORDS = 900_000
+#: Words, and stems of words, whose ids a worker keeps, which bounds its memory.
+KEPT_WORDS = 1_100_000
+#: ASCII punctuation that closes a word and has ids of its own there; an apostrophe may belong to a contraction.
+CLOSING = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Lower-case letters that no rule of the tokenizer changes or splits.
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
 
 Pattern = tuple[tuple[int, ...], int]
 
@@ -39,37 +47,59 @@ class WordIds:
     """Token ids of texts for a tokenizer that lower-cases and drops white space, so that words can be encoded apart."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        self.merges = Tokenizer.from_str(definition)  # for plain words: the vocabulary without the rules before it
+        self.merges.normalizer = Sequence([])
+        self.merges.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        self.ids: dict[bytes, bytes] = {}
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        """The ids of each word. Many words in one text take half the time of many texts."""
-        groups = [[w.decode() for w in words[i : i + WORDS_AT_ONCE]] for i in range(0, len(words), WORDS_AT_ONCE)]
-        joined = ["".join(f"{w} {MARK} " for w in g) for g in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+        self.words: dict[bytes, bytes] = {}
+        self.stems: dict[bytes, bytes] = {}
+
+    def _encode_stems(self, stems: list[bytes], tokenizer: Tokenizer) -> None:
+        """Learn the ids of stems. Many in one text take half the time of many texts."""
+        for start in range(0, len(stems), WORDS_AT_ONCE):
+            part = stems[start : start + WORDS_AT_ONCE]
+            texts = [stem.decode() for stem in part]
+            if tokenizer is self.merges:
+                found = tokenizer.encode([t for text in texts for t in (text, MARK)], is_pretokenized=True, add_special_tokens=False)
+            else:
+                found = tokenizer.encode("".join(f"{text} {MARK} " for text in texts), add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
             ends = np.flatnonzero(ids == self.mark)
-            if len(ends) == len(group):
+            if len(ends) == len(part):
                 data, ends = ids.tobytes(), (4 * ends).tolist()
-                yield from (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends))
+                self.stems.update(zip(part, [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]))
             else:  # the mark stands in a word
-                yield from (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(group, add_special_tokens=False))
+                apart = tokenizer.encode_batch(texts, add_special_tokens=False)
+                self.stems.update(zip(part, [np.array(e.ids, "<u4").tobytes() for e in apart]))
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Learn the ids of words: those of the stem, then those of the punctuation that closes it."""
+        if len(self.stems) > KEPT_WORDS:
+            self.stems.clear()
+        parts = []
+        for word in words:
+            stem = word.rstrip(CLOSING)
+            if not stem[-1:].isalnum() or b"<|" in word:
+                stem = word
+            parts.append((stem, word[len(stem) :]))
+        self.stems[b""] = b""
+        new: tuple[list[bytes], list[bytes]] = [], []
+        for stem in set(filterfalse(self.stems.__contains__, chain.from_iterable(parts))):
+            new[PLAIN.fullmatch(stem.decode()) is None].append(stem)
+        self._encode_stems(new[0], self.merges)
+        self._encode_stems(new[1], self.tokenizer)
+        self.words.update((word, self.stems[stem] + self.stems[tail]) for word, (stem, tail) in zip(words, parts))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit numbers."""
         # special tokens such as <|endoftext|> are told apart by case
         words = [(data if b"<|" in data else data.lower()).split() for data in map(str.encode, texts)]
-        if len(self.ids) > KEPT_WORDS:
-            self.ids.clear()
-        new = list(set(filterfalse(self.ids.__contains__, chain.from_iterable(words))))
-        for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
-            self.ids.update(zip(part, self._encode_words(part)))
-        return [b"".join(map(self.ids.__getitem__, w)) for w in words]
+        if len(self.words) > KEPT_WORDS:
+            self.words.clear()
+        self._learn(list(set(filterfalse(self.words.__contains__, chain.from_iterable(words)))))
+        return [b"".join(map(self.words.__getitem__, w)) for w in words]
 
 
 @lru_cache(maxsize=1)
