@@ -47,6 +47,21 @@ def test_packing_places_every_piece_once(odd):
     assert len(filled) <= -(-wanted // 64) + 1
 
 
+def test_word_ids_equal_the_library(monkeypatch):
+    """Also for contractions, marks, special tokens and composed letters, and when kept words are let go."""
+    monkeypatch.setattr(packing, "KEPT_WORDS", 50)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordIds(file.read())
+    rnd, letters = random.Random(1), "abcé ÉßÀ.,'!<|>?0 1\u0301\u0338\x01\x1c sdT-漢"
+    # made-up texts
+    texts = ["", " ", "dog'. don't. it's, 'tis' a..b", "a<|endoftext|>. <|ENDOFTEXT|> x<|y.", "3.14. Å. ﬁ, 가. a\x01b"]
+    texts += ["".join(rnd.choice(letters) for _ in range(rnd.randrange(60))) for _ in range(2_000)]
+    for start in range(0, len(texts), 100):
+        part = texts[start : start + 100]
+        expected = encoder.tokenizer.encode_batch(part, add_special_tokens=False)
+        assert encoder.encode(part) == [np.array(e.ids, "<u4").tobytes() for e in expected]
+
+
 def test_pattern_plan_uses_every_piece():
     counts = np.random.default_rng(1).integers(0, 50, 101)
     counts[0] = 0
