@@ -56,7 +56,7 @@ def main(argv=None) -> int:
     for name in ("orders", "items", "payments", "reviews"):
         stream.add_argument(f"--{name}", required=True, help=f"folder where {name} files arrive")
     stream.add_argument("--state", required=True, help="folder for change logs and checkpoints")
-    stream.add_argument("--files-per-batch", type=int, default=1)
+    stream.add_argument("--files-per-batch", type=int, help="most files in a micro-batch (default: all that wait)")
 
     args = parser.parse_args(argv)
     if args.command == "load-table" and args.table in schemas.FACTS and args.year is None:

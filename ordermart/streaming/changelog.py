@@ -30,10 +30,12 @@ from ordermart.operators.merge import latest_per_key
 BATCH = "batch"
 
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving in ``folder``, oldest first, ``files_per_batch`` per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", False).parquet(folder))
+def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``folder``, oldest first; a micro-batch takes all that wait, or ``files_per_batch``."""
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _changes(log_path: str) -> str:

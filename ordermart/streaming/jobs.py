@@ -102,7 +102,7 @@ def _run_orders(spark, orders_dir, paths: StreamPaths, files_per_batch):
                partition_by=("order_year", "order_month"))
 
 
-def run_orders_to_stage(spark: SparkSession, orders_dir: str, root: str, files_per_batch: int = 1) -> None:
+def run_orders_to_stage(spark: SparkSession, orders_dir: str, root: str, files_per_batch: int | None = None) -> None:
     """Process every order file present in ``orders_dir`` and stop; call again as files arrive."""
     _run_orders(spark, orders_dir, StreamPaths(root), files_per_batch)
 
@@ -113,7 +113,7 @@ def staged_orders(spark: SparkSession, root: str) -> DataFrame:
     return latest.where(F.col("order_year").isNotNull())
 
 
-def run_fact_sales(spark: SparkSession, dirs: dict, root: str, files_per_batch: int = 1) -> None:
+def run_fact_sales(spark: SparkSession, dirs: dict, root: str, files_per_batch: int | None = None) -> None:
     """Advance the sales-fact state over the files present under ``dirs``
     (keys ``orders``, ``items``, ``payments``, ``reviews``)."""
     paths = StreamPaths(root)
@@ -156,7 +156,7 @@ def current_fact_sales(spark: SparkSession, root: str) -> DataFrame:
         "review_score", "order_year", "order_month")
 
 
-def run_reviews_to_fact(spark: SparkSession, dirs: dict, root: str, files_per_batch: int = 1) -> None:
+def run_reviews_to_fact(spark: SparkSession, dirs: dict, root: str, files_per_batch: int | None = None) -> None:
     """Advance order and review state (keys ``orders`` and ``reviews`` of ``dirs``)."""
     paths = StreamPaths(root)
     _run_orders(spark, dirs["orders"], paths, files_per_batch)
@@ -168,7 +168,7 @@ def current_review_fact(spark: SparkSession, root: str) -> DataFrame:
     return _current_reviews(spark, StreamPaths(root), staged_orders(spark, root))
 
 
-def run_hourly_order_counts(spark: SparkSession, dirs: dict, root: str, files_per_batch: int = 1) -> None:
+def run_hourly_order_counts(spark: SparkSession, dirs: dict, root: str, files_per_batch: int | None = None) -> None:
     """Advance order and per-order item state (keys ``orders`` and ``items``)."""
     paths = StreamPaths(root)
     _run_orders(spark, dirs["orders"], paths, files_per_batch)
@@ -194,7 +194,7 @@ def current_hourly_order_counts(spark: SparkSession, root: str) -> DataFrame:
                       "orders", "items", "revenue")
 
 
-def run_seller_daily_gmv(spark: SparkSession, dirs: dict, root: str, files_per_batch: int = 1) -> None:
+def run_seller_daily_gmv(spark: SparkSession, dirs: dict, root: str, files_per_batch: int | None = None) -> None:
     """Advance order state and per (order, seller) item state (keys ``orders`` and ``items``)."""
     paths = StreamPaths(root)
     _run_orders(spark, dirs["orders"], paths, files_per_batch)

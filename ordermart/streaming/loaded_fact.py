@@ -40,7 +40,7 @@ def merge_review_batch(spark: SparkSession, batch: DataFrame, orders_stage: str,
 
 
 def run_reviews_into_loaded_fact(spark: SparkSession, reviews_dir: str, orders_stage: str, review_stage: str,
-                                 checkpoint: str, files_per_batch: int = 1) -> None:
+                                 checkpoint: str, files_per_batch: int | None = None) -> None:
     """Merge every review file present in ``reviews_dir`` into ``review_stage`` and stop."""
     stream = read_stream(spark, reviews_dir, schemas.RAW_REVIEWS, files_per_batch)
     query = (stream.writeStream

@@ -33,11 +33,11 @@ def test_fact_sales_stream_matches_batch_across_restart(spark, data_root, tmp_pa
     # children first: items and payments may arrive before their orders
     _feed(spark, source, {k: v for k, v in watched.items() if k != "orders"}, pieces, range(pieces // 2 + 1))
     _feed(spark, source, {"orders": watched["orders"]}, pieces, range(1))
-    jobs.run_fact_sales(spark, watched, root)
+    jobs.run_fact_sales(spark, watched, root, files_per_batch=1)
     _feed(spark, source, {k: v for k, v in watched.items() if k != "orders"}, pieces, range(pieces // 2 + 1, pieces))
     _feed(spark, source, {"orders": watched["orders"]}, pieces, range(1, pieces))
-    jobs.run_fact_sales(spark, watched, root)
-    jobs.run_fact_sales(spark, watched, root)  # a restart with nothing new changes nothing
+    jobs.run_fact_sales(spark, watched, root, files_per_batch=1)
+    jobs.run_fact_sales(spark, watched, root, files_per_batch=1)  # a restart with nothing new changes nothing
     expected = etl.sales_fact_all_years(spark, source)
     assert_same_rows([tuple(r) for r in jobs.current_fact_sales(spark, root).collect()],
                      [tuple(r) for r in expected.collect()], "stream_fact_sales")
@@ -53,7 +53,7 @@ def test_seller_gmv_and_hourly_counts_match_batch(spark, data_root, tmp_path):
     _feed(spark, source, watched, 4, range(4))
     gmv_root, hourly_root = str(tmp_path / "gmv"), str(tmp_path / "hourly")
     jobs.run_seller_daily_gmv(spark, watched, gmv_root, files_per_batch=2)
-    jobs.run_hourly_order_counts(spark, watched, hourly_root)
+    jobs.run_hourly_order_counts(spark, watched, hourly_root, files_per_batch=1)
     snap = Snapshots(spark, source)
     orders = facts.fact_orders(snap.orders(), None)
     items = facts.fact_order_items(snap.items(), orders).join(orders.select("order_id", "order_date"), "order_id")
@@ -86,7 +86,7 @@ def test_reviews_merge_into_loaded_fact_and_replay_changes_nothing(spark, data_r
     write_stage_years(loaded, review_stage, years)
     watched = str(tmp_path / "in")
     rest.repartition(3).write.parquet(watched)
-    loaded_fact.run_reviews_into_loaded_fact(spark, watched, orders_stage, review_stage, str(tmp_path / "ck"))
+    loaded_fact.run_reviews_into_loaded_fact(spark, watched, orders_stage, review_stage, str(tmp_path / "ck"), files_per_batch=1)
     expected = [tuple(r) for r in facts.fact_reviews(snap.reviews(), orders).collect()]
     got = [tuple(r) for r in loaded_fact.loaded_review_fact(spark, review_stage).collect()]
     assert_same_rows(got, expected, "reviews merged")
@@ -102,13 +102,13 @@ def test_compaction_keeps_the_current_state(spark, data_root, tmp_path):
     root = str(tmp_path / "state")
     folder = str(tmp_path / "in" / "orders")
     _feed(spark, source, {"orders": folder}, 4, range(2))
-    jobs.run_orders_to_stage(spark, folder, root)
+    jobs.run_orders_to_stage(spark, folder, root, files_per_batch=1)
     paths = jobs.StreamPaths(root)
     before = sorted(jobs.staged_orders(spark, root).collect())
     upto = compact(spark, paths.log("orders"), jobs.ORDER_STATE, ["order_id"])
     assert upto >= 0 and sorted(jobs.staged_orders(spark, root).collect()) == before
     _feed(spark, source, {"orders": folder}, 4, range(2, 4))
-    jobs.run_orders_to_stage(spark, folder, root)
+    jobs.run_orders_to_stage(spark, folder, root, files_per_batch=1)
     compact(spark, paths.log("orders"), jobs.ORDER_STATE, ["order_id"])
     expected = facts.fact_orders(Snapshots(spark, source).orders(), None)
     assert_same_rows([tuple(r) for r in jobs.staged_orders(spark, root).collect()],
