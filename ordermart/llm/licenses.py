@@ -2,8 +2,9 @@
 
 The hashes of all pairs of neighbouring words are joined to the places where the same pairs stand in
 known notices. Pairs of one copied notice lie on one diagonal: text position less notice position. So
-votes are counted by diagonal; neighbouring diagonals, where a word was added or left out, are
-merged; and a span is accepted if enough of the notice voted for it.
+votes are counted by diagonal, and neighbouring diagonals, where a word was added or left out, are
+merged. If enough of a notice voted for a span, the words there are read again: the notice's pairs must
+stand in order, and the terms that tell Creative Commons licences apart must be the notice's own.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.texts import ALPHANUMERIC, hash_grams, hash_words, slices
+from ordermart.sources.workspace import materialize
 
 GRAM_WORDS = 2
 #: Diagonals at most so many words apart belong to one copy of a notice.
@@ -44,6 +46,12 @@ NOTICES = (
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
 )
+#: Words by which Creative Commons licences differ, and the term each stands for.
+TERMS = {
+    b"sharealike": "sa", b"alike": "sa", b"sa": "sa",
+    b"noncommercial": "nc", b"commercial": "nc", b"nc": "nc",
+    b"noderivatives": "nd", b"noderivs": "nd", b"derivatives": "nd", b"derivs": "nd", b"nd": "nd",
+}
 
 
 def notice_grams(spark: SparkSession) -> DataFrame:
@@ -66,14 +74,61 @@ def _text_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(grams, pa.list_(pa.int64()))], ["key", "grams"])
 
 
+def split_words(text: str | None) -> list[bytes]:
+    return (text or "").encode().translate(ALPHANUMERIC).split()
+
+
 def count_words(text: str | Column) -> Column:
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        return pd.Series([len((t or "").encode().translate(ALPHANUMERIC).split()) for t in texts], dtype="int64")
+        return pd.Series([len(split_words(t)) for t in texts], dtype="int64")
 
     return count(text)
 
 
+def _terms(words: list[bytes]) -> set[str]:
+    return {TERMS[w] for w in words if w in TERMS}
+
+
+def verify_span(words: list[bytes], label: str, notice: list[bytes], low: int, high: int) -> tuple[int, float] | None:
+    """Start and share of the best copy of `notice` on the diagonals from `low` to `high`, if there is one.
+
+    The share counts the notice's pairs that stand in order, from one to the next at most DIAGONAL_GAP diagonals apart.
+    """
+    places: dict[tuple[bytes, bytes], list[int]] = {}
+    for at in range(len(notice) - 2, -1, -1):
+        places.setdefault((notice[at], notice[at + 1]), []).append(at)
+    own = _terms(notice)
+    chains: dict[int, tuple[int, int, int]] = {}  # by diagonal: pairs found, less the first diagonal, last pair
+    best = None
+    for place in range(max(low, 0), min(high + len(notice), len(words)) - 1):
+        for at in places.get((words[place], words[place + 1]), ()):
+            diagonal = place - at
+            near = (chains.get(d) for d in range(diagonal - DIAGONAL_GAP, diagonal + DIAGONAL_GAP + 1))
+            found, first = max((c[:2] for c in near if c and c[2] < at), default=(0, -diagonal))
+            chains[diagonal] = (found + 1, first, at)
+            share, start = (found + 1) / (len(notice) - 1), max(-first, 0)
+            if share >= MIN_SHARE and (best is None or share > best[1]) and (
+                    not label.startswith("cc-") or _terms(words[start : diagonal + len(notice)]) == own):
+                best = start, share
+    return best
+
+
+def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    notices = [(label, split_words(text)) for label, text in PHRASES + NOTICES]
+    for batch in batches:
+        rows = []
+        for key, text, spans in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "spans"))):
+            words = split_words(text)
+            for span in spans:
+                label, notice = notices[span["notice"]]
+                if copy := verify_span(words, label, notice, span["low"], span["high"]):
+                    rows.append((key, span["notice"], label, False, *copy))
+        columns = zip(*rows) if rows else [()] * 6
+        types = (pa.int64(), pa.int32(), pa.string(), pa.bool_(), pa.int64(), pa.float64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "notice", "label", "phrase", "start", "share"])
+
+
 def find_notices(docs: DataFrame) -> DataFrame:
     """Spans of licence notices in the columns key and text of `docs`.
 
@@ -82,18 +137,22 @@ def find_notices(docs: DataFrame) -> DataFrame:
     """
     pairs = docs.select("key", "text").mapInArrow(_text_grams, "key long, grams array<long>")
     pairs = pairs.select("key", F.posexplode("grams").alias("place", "gram"))
-    votes = pairs.join(F.broadcast(notice_grams(docs.sparkSession)), "gram").groupBy(
+    votes = materialize(pairs.join(F.broadcast(notice_grams(docs.sparkSession)), "gram").groupBy(
         "key", "notice", "label", "phrase", "grams", (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.bit_count(F.bit_or("vote")).cast("long").alias("count"))
-    exact = votes.filter("phrase and count = grams").select(
-        "key", "notice", "label", "phrase", F.col("diagonal").alias("start"), F.lit(1.0).alias("share"))
+        F.bit_or("vote").alias("votes")), "notice-votes")
+    exact = votes.filter(F.col("phrase") & (F.bit_count("votes") == F.col("grams"))).select(
+        "key", "notice", "label", "phrase", F.col("diagonal").cast("long").alias("start"), F.lit(1.0).alias("share"))
     along = Window.partitionBy("key", "notice").orderBy("diagonal")
     apart = (F.col("diagonal") - F.lag("diagonal").over(along) > DIAGONAL_GAP).cast("int")
     spans = votes.filter("not phrase").withColumn("apart", F.coalesce(apart, F.lit(0))).withColumn("span", F.sum("apart").over(along))
-    merged = spans.groupBy("key", "notice", "label", "phrase", "grams", "span").agg(
-        F.greatest(F.min("diagonal"), F.lit(0)).alias("start"), F.sum("count").alias("votes"))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("grams"))
-    return exact.unionByName(merged.select("key", "notice", "label", "phrase", "start", share.alias("share")).filter(F.col("share") >= MIN_SHARE))
+    merged = spans.groupBy("key", "notice", "grams", "span").agg(
+        F.min("diagonal").alias("low"), F.max("diagonal").alias("high"), F.bit_or("votes").alias("votes"))
+    likely = merged.filter(F.bit_count("votes") / F.col("grams") >= MIN_SHARE)
+    # stored, so that Spark knows their size before it decides whether texts must be shuffled
+    likely = materialize(likely.groupBy("key").agg(F.collect_list(F.struct("notice", "low", "high")).alias("spans")), "likely-notices")
+    verified = docs.select("key", "text").join(likely, "key").mapInArrow(
+        _verify, "key long, notice int, label string, phrase boolean, start long, share double")
+    return exact.unionByName(verified.distinct())  # rows with the same key have the same text
 
 
 def document_licenses(spark: SparkSession, source: str) -> DataFrame:

@@ -161,6 +161,18 @@ def test_licence_names_and_notices(spark):
     assert {r.label for r in rows if r.key == 1} == {"gpl"} and not [r for r in rows if r.key == 2]
 
 
+def test_similar_licences_are_told_apart(spark):
+    by, by_sa = (text for label, text in licenses.NOTICES if label in ("cc-by", "cc-by-sa"))
+    # made-up texts
+    wanted = {by: {"cc-by"}, by_sa: {"cc-by-sa"}, "Licensed under CC BY 4.0": {"cc-by"}, "version 4.0 4.0 4.0 4.0 of it": set(),
+              f"{by}. {by_sa}": {"cc-by", "cc-by-sa"}, "Licensed under CC BY-NC 4.0 4.0 4.0": {"cc-by", "cc-by-nc"}}
+    found = {text: set() for text in wanted}
+    for row in licenses.find_notices(spark.createDataFrame(list(enumerate(wanted)), "key long, text string")).collect():
+        found[list(wanted)[row.key]].add(row.label)
+        assert row.share <= 1
+    assert found == wanted
+
+
 def test_languages_are_told_apart(spark):
     rows = [("en", "the thing that they think"), ("es", "la cosa que ellos llaman"), (None, "???")] * 20
     model = language_id.fit_languages(spark.createDataFrame(rows, "lang string, text string"))
