@@ -210,3 +210,23 @@ def test_likelihoods_of_odd_rows(spark, odd):
     assert {r.n_tokens for r in rows if r.doc_id in (1, 2)} == {1}
     assert len({r.train_tokens for r in rows}) == 1
     assert re.fullmatch(r"\d+", str(rows[0].train_tokens))
+
+
+def test_rare_words_have_states_of_their_own(spark):
+    """Words of equal ending and count, of which some follow a certain word and some each other."""
+    # made-up texts; the first make a thousand other words more frequent
+    rows = [(i, " ".join(f"word{j}" for j in range(1_000)), False) for i in range(40)]
+    rows += [(100 + i, " ".join(f"{'left a' if i % 2 else 'b'}{j}xx" for j in range(20)), False) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    vocabulary = language_model.read_vocabulary(language_model.count_words(docs), 1_000)
+    model = language_model.HiddenMarkov.initial(np.ones(language_model.OWN_CLASSES + language_model.ENDING_CLASSES))
+    model.move[:] = 1 / 8
+    model.move[0] = np.eye(8)[1]  # the first state comes before the second, and alone emits "left"
+    model.emit[:] = 1e-3
+    model.emit[:, 0] = 1e-9
+    model.emit[vocabulary.words.index(b"left")] = np.eye(8)[0]
+    found = language_model.word_states(language_model.encode(docs, vocabulary), model, vocabulary.classes()).filter("word is not null").collect()
+    second = {bytes(r.word): r.s1 / r["count"] for r in found if bytes(r.word).endswith(b"xx")}
+    assert len(second) == 40 and all(share > 0.99 if word[:1] == b"a" else share < 0.5 for word, share in second.items())
+    scores = [{r.doc_id: r.score for r in language_model.score_texts(docs, n).collect()} for n in (1_000, 200_000)]
+    assert max(abs(scores[0][i] - scores[1][i]) for i in scores[0]) < 1e-3
