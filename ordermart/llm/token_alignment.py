@@ -13,6 +13,7 @@ texts tells which id of one vocabulary stands for which of the other.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,10 +22,10 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from ordermart.llm.texts import slices
 from ordermart.llm.token_counts import _byte_letters
@@ -33,19 +34,24 @@ from ordermart.sources.workspace import materialize
 #: A link is the first tokenizer's id times this, plus the second one's.
 ID_RANGE = 2**32
 SEPARATORS = ",|;"
+#: How byte-level vocabularies split a text before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class ByteLevelTokens:
-    """Ids of a byte-level vocabulary; a blank goes before each text."""
+    """Ids of a byte-level vocabulary; a blank goes before each text, and special strings are plain text."""
 
     def __init__(self, definition: str):
-        self.tokenizer, letters = Tokenizer.from_str(definition), _byte_letters()
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are plain text
-        names = sorted(self.tokenizer.get_vocab().items(), key=lambda item: item[1])
-        self.bytes = [bytes(letters[c] for c in name) for name, _ in names]
+        model, letters = json.loads(definition), _byte_letters()
+        special = {t["content"] for t in model["added_tokens"]}
+        ranks = {bytes(letters[c] for c in name): i for name, i in model["model"]["vocab"].items() if name not in special}
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.bytes[i] = token
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        return [self.encoding.encode_ordinary(" " + t) for t in texts]
 
 
 class PieceTokens:
@@ -126,7 +132,6 @@ class Aligner:
 
 @lru_cache(maxsize=1)
 def aligner(byte_level: str, pieces: bytes) -> Aligner:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     return Aligner(byte_level, pieces)
 
 

@@ -34,11 +34,11 @@ def groups_by_hand(texts: list[str], files: list[str]) -> list[list[tuple[list[i
             continue
         assert "".join(a.tokens) == "".join(letters[x] for x in (" " + text).encode())
         ends_a, ends_b = [*accumulate(map(len, a.tokens))], [*accumulate(map(len, spelled))]
-        groups, start_a, start_b = [], 0, 0
+        ids, groups, start_a, start_b = a.ids, [], 0, 0
         stops_a, stops_b = ({end: i for i, end in enumerate(ends, 1)} for ends in (ends_a, ends_b))
         for end in sorted(set(ends_a) & set(ends_b)):
             stop_a, stop_b = stops_a[end], stops_b[end]
-            groups.append((a.ids[start_a:stop_a], b[start_b:stop_b]))
+            groups.append((ids[start_a:stop_a], b[start_b:stop_b]))
             start_a, start_b = stop_a, stop_b
         out.append(groups)
     return out
