@@ -27,13 +27,13 @@ _STEP = np.uint64(0x5851F42D4C957F2D)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def slices(batch: pa.RecordBatch, column: str = "text", chars: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut a batch into runs of rows of bounded total length; a null text becomes an empty one."""
     texts = [t or "" for t in batch.column(column).to_pylist()]
     start = size = 0
     for i, text in enumerate(texts):
         size += len(text)
-        if size >= SLICE_CHARS or i == len(texts) - 1:
+        if size >= chars or i == len(texts) - 1:
             yield batch.slice(start, i + 1 - start), texts[start : i + 1]
             start, size = i + 1, 0
 

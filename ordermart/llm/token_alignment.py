@@ -34,6 +34,8 @@ from ordermart.sources.workspace import materialize
 #: A link is the first tokenizer's id times this, plus the second one's.
 ID_RANGE = 2**32
 SEPARATORS = ",|;"
+#: Texts are aligned in slices of about so many characters; each takes some hundred bytes.
+SLICE_CHARS = 200_000
 #: How byte-level vocabularies split a text before they merge bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -149,7 +151,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, digest:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in slices(batch):
+            for rows, texts in slices(batch, chars=SLICE_CHARS):
                 n_a, n_b, links, groups = zip(*aligner(*files.value).align(texts))
                 if digest:
                     groups = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
