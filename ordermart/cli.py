@@ -1,11 +1,15 @@
 """Command-line entry points for the yearly load, the backfill and the streaming jobs.
 
-    python -m ordermart.cli load-year --source DIR --target DIR 2017
+    python -m ordermart.cli load-year 2017
     python -m ordermart.cli load-table --source DIR --target DIR fact_orders --year 2017
-    python -m ordermart.cli backfill --source DIR --target DIR 2016 2018
+    python -m ordermart.cli backfill 2016 2018
+    python -m ordermart.cli refresh-months 2016 2018
     python -m ordermart.cli quarantine-reviews --source DIR --target DIR
     python -m ordermart.cli stream-fact-sales --orders D --items D --payments D --reviews D --state DIR
 
+Where --source or --target is not given, the folders come from the environment variables
+ORDERMART_SOURCE (raw snapshots) and ORDERMART_TARGET (staging/ and warehouse/).
+
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory, ``spark.checkpoint.dir`` and other settings are whatever spark-submit
 or the environment provide.  A rerun with the same year replaces that year.
@@ -14,6 +18,7 @@ or the environment provide.  A rerun with the same year replaces that year.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -26,6 +31,14 @@ def _session(name: str) -> SparkSession:
     return SparkSession.builder.appName(name).getOrCreate()
 
 
+def _add_folders(parser: argparse.ArgumentParser) -> None:
+    """Options for the two folders, required where the environment does not name them."""
+    for option, variable, text in (("--source", "ORDERMART_SOURCE", "folder holding the raw snapshots"),
+                                   ("--target", "ORDERMART_TARGET", "folder holding staging/ and warehouse/")):
+        folder = os.environ.get(variable)
+        parser.add_argument(option, default=folder, required=not folder, help=f"{text} (default: ${variable})")
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="ordermart")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -35,9 +48,12 @@ def main(argv=None) -> int:
     many = sub.add_parser("backfill", help="load a range of purchase years in one pass")
     many.add_argument("first_year", type=int)
     many.add_argument("last_year", type=int)
+    months = sub.add_parser("refresh-months", help="replace only the purchase months whose facts changed")
+    months.add_argument("first_year", type=int)
+    months.add_argument("last_year", type=int)
+    _add_folders(months)
     for p in (one, many):
-        p.add_argument("--source", required=True, help="folder holding the raw snapshots")
-        p.add_argument("--target", required=True, help="folder holding staging/ and warehouse/")
+        _add_folders(p)
         p.add_argument("--on-violation", choices=("fail", "report"), default="fail")
         p.add_argument("--check-report", action="store_true",
                        help="also write the raw snapshot rule counts to reports/ beside the load")
@@ -45,12 +61,10 @@ def main(argv=None) -> int:
     table = sub.add_parser("load-table", help="load one table; a fact needs the staged datasets it is built from")
     table.add_argument("table", choices=(*schemas.DIMENSIONS, *schemas.FACTS))
     table.add_argument("--year", type=int, help="purchase year, for facts")
-    table.add_argument("--source", required=True)
-    table.add_argument("--target", required=True)
+    _add_folders(table)
 
     quarantine = sub.add_parser("quarantine-reviews", help="split reviews into quarantined and clean rows")
-    quarantine.add_argument("--source", required=True)
-    quarantine.add_argument("--target", required=True)
+    _add_folders(quarantine)
 
     stream = sub.add_parser("stream-fact-sales", help="advance the streaming sales fact and stop")
     for name in ("orders", "items", "payments", "reviews"):
@@ -61,7 +75,7 @@ def main(argv=None) -> int:
     args = parser.parse_args(argv)
     if args.command == "load-table" and args.table in schemas.FACTS and args.year is None:
         parser.error("a fact is loaded for one --year")
-    from ordermart.jobs import loads, maintenance, tables
+    from ordermart.jobs import loads, maintenance, refresh, tables
     from ordermart.streaming import jobs
 
     if args.command in ("load-year", "backfill") and args.check_report:
@@ -83,6 +97,9 @@ def main(argv=None) -> int:
     elif args.command == "load-year":
         spark = _session(f"ordermart-load-{args.year}")
         loads.load_year_into(spark, args.source, args.target, args.year, args.on_violation).show(truncate=False)
+    elif args.command == "refresh-months":
+        spark = _session("ordermart-refresh-months")
+        refresh.refresh_changed_months(spark, args.source, args.target, args.first_year, args.last_year).show(500, truncate=False)
     elif args.command == "backfill":
         spark = _session(f"ordermart-backfill-{args.first_year}-{args.last_year}")
         loads.backfill_into(spark, args.source, args.target, args.first_year, args.last_year,

@@ -4,8 +4,8 @@ Layout under the target folder::
 
     staging/<dataset>/order_year=Y/order_month=M/   staged facts (orders,
                                                      order_items_enriched, ...)
-    warehouse/dim_<name>/                            dimensions, replaced in full
-    warehouse/fact_<name>/order_year=Y/              facts in warehouse types
+    warehouse/fact_<name>/order_year=Y/order_month=M/   facts in warehouse types
+    warehouse/dimensions/                            every version of the dimensions, and which is current
 
 A load of years Ys replaces exactly the ``order_year`` folders of Ys (months
 that vanished included) and leaves every other year alone, so running it twice
@@ -14,8 +14,8 @@ overwrites whatever the failed run left for those years.
 
 Order of work: build every table once and write it to the checkpoint folder
 (lineage cut); check declared keys; under ``on_violation='fail'`` stop before
-any write; then write dimensions, staged facts (orders, items, payments,
-reviews, sales) and finally publish the facts from the staged rows.
+any write; then switch readers to the new dimensions, write staged facts (orders,
+items, payments, reviews, sales) and finally publish the facts from the staged rows.
 """
 
 from __future__ import annotations
@@ -33,12 +33,13 @@ from ordermart.operators.conformance import conform
 from ordermart.plans import facts
 from ordermart.sources.snapshots import Snapshots
 from ordermart.sources.staging import read_stage, write_stage_years
+from ordermart.sources.versions import SwitchedTables
 from ordermart.sources.workspace import materialize, scratch_dir
 
 CHILD_FACTS = ("fact_order_items", "fact_payments", "fact_reviews")
 # Write order: each group depends only on earlier groups; tables within a group
 # are independent Spark jobs and are submitted together.
-WRITE_GROUPS = (schemas.DIMENSIONS, ("fact_orders",), CHILD_FACTS, ("fact_sales",))
+WRITE_GROUPS = (("fact_orders",), CHILD_FACTS, ("fact_sales",))
 
 
 def together(*tasks):
@@ -64,6 +65,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.dimensions = SwitchedTables(spark, f"{self.root}/warehouse/dimensions")
 
     def stage_path(self, fact: str) -> str:
         return f"{self.root}/staging/{schemas.STAGING[fact][0]}"
@@ -74,16 +76,15 @@ class Warehouse:
     def read_stage(self, fact: str, years=None) -> DataFrame:
         return read_stage(self.spark, self.stage_path(fact), schemas.STAGING[fact][1], years)
 
+    def read_dimensions(self) -> dict[str, DataFrame]:
+        """All dimensions as they stood at one moment."""
+        return self.dimensions.read({name: schemas.WAREHOUSE[name][0] for name in schemas.DIMENSIONS})
+
     def read_table(self, table: str, years=None) -> DataFrame:
         """Stored rows of a warehouse table; facts carry ``order_year`` from their folders."""
         schema = schemas.WAREHOUSE[table][0]
         if table in schemas.DIMENSIONS:
-            try:
-                return self.spark.read.schema(schema).parquet(self.table_path(table))
-            except Exception as err:  # no load yet
-                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                    raise
-                return self.spark.createDataFrame([], schema)
+            return self.dimensions.read({table: schema})[table]
         with_year = T.StructType(schema.fields + [T.StructField("order_year", T.IntegerType())])
         return read_stage(self.spark, self.table_path(table), with_year, years)
 
@@ -116,25 +117,26 @@ def dim_violations(table: DataFrame, keys) -> DataFrame:
         F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"))
 
 
+def build_facts(snap: Snapshots, years) -> dict[str, DataFrame]:
+    """The five facts of ``years``, each computed once and cut into the checkpoint folder."""
+    save = lambda name, rows: materialize(rows, name, ["order_year"])
+    orders = save("fact_orders", facts.batch_orders(snap.orders(), years))
+    children = together(
+        lambda: save("fact_order_items", facts.fact_order_items(snap.items(), orders)),
+        lambda: save("fact_payments", facts.fact_payments(snap.payments(), orders)),
+        lambda: save("fact_reviews", facts.fact_reviews(snap.reviews(), orders)),
+    )
+    return {"fact_orders": orders, **dict(zip(CHILD_FACTS, children)),
+            "fact_sales": save("fact_sales", facts.fact_sales(orders, *children))}
+
+
 def _build(spark: SparkSession, source_dir: str, years) -> dict[str, DataFrame]:
     """Every table of the load, each computed once and cut into the checkpoint folder."""
     snap = Snapshots(spark, source_dir)
     dims = dimension_tables(snap)
-    names = list(dims) + ["fact_orders"]
-    plans = [lambda d=d: materialize(d, "dimension") for d in dims.values()]
-    plans.append(lambda: materialize(facts.batch_orders(snap.orders(), years), "fact_orders", ["order_year"]))
-    built = dict(zip(names, together(*plans)))
-    orders = built["fact_orders"]
-    children = together(
-        lambda: materialize(facts.fact_order_items(snap.items(), orders), "fact_order_items", ["order_year"]),
-        lambda: materialize(facts.fact_payments(snap.payments(), orders), "fact_payments", ["order_year"]),
-        lambda: materialize(facts.fact_reviews(snap.reviews(), orders), "fact_reviews", ["order_year"]),
-    )
-    built.update(zip(CHILD_FACTS, children))
-    built["fact_sales"] = materialize(
-        facts.fact_sales(orders, built["fact_order_items"], built["fact_payments"], built["fact_reviews"]),
-        "fact_sales", ["order_year"])
-    return built
+    batch, *saved = together(lambda: build_facts(snap, years),
+                             *[lambda d=d: materialize(d, "dimension") for d in dims.values()])
+    return dict(zip(dims, saved)) | batch
 
 
 def _violation_rows(wh: Warehouse, built: dict[str, DataFrame], years) -> DataFrame:
@@ -160,9 +162,9 @@ def _violation_rows(wh: Warehouse, built: dict[str, DataFrame], years) -> DataFr
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _violation_counts(rows, years) -> dict[tuple, int]:
-    """{(table, year or None): rejected rows}, zero for every table and year without any."""
-    found = {(r.table_name, r.order_year): int(r.violations) for r in rows}
+def _violations(wh: Warehouse, built: dict[str, DataFrame], years) -> dict[tuple, int]:
+    """{(table, year or None): rejected rows}, zero for every table and year without any; one Spark job."""
+    found = {(r.table_name, r.order_year): int(r.violations) for r in _violation_rows(wh, built, years).collect()}
     out = {}
     for name in schemas.DIMENSIONS:
         out[(name, None)] = found.get((name, None), 0)
@@ -172,57 +174,19 @@ def _violation_counts(rows, years) -> dict[tuple, int]:
     return out
 
 
-def _violations(wh: Warehouse, built: dict[str, DataFrame], years) -> dict[tuple, int]:
-    """Rejected-row counts of every table, computed in one Spark job."""
-    return _violation_counts(_violation_rows(wh, built, years).collect(), years)
-
+def publish_columns(fact: str) -> T.StructType:
+    """Warehouse columns of a fact plus the period that its storage folders carry."""
+    return T.StructType(schemas.WAREHOUSE[fact][0].fields + schemas.struct(*schemas.PERIOD).fields)
 
-def _publish_columns(fact: str) -> T.StructType:
-    """Warehouse columns of a fact plus the ``order_year`` its storage folders carry."""
-    return T.StructType(schemas.WAREHOUSE[fact][0].fields + [T.StructField("order_year", T.IntegerType())])
 
-
-def _stage_directly(spark: SparkSession, source_dir: str, wh: Warehouse, years) -> dict[str, DataFrame]:
-    """Write every table straight to its place and return the stored rows.
-
-    Each write runs its plan once for all years; the staged data is the
-    lineage cut, and each later step (children, sales, key checks, publish)
-    reads the staged rows back, pruned to ``years``.
-    """
-    snap = Snapshots(spark, source_dir)
-    dims = dimension_tables(snap)
-    together(*[lambda n=n: write_dimension(wh, n, dims[n]) for n in schemas.DIMENSIONS])
-    write_stage_years(facts.batch_orders(snap.orders(), years), wh.stage_path("fact_orders"), years)
-    orders = wh.read_stage("fact_orders", years)
-    children = {
-        "fact_order_items": facts.fact_order_items(snap.items(), orders),
-        "fact_payments": facts.fact_payments(snap.payments(), orders),
-        "fact_reviews": facts.fact_reviews(snap.reviews(), orders),
-    }
-    together(*[lambda f=f: write_stage_years(children[f], wh.stage_path(f), years) for f in CHILD_FACTS])
-    staged = {f: wh.read_stage(f, years) for f in CHILD_FACTS}
-    sales = facts.fact_sales(orders, staged["fact_order_items"], staged["fact_payments"], staged["fact_reviews"])
-    write_stage_years(sales, wh.stage_path("fact_sales"), years)
-    stored = {n: wh.read_table(n) for n in schemas.DIMENSIONS}
-    stored.update({f: wh.read_stage(f, years) for f in schemas.FACTS})
-    return stored
-
-
-def write_dimension(wh: Warehouse, name: str, rows: DataFrame) -> None:
-    conform(rows, schemas.WAREHOUSE[name][0]).write.mode("overwrite").parquet(wh.table_path(name))
+def write_dimensions(wh: Warehouse, tables: dict[str, DataFrame]) -> None:
+    """Replace dimensions in full, for readers all at one moment."""
+    wh.dimensions.replace({name: conform(rows, schemas.WAREHOUSE[name][0]) for name, rows in tables.items()})
 
 
 def publish_fact(wh: Warehouse, fact: str, years) -> None:
     """Replace the years of a warehouse fact with their staged rows, in warehouse types."""
-    staged = wh.read_stage(fact, years)
-    write_stage_years(conform(staged, _publish_columns(fact)), wh.table_path(fact), years, by_month=False)
-
-
-def _stage_checked(wh: Warehouse, built: dict[str, DataFrame], years) -> None:
-    """Write the already computed tables in dependency order."""
-    together(*[lambda n=n: write_dimension(wh, n, built[n]) for n in schemas.DIMENSIONS])
-    for group in WRITE_GROUPS[1:]:
-        together(*[lambda f=f: write_stage_years(built[f], wh.stage_path(f), years) for f in group])
+    write_stage_years(conform(wh.read_stage(fact, years), publish_columns(fact)), wh.table_path(fact), years)
 
 
 def load_years(spark: SparkSession, source_dir: str, target: str, years,
@@ -230,32 +194,25 @@ def load_years(spark: SparkSession, source_dir: str, target: str, years,
     """Refresh the dimensions and load ``years`` of the five facts into ``target``.
 
     Returns the rejected-row counts per (table, year) (dimensions under year
-    None).  With ``on_violation='fail'`` every table is first computed once
-    into the checkpoint folder and checked, and :class:`KeyViolationError` is
-    raised before anything is written.  With ``'report'`` the tables are
-    staged directly and checked from the staged rows.  Either way the facts are
-    then published from staging.
+    None).  Every table is first computed once into the checkpoint folder and its keys are
+    checked.  With ``on_violation='fail'`` a :class:`KeyViolationError` is then raised before
+    anything is written; with ``'report'`` the load goes on.
     """
     if on_violation not in ("fail", "report"):
         raise ValueError("on_violation must be 'fail' or 'report'")
     years = sorted({int(y) for y in years})
     wh = Warehouse(spark, target)
-    publishing = [lambda f=f: publish_fact(wh, f, years) for f in schemas.FACTS]
-    if on_violation == "fail":
-        built = _build(spark, source_dir, years)
-        violations = _violations(wh, built, years)
-        if any(violations.values()):
-            bad = {k: v for k, v in violations.items() if v}
-            raise KeyViolationError(f"declared keys would reject rows: {bad}")
-        _stage_checked(wh, built, years)
-        # Staging is complete, so the facts publish together: each reads only its own staged rows.
-        together(*publishing)
-        return violations
-    # Under 'report' the check does not gate the writes, so it runs beside publishing; its
-    # plan (and the listing of the stored years it compares with) is fixed before either starts.
-    check = _violation_rows(wh, _stage_directly(spark, source_dir, wh, years), years)
-    rows = together(check.collect, *publishing)[0]
-    return _violation_counts(rows, years)
+    built = _build(spark, source_dir, years)
+    violations = _violations(wh, built, years)
+    if on_violation == "fail" and any(violations.values()):
+        bad = {k: v for k, v in violations.items() if v}
+        raise KeyViolationError(f"declared keys would reject rows: {bad}")
+    write_dimensions(wh, {name: built[name] for name in schemas.DIMENSIONS})
+    for group in WRITE_GROUPS:
+        together(*[lambda f=f: write_stage_years(built[f], wh.stage_path(f), years) for f in group])
+    # Staging is complete, so the facts publish together: each reads only its own staged rows.
+    together(*[lambda f=f: publish_fact(wh, f, years) for f in schemas.FACTS])
+    return violations
 
 
 def _stored_counts(wh: Warehouse, years) -> DataFrame:

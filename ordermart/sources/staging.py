@@ -50,7 +50,10 @@ def _year_files(df: DataFrame, path: str, years) -> set[str]:
     return found
 
 
-def write_stage_years(df: DataFrame, path: str, years, by_month: bool = True) -> None:
+PERIOD = ["order_year", "order_month"]
+
+
+def write_stage_years(df: DataFrame, path: str, years) -> None:
     """Replace the given years of a staged dataset with the rows of ``df``.
 
     One write with dynamic partition overwrite replaces every folder that has
@@ -62,16 +65,34 @@ def write_stage_years(df: DataFrame, path: str, years, by_month: bool = True) ->
     """
     path = path.rstrip("/")
     years = sorted({int(y) for y in years})
-    columns = ["order_year", "order_month"] if by_month else ["order_year"]
     earlier = _year_files(df, path, years)
-    batch = df.where(F.col("order_year").isin(years)).hint("rebalance", *columns)
+    batch = df.where(F.col("order_year").isin(years)).hint("rebalance", *PERIOD)
     (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*columns).parquet(path))
+     .partitionBy(*PERIOD).parquet(path))
     for folder in sorted({name.rsplit("/", 1)[0] for name in earlier & _year_files(df, path, years)}):
-        df.limit(0).drop(*columns).write.mode("overwrite").parquet(f"{path}/{folder}")
+        _empty(df, f"{path}/{folder}")
+
+
+def _empty(df: DataFrame, folder: str) -> None:
+    """Leave a month's folder without rows."""
+    df.limit(0).drop(*PERIOD).write.mode("overwrite").parquet(folder)
+
+
+def write_stage_months(df: DataFrame, path: str, months, emptied=()) -> None:
+    """Replace single months of a staged dataset with the rows of ``df``, and leave ``emptied`` ones without rows.
+
+    Months are pairs of year and month.  No other folder is touched.
+    """
+    path = path.rstrip("/")
+    if months:
+        wanted = (F.col("order_year") * 100 + F.col("order_month")).isin([y * 100 + m for y, m in months])
+        (df.where(wanted).hint("rebalance", *PERIOD).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(path))
+    for year, month in emptied:
+        _empty(df, f"{path}/order_year={year}/order_month={month}")
 
 
 def write_partitioned(df: DataFrame, path: str, mode: str = "append",
-                      columns=("order_year", "order_month")) -> None:
+                      columns=tuple(PERIOD)) -> None:
     """Plain partitioned write (append or overwrite of the whole dataset)."""
     df.hint("rebalance", *columns).write.mode(mode).partitionBy(*columns).parquet(path)

@@ -20,6 +20,14 @@ def test_load_year_and_backfill_commands(spark, data_root, tmp_path, capsys):
     assert years == {2016, 2017, 2018}
 
 
+def test_folders_from_the_environment(spark, data_root, tmp_path, capsys, monkeypatch):
+    monkeypatch.setenv("ORDERMART_SOURCE", str(data_root / "sf0.001"))
+    monkeypatch.setenv("ORDERMART_TARGET", str(tmp_path / "dw"))
+    assert cli.main(["refresh-months", "2017", "2017"]) == 0
+    assert "fact_sales" in capsys.readouterr().out
+    assert Warehouse(spark, str(tmp_path / "dw")).read_stage("fact_orders").select("order_year").distinct().collect()[0][0] == 2017
+
+
 def test_quarantine_command(spark, data_root, tmp_path, capsys):
     assert cli.main(["quarantine-reviews", "--source", str(data_root / "sf0.01"), "--target", str(tmp_path)]) == 0
     assert "quarantined" in capsys.readouterr().out
