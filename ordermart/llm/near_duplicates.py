@@ -4,8 +4,9 @@ One minus the Jaccard similarity is a metric, so a join can divide the space aro
 only what the triangle inequality leaves. Most texts share nothing, though, and are equally far from
 any text that could serve as a pivot. The first division therefore takes parts of sets as pivots:
 the space of shingles is cut into more parts than two linked sets can differ in, so linked
-sets agree on a whole part and meet in its region. Regions that overlap form a cluster, and a cluster is
-joined in one of two ways:
+sets agree on a whole part and meet in its region. There are an eighth more parts than needed, so linked sets
+agree on many, and a set that agrees with others on too few is left out. Regions that overlap form a
+cluster, and a cluster is joined in one of two ways:
 
 - A small cluster is joined directly, in one task.
 - A large one is divided around pivot texts: each text goes to the region of its nearest pivot and to a
@@ -72,62 +73,93 @@ class Parts:
         """Number of parts, and how many of them may be empty."""
         largest = math.floor(self.ratio ** (grade + 1) + 1e-6)
         most = math.floor((1 - self.least) / (1 + self.least) * (largest + largest / self.least) + 1e-6)
-        spare = 1 + most // 50 if most else 0
+        spare = 1 + most // 8 if most else 0
         return most + 1 + spare, spare
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """Hashes of the set's parts, for its own grade and the one below."""
-        out, own = [], self.grade(len(shingles))
+    def keys(self, shingles: np.ndarray) -> tuple[np.ndarray, int]:
+        """Hashes of the set's parts, for its own grade and the one below, and how many of them a linked set shares."""
+        out, own, least = [], self.grade(len(shingles)), []
         for grade in range(max(0, own - 1), own + 1):
             count, spare = self.count(grade)
             part = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
             first = np.flatnonzero(np.diff(part, prepend=np.uint64(count)))
             label = np.uint64(grade << 40) + part[first]
             out.append(mix(np.add.reduceat(mix(shingles + np.uint64(1)), first) + mix(label)))
-            if count - len(first) > spare:
-                empty = np.setdiff1d(np.arange(count, dtype=np.uint64), part[first])
-                out.append(mix(mix(np.uint64(grade << 40) + empty)))
-        return np.concatenate(out)
+            empty = count - len(first)
+            if empty > spare:
+                missing = np.setdiff1d(np.arange(count, dtype=np.uint64), part[first])
+                out.append(mix(mix(np.uint64(grade << 40) + missing)))
+                empty = 0
+            least.append(1 + spare - empty)
+        return np.concatenate(out), min(least)
 
 
-def name_parts(nodes: list[int | None], sets: list[np.ndarray], parts: Parts) -> tuple[list, list]:
-    """For each set the keys of its parts, and other sets that share a part with it; None for repeated or empty sets.
+class NamedParts:
+    """The parts of sets that are handled together, each key named once.
 
-    Of the sets handled together only the first names a key; the others name that set instead. So a part
-    that very many sets share does not bring one row for each of them to the same task.
+    Of these sets only the first names a key; the others name that set instead, as a peer. So a part
+    that very many sets share does not bring one row for each of them to the same task. Sets without a node
+    and repeated ones have nothing.
     """
-    named: list = [None] * len(sets)
-    peers: list = [None] * len(sets)
-    chosen = sorted({node: i for i, node in reversed(list(enumerate(nodes))) if node is not None}.values())
-    if chosen:
-        keys = [parts.keys(sets[i]) for i in chosen]
+
+    def __init__(self, nodes: list[int | None], sets: list[np.ndarray], parts: Parts):
+        nothing = [None] * len(sets)
+        self.keys, self.peers = list(nothing), list(nothing)
+        #: How many keys a set shares with others at hand, and how many a linked set shares at least.
+        self.shared, self.least = list(nothing), list(nothing)
+        chosen = sorted({node: i for i, node in reversed(list(enumerate(nodes))) if node is not None}.values())
+        if not chosen:
+            return
+        keys, least = zip(*(parts.keys(sets[i]) for i in chosen))
         owner, flat = np.repeat(np.arange(len(chosen)), [len(x) for x in keys]), np.concatenate(keys)
-        _, at, back = np.unique(flat, return_index=True, return_inverse=True)
+        _, at, back, holders = np.unique(flat, return_index=True, return_inverse=True, return_counts=True)
         is_first, to = at[back] == np.arange(len(flat)), owner[at[back]]
-        ends = np.cumsum([len(x) for x in keys])
-        for i, end, own in zip(chosen, ends, keys):
-            run = slice(end - len(own), end)
-            named[i] = flat[run][is_first[run]].view(np.int64)
-            peers[i] = [nodes[chosen[j]] for j in np.unique(to[run]) if nodes[chosen[j]] != nodes[i]]
-    return named, peers
+        shared = np.bincount(owner, holders[back] > 1, len(chosen)).astype(int).tolist()
+        own, end = np.array([nodes[i] for i in chosen], np.int64), 0
+        for j, i in enumerate(chosen):
+            run = slice(end, end + len(keys[j]))
+            end = run.stop
+            self.keys[i] = flat[run][is_first[run]].view(np.int64)
+            self.peers[i] = own[np.setdiff1d(to[run], [j])]
+            self.shared[i], self.least[i] = shared[j], least[j]
+
+    def columns(self) -> list[pa.Array]:
+        """Peers, shared and least."""
+        return [pa.array(self.peers, pa.list_(pa.int64())), pa.array(self.shared, pa.int64()), pa.array(self.least, pa.int64())]
 
 
 def describe_sets(docs: DataFrame, k: int, similarity: int) -> DataFrame:
-    """For each text its set's size and hash, the keys of its parts, and sets that share a part with it."""
+    """For each text its set's size and hash, sets that share a part with it, and its counts of shared parts."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = Parts(similarity)
         for batch in batches:
             for rows, texts in slices(batch):
                 sets = shingle_sets(texts, k)
                 nodes = [set_hash(s) if len(s) else None for s in sets]
-                named, peers = name_parts(nodes, sets, parts)
+                named = NamedParts(nodes, sets, parts)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
-                     pa.array(named, pa.list_(pa.int64())), pa.array(peers, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "node", "keys", "peers"])
+                    [rows.column("doc_id"), rows.column("print"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()), *named.columns()],
+                    ["doc_id", "print", "n_shingles", "node", "peers", "shared", "least"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, node long, keys array<long>, peers array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("print")).mapInArrow(
+        describe, "doc_id long, print long, n_shingles long, node long, peers array<long>, shared long, least long")
+
+
+def part_keys(docs: DataFrame, k: int, similarity: int) -> DataFrame:
+    """Columns key and node: the named parts of all texts' sets."""
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = Parts(similarity)
+        for batch in batches:
+            for _, texts in slices(batch):
+                sets = shingle_sets(texts, k)
+                nodes = [set_hash(s) if len(s) else None for s in sets]
+                named = [(node, keys) for node, keys in zip(nodes, NamedParts(nodes, sets, parts).keys) if keys is not None]
+                if named:
+                    owners, keys = zip(*named)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(keys)), pa.array(np.repeat(np.array(owners, np.int64), [len(x) for x in keys]))], ["key", "node"])
+
+    return docs.select("text").mapInArrow(name, "key long, node long")
 
 
 def read_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -153,37 +185,47 @@ def narrow_clusters(sets: DataFrame, similarity: int) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
+                nodes = rows.column("node")
                 # stored as signed numbers, parts are cut from sorted unsigned ones
-                named, peers = name_parts(rows.column("node").to_pylist(), [np.sort(s.view(np.uint64)) for s in read_sets(rows)], parts)
+                named = NamedParts(nodes.to_pylist(), [np.sort(s.view(np.uint64)) for s in read_sets(rows)], parts)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("node"), pa.array(named, pa.list_(pa.int64())), pa.array(peers, pa.list_(pa.int64()))], ["node", "keys", "peers"])
+                    [nodes, pa.array(named.keys, pa.list_(pa.int64())), *named.columns()], ["node", "keys", "peers", "shared", "least"])
 
-    described = materialize(left.mapInArrow(describe, "node long, keys array<long>, peers array<long>"), "linkable-parts")
-    return left.join(clusters_of(described), "node")
+    described = materialize(left.mapInArrow(describe, "node long, keys array<long>, peers array<long>, shared long, least long"), "linkable-parts")
+    return left.join(clusters_of(described, described.select(F.explode("keys").alias("key"), "node")), "node")
 
 
 def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node to the first one with the same key; rows come sorted by key."""
-    key, head = None, None
+    """Link each node to the first one with the same key, and that one to itself, with the number of such keys.
+
+    Rows come sorted by key and node; a key that only one node has links nothing.
+    """
+    key = head = before = None
     for batch in batches:
         if not batch.num_rows:
             continue
         keys, nodes = batch.column("key").to_numpy(), batch.column("node").to_numpy()
         new = np.append(key is None or keys[0] != key, keys[1:] != keys[:-1])
-        heads = np.where(new, nodes, 0)
         at = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
-        heads = np.where(at >= 0, heads[at], head if head is not None else 0)
-        key, head = keys[-1], heads[-1]
-        linked = np.unique(np.stack([nodes, heads])[:, nodes != heads], axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(linked[0]), pa.array(linked[1])], ["a", "b"])
-
-
-def clusters_of(described: DataFrame) -> DataFrame:
-    """Columns node and cluster of all sets that share a part with another set."""
-    keys = described.select(F.explode("keys").alias("key"), "node")
-    shared = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_link_runs, "a long, b long")
+        heads = np.where(at >= 0, nodes[at], head if head is not None else 0)
+        other = nodes != heads
+        second = other & (np.append(before if before is not None else 0, nodes[:-1]) == heads)
+        key, head, before = keys[-1], heads[-1], nodes[-1]
+        pairs = np.stack([np.append(nodes[other], heads[second]), np.append(heads[other], heads[second])])
+        linked, count = np.unique(pairs, axis=1, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(linked[0]), pa.array(linked[1]), pa.array(count)], ["a", "b", "shared"])
+
+
+def clusters_of(described: DataFrame, keys: DataFrame) -> DataFrame:
+    """Columns node and cluster of all sets that share enough parts with others to be linked."""
+    runs = keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_link_runs, "a long, b long, shared long")
+    shared = materialize(runs, "shared-parts")
+    # equal texts in several places: each place knows some of the parts that their set shares
+    counts = described.select("node", "shared", "least").unionByName(shared.select(F.col("a").alias("node"), "shared"), allowMissingColumns=True)
+    able = counts.groupBy("node").agg(F.sum("shared").alias("shared"), F.max("least").alias("least")).filter("shared >= least")
     peers = described.select(F.col("node").alias("a"), F.explode("peers").alias("b"))
-    return connected_components(shared.unionByName(peers)).withColumnRenamed("root", "cluster")
+    links = shared.filter("a <> b").select("a", "b").unionByName(peers)
+    return connected_components(links).withColumnRenamed("root", "cluster").join(able.select("node"), "node")
 
 
 def sets_of(docs: DataFrame, clusters: DataFrame, k: int) -> DataFrame:
@@ -323,37 +365,47 @@ def by_size(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
             sized.filter("blocks > 1").drop("blocks"))
 
 
-def near_duplicate_groups(docs: DataFrame, k: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
-    """For each row of `docs` (columns doc_id and text) doc_id, n_shingles and component_id.
-
-    Texts are linked if the sets of their k-word shingles are similar by at least `similarity` hundredths;
-    component_id is the smallest doc_id that links lead to. A text of fewer than k words has one shingle,
-    all its words; a null text or one without words has none and is linked with nothing. Rows that share an
-    id are compared each on its own. Sets are told apart by 64-bit hashes.
-    """
+def _grouped(docs: DataFrame, k: int, similarity: int) -> DataFrame:
+    """For each row doc_id, print (a checksum of its text), n_shingles and first, the first row of its component."""
     described = materialize(describe_sets(docs, k, similarity), "shingle-sets")
-    clusters = materialize(clusters_of(described.filter("node is not null")), "clusters")
+    known = described.filter("node is not null")
+    clusters = materialize(clusters_of(known, part_keys(docs, k, similarity)), "clusters")
     sets = materialize(sets_of(docs, clusters, k), "clustered-sets")
     small, large = by_size(materialize(narrow_clusters(sets, similarity), "narrowed-sets"))
     links = join_regions(small, similarity)
     if not large.isEmpty():
         links = links.unionByName(join_regions(divide(large, similarity), similarity))
     roots = connected_components(links)
-    narrow = described.select("doc_id", "n_shingles", "node")
-    some = narrow.filter("node is not null").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "print")
+    columns = ["doc_id", "print", "n_shingles"]
+    some = known.select(*columns, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     # stored, so that the join has two sides of its own and Spark can split the rows of a large group
-    least = materialize(some.groupBy("root").agg(F.min("doc_id").alias("component_id")), "component-ids")
-    return some.join(least, "root").select("doc_id", "n_shingles", "component_id").unionByName(
-        narrow.filter("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    least = materialize(some.groupBy("root").agg(F.min(row).alias("first")), "component-ids")
+    return some.join(least, "root").select(*columns, "first").unionByName(
+        described.filter("node is null").select(*columns, row.alias("first")))
+
+
+def near_duplicate_groups(docs: DataFrame, k: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """For each row of `docs` (columns doc_id and text) doc_id, n_shingles and component_id.
+
+    Texts are linked if the sets of their k-word shingles are similar by at least `similarity` hundredths;
+    component_id is the smallest doc_id that links lead to. A text of fewer than k words has one shingle,
+    all its words; a null text or one without words has none and is linked with nothing. Rows that share an
+    id are compared each on its own. Sets are told apart by 64-bit hashes. An empty table gives no rows.
+    """
+    return _grouped(docs, k, similarity).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, k: int = 5, similarity: int = 80) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest doc_id stays.
+    """The documents without near duplicates: of each group the row with the smallest doc_id stays.
 
-    All columns are kept as they are; rows without an id stay.
+    All columns are kept as they are. Rows are told apart by id and text, so of rows that share an id only
+    those go that resemble an earlier one; rows that share both stay or go together. A null id comes last.
     """
-    groups = near_duplicate_groups(docs, k, similarity)
-    return docs.join(groups.filter("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    gone = _grouped(docs, k, similarity).filter(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("print") == F.col("first.print"))))
+    gone = gone.select(F.col("doc_id").alias("__near_id"), F.col("print").alias("__near_print"))
+    same = docs["doc_id"].eqNullSafe(F.col("__near_id")) & (F.xxhash64(docs["text"]) == F.col("__near_print"))
+    return docs.join(gone, same, "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
