@@ -2,9 +2,11 @@
 
 Two zstandard dictionaries are made from labelled texts: one of the words typical of toxic texts, one
 of all others. A window - one word of the text - that the toxic dictionary makes clearly shorter than
-the ordinary one speaks for toxicity, also where only part of the word was seen before. The share of
-such windows in a text is its raw score; how many bytes count as clearly shorter, and from which share
-on a text is toxic, is calibrated on labelled texts that the dictionaries have not seen.
+the ordinary one speaks for toxicity, also where only part of the word was seen before. Ordinary texts
+have a few such windows, too; a text's raw score is how surprising its number of them would be in an ordinary
+text of its length. So a toxic passage counts as much in a long text as on its own. How many bytes
+count as clearly shorter, how frequent that is in ordinary texts, and from which surprise on a text is toxic,
+is calibrated on labelled texts that the dictionaries have not seen.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 #: The model is fitted on about so many labelled texts, drawn by a hash of their id.
 FIT_TEXTS = 20_000
@@ -30,9 +33,19 @@ TYPICAL = 5
 #: zstandard begins no match in the last 8 bytes of its input, so every window gets a tail.
 TAIL = b" " + b"\n" * 12
 LEVEL = 12
-#: Added to a text's length, so that one word does not condemn a short text.
-EXTRA_WORDS = 30
-KEPT_WORDS = 500_000
+#: Savings in bytes that are tried as clearly shorter.
+SAVINGS = range(3, 8)
+#: A missed toxic text weighs so many times as much as a false alarm when the limit is chosen.
+MISSES = 4
+#: Words whose savings a worker keeps, which bounds its memory.
+KEPT_WORDS = 200_000
+
+
+def surprise(found: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """How much likelier `found` events are if as many were expected: the log-likelihood ratio of Poisson counts."""
+    more = found > expected
+    ratio = np.where(more, found, 1.0) / np.where(more, expected, 1.0)
+    return np.where(more, found * np.log(ratio) - (found - expected), 0.0)
 
 
 @dataclass(frozen=True)
@@ -40,23 +53,32 @@ class ToxicityModel:
     toxic: bytes = b""
     ordinary: bytes = b""
     saving: int = 0
-    share: float = 1.0
-
-    def score(self, text: str | Column) -> Column:
-        """Score from 0 to 1, at least 0.5 for toxic texts; an empty or null text gets 0."""
-        @F.pandas_udf("double")
-        def score(texts: pd.Series) -> pd.Series:
-            windows = savings(self.toxic, self.ordinary)
-            out = []
+    #: Windows with that saving in an ordinary text, per word.
+    rate: float = 1.0
+    #: Surprise from which on a text is toxic.
+    limit: float = 1.0
+
+    def counts(self, text: str | Column) -> Column:
+        """The number of a text's words, then of those that save at least as many bytes as each of SAVINGS."""
+        @F.pandas_udf(ArrayType(LongType()))
+        def count(texts: pd.Series) -> pd.Series:
+            windows, out = savings(self.toxic, self.ordinary), []
             for text in texts:
-                words = (text or "").encode().lower().split()
-                found = sum(n >= self.saving for n in map(windows.__getitem__, words)) if self.toxic else 0
-                share = found / (len(words) + EXTRA_WORDS)
-                out.append(share / (share + self.share))
+                found = Counter(map(windows.__getitem__, (text or "").encode().lower().split()))
+                out.append([found.total(), *(sum(n for saved, n in found.items() if saved >= least) for least in SAVINGS)])
                 windows.trim()
-            return pd.Series(out, dtype="float64")
+            return pd.Series(out)
 
-        return score(text)
+        return count(text)
+
+    def score(self, text: str | Column) -> Column:
+        """Score from 0 to 1, at least 0.5 for toxic texts; an empty or null text gets 0."""
+        if not self.toxic:
+            return F.lit(0.0)
+        counts = self.counts(text)
+        found, expected = counts[SAVINGS.index(self.saving) + 1].cast("double"), counts[0] * F.lit(self.rate)
+        value = F.when(found > expected, found * F.log(found / expected) - (found - expected)).otherwise(0.0)
+        return value / (value + self.limit)
 
 
 class Savings(dict):
@@ -124,21 +146,22 @@ def fit_toxicity(texts: DataFrame) -> ToxicityModel:
     words.unpersist()
     if not toxic:
         return ToxicityModel()
-    candidates = range(3, 8)
-    scores = [ToxicityModel(toxic, ordinary, n).score("text").alias(f"at{n}") for n in candidates]
-    rows = calibration.select("toxic", *scores).toPandas()  # numbers of a quarter of the fitted texts
+    rows = calibration.select("toxic", ToxicityModel(toxic, ordinary).counts("text").alias("counts")).toPandas()  # of a quarter of the fitted texts
     truth = rows["toxic"].to_numpy() == 1
-    best = (-1.0, candidates[0], 1.0)
-    for n in candidates:
-        shares = rows[f"at{n}"].to_numpy()
-        shares = shares / (1 - shares)
-        for limit in np.unique(np.quantile(shares[truth], np.linspace(0, 0.5, 26))) if truth.any() else ():
+    if not truth.any() or truth.all():
+        return ToxicityModel()
+    words, *found = np.array(rows["counts"].tolist(), float).T
+    best = (-1.0, 0, 1.0, 1.0)
+    for saving, n in zip(SAVINGS, found):
+        rate = (n[~truth].sum() + 1) / (words[~truth].sum() + 1)
+        values = surprise(n, rate * words)
+        for limit in np.unique(np.quantile(values[truth], np.linspace(0, 0.5, 101))):
             if limit > 0:
-                found = shares >= limit
-                below = shares[shares < limit]
-                middle = (limit + (below.max() if len(below) else 0)) / 2  # between the classes, not at their edge
-                best = max(best, (2 * (found & truth).sum() / (found.sum() + truth.sum()), n, middle))
-    return ToxicityModel(toxic, ordinary, best[1], float(best[2])) if best[0] > 0 else ToxicityModel()
+                hit = values >= limit
+                below = values[~hit].max() if (~hit).any() else 0.0
+                middle = below + (limit - below) / 4  # between the classes; toxic passages can be sparser than those known
+                best = max(best, ((1 + MISSES) * (hit & truth).sum() / (hit.sum() + MISSES * truth.sum()), saving, rate, middle))
+    return ToxicityModel(toxic, ordinary, best[1], float(best[2]), float(best[3])) if best[0] > 0 else ToxicityModel()
 
 
 def held_out(folds: int, fold: int) -> Column:
