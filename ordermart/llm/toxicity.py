@@ -151,7 +151,7 @@ def fit_toxicity(texts: DataFrame) -> ToxicityModel:
     if not truth.any() or truth.all():
         return ToxicityModel()
     words, *found = np.array(rows["counts"].tolist(), float).T
-    best = (-1.0, 0, 1.0, 1.0)
+    best = (-1.0, 0.0, 0, 1.0, 1.0)  # weighted agreement, distance of the classes, and what the model keeps
     for saving, n in zip(SAVINGS, found):
         rate = (n[~truth].sum() + 1) / (words[~truth].sum() + 1)
         values = surprise(n, rate * words)
@@ -160,8 +160,8 @@ def fit_toxicity(texts: DataFrame) -> ToxicityModel:
                 hit = values >= limit
                 below = values[~hit].max() if (~hit).any() else 0.0
                 middle = below + (limit - below) / 4  # between the classes; toxic passages can be sparser than those known
-                best = max(best, ((1 + MISSES) * (hit & truth).sum() / (hit.sum() + MISSES * truth.sum()), saving, rate, middle))
-    return ToxicityModel(toxic, ordinary, best[1], float(best[2]), float(best[3])) if best[0] > 0 else ToxicityModel()
+                best = max(best, ((1 + MISSES) * (hit & truth).sum() / (hit.sum() + MISSES * truth.sum()), limit - below, saving, rate, middle))
+    return ToxicityModel(toxic, ordinary, best[2], float(best[3]), float(best[4])) if best[0] > 0 else ToxicityModel()
 
 
 def held_out(folds: int, fold: int) -> Column:

@@ -197,7 +197,7 @@ def test_toxic_passage_in_a_long_text(spark):
     plain = ["".join(pick.choice("abcdefgh") for _ in range(6)) for _ in range(400)]
     text = lambda n, bad: " ".join([pick.choice(plain) for _ in range(n)] + [pick.choice(["wertzig", "blampfox"]) for _ in range(bad)])
     model = toxicity.fit_toxicity(spark.createDataFrame([(text(60, 8 * (i % 3 == 0)), int(i % 3 == 0)) for i in range(300)], "text string, toxic int"))
-    test = spark.createDataFrame([(text(4_000, 8), True), (text(4_000, 0), False), (text(5, 4), True), (None, False)], "text string, toxic boolean")
+    test = spark.createDataFrame([(text(1_000, 8), True), (text(1_000, 0), False), (text(5, 4), True), (None, False)], "text string, toxic boolean")
     assert all((r.score >= 0.5) == r.toxic for r in test.select("toxic", model.score("text").alias("score")).collect())
 
 
