@@ -30,18 +30,36 @@ CODES = 128
 KEY_CHARACTERS = 66
 
 
+def _let(value: Column, use) -> Column:
+    """`use` of a value that is computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running_sums(numbers: Column) -> Column:
+    """Sum of an array up to and with each element.
+
+    Adding to an array copies it, so sums are taken within blocks, as many as a block has elements, from the sum of
+    all blocks before on.
+    """
+    total = lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b)
+    sums = lambda part, start: F.aggregate(part, F.array(start), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+    width = F.ceil(F.sqrt(F.size(numbers))).cast("int")
+    blocks = F.transform(F.sequence(F.lit(1), F.size(numbers), width), lambda i: F.slice(numbers, i, width))
+    join = lambda blocks: _let(sums(F.transform(blocks, total), F.lit(0)), lambda starts: F.flatten(F.transform(
+        blocks, lambda block, i: F.slice(sums(block, F.element_at(starts, i + 1)), F.lit(2), F.size(block)))))
+    return F.when(F.size(numbers) > 0, _let(blocks, join)).otherwise(F.array().cast("array<int>"))
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost matches that don't overlap: array of start, end (code points, end exclusive) and the group's text."""
     lengths = lambda parts: F.transform(parts, F.length)
-    total = lambda parts: F.aggregate(parts, F.lit(0), lambda a, b: a + b)
     every = lambda n: F.regexp_extract_all(text, F.lit(pattern), F.lit(n))
-    parts = F.struct(lengths(F.split(text, pattern, -1)).alias("gaps"), lengths(every(0)).alias("hits"), every(group).alias("values"))
-
-    def place(whole: Column, i: Column) -> Column:
-        start = total(F.slice(whole["gaps"], 1, i)) + total(F.slice(whole["hits"], 1, i - 1))
-        return F.struct(start.alias("start"), (start + F.element_at(whole["hits"], i)).alias("end"), F.element_at(whole["values"], i).alias("value"))
-
-    found = F.flatten(F.transform(F.array(parts), lambda whole: F.transform(F.sequence(F.lit(1), F.size(whole["hits"])), lambda i: place(whole, i))))
+    # from each match's end to the next one's: what lies between them and the match itself
+    found = _let(lengths(every(0)), lambda hits: _let(
+        _let(F.zip_with(F.slice(lengths(F.split(text, pattern, -1)), 1, F.size(hits)), hits, lambda a, b: a + b), running_sums),
+        lambda ends: F.zip_with(
+            F.zip_with(ends, hits, lambda end, length: F.struct((end - length).alias("start"), end.alias("end"))), every(group),
+            lambda m, value: F.struct(m["start"].alias("start"), m["end"].alias("end"), value.alias("value")))))
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 

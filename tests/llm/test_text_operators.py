@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -142,6 +143,19 @@ def test_secret_spans(spark):
     assert found == {0: [], 1: [("assign", 2, 23)], 2: [("access", 0, 16), ("hex", 17, 49)], 3: []}
 
 
+def test_places_of_matches_equal_plain_python(spark):
+    """Also in a text of 5 MB with 100,000 identifiers, all made up."""
+    pick = random.Random(6)
+    word = lambda: "".join(pick.choice("abcdefABCDEF0123456789_") for _ in range(pick.randint(16, 50)))
+    texts = ["", "none", "😀" + word(), word() + "\n" + word(), " ".join(word() + " é " * pick.randint(0, 9) for _ in range(100_000))]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    started = time.monotonic()
+    found = docs.select("doc_id", secret_scan.matches(docs.text, secret_scan.CANDIDATE).alias("m")).collect()
+    assert time.monotonic() - started < 30
+    for row in found:
+        assert [tuple(m) for m in row.m] == [(m.start(), m.end(), m[0]) for m in re.finditer(secret_scan.CANDIDATE, texts[row.doc_id])]
+
+
 def test_random_strings_score_above_words(spark):
     pick, letters = random.Random(2), "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
     made_up = lambda: "".join(pick.choice(letters) for _ in range(24))
