@@ -34,7 +34,7 @@ END_ID = 1
 MARK = "\x01"
 WORDS_AT_ONCE = 500
 #: Words, and stems of words, whose ids a worker keeps, which bounds its memory.
-KEPT_WORDS = 1_100_000
+KEPT_WORDS = 600_000
 #: ASCII punctuation that closes a word and has ids of its own there; an apostrophe may belong to a contraction.
 CLOSING = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Lower-case letters that no rule of the tokenizer changes or splits.
