@@ -32,9 +32,9 @@ OWN_CLASSES, ENDING_CLASSES = 1_000, 64
 FREQUENT_WORDS = 200_000
 #: For learning, not for scoring, texts are cut into runs of so many words.
 RUN_WORDS = 256
-RUNS_AT_ONCE = 512
+RUNS_AT_ONCE = 256
 #: Texts are worked on in slices of about so many words, which bounds a task's memory.
-SLICE_WORDS = 500_000
+SLICE_WORDS = 150_000
 #: The end of a text as a word; no word is empty.
 END = b""
 
