@@ -32,7 +32,7 @@ OWN_CLASSES, ENDING_CLASSES = 1_000, 64
 FREQUENT_WORDS = 200_000
 #: For learning, not for scoring, texts are cut into runs of so many words.
 RUN_WORDS = 256
-RUNS_AT_ONCE = 256
+RUNS_AT_ONCE = 1024
 #: Texts are worked on in slices of about so many words, which bounds a task's memory.
 SLICE_WORDS = 150_000
 #: The end of a text as a word; no word is empty.
@@ -122,6 +122,10 @@ class HiddenMarkov:
         emit = class_counts[:, None] * noise.exponential(1.0, (len(class_counts), STATES))
         return HiddenMarkov.from_counts(np.ones(STATES), noise.uniform(0.5, 1.5, (STATES, STATES)) + 4 * np.eye(STATES), emit)
 
+    def single(self) -> HiddenMarkov:
+        """The same parameters in single precision, which is enough for expected counts and takes half the time."""
+        return HiddenMarkov(*(x.astype(np.float32) for x in (self.start, self.move, self.emit)))
+
     def log10_likelihoods(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Scaled forward recursion over the class sequences that stand one after another in `codes`."""
         order = np.argsort(-lengths, kind="stable")
@@ -142,13 +146,14 @@ class HiddenMarkov:
     def expected_counts(self, runs: np.ndarray, real: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Baum-Welch: expected starts, transitions and emissions of equally long runs; `real` masks padding."""
         count, length = runs.shape
-        forward, scales = np.empty((length, count, STATES)), np.ones((length, count))
-        emitted = np.where(real.T[:, :, None], self.emit[runs.T], 1.0)
+        kind = self.emit.dtype
+        forward, scales = np.empty((length, count, STATES), kind), np.ones((length, count), kind)
+        emitted = np.where(real.T[:, :, None], self.emit[runs.T], kind.type(1))
         for at in range(length):
             state = (forward[at - 1] @ self.move if at else self.start) * emitted[at]
             scales[at] = state.sum(axis=1)
             forward[at] = state / scales[at][:, None]
-        backward, move = np.ones((count, STATES)), np.zeros((STATES, STATES))
+        backward, move = np.ones((count, STATES), kind), np.zeros((STATES, STATES))
         emit, start = np.zeros((len(self.emit), STATES)), np.zeros(STATES)
         there = np.empty_like(forward)
         for at in range(length - 1, -1, -1):
@@ -165,7 +170,7 @@ class HiddenMarkov:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """For each row of `docs` the codes of its words, as 32-bit numbers, the sum over frequent words, and the other words."""
+    """For each row of `docs` the codes of its words, as compressed 32-bit numbers, the sum over frequent words, and the other words."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +188,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 known_counts.append(len(words) - len(rest))
                 sums.append(float(known.logs[at].sum()) if len(known.words) else 0.0)
                 at[missing] = [len(known.words) - OWN_CLASSES + ending_class(w) for w in rest]
-                codes.append(at.astype("<u4").tobytes())
+                codes.append(zlib.compress(at.astype("<u4").tobytes(), 1))
                 others.append(rest)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(numbers, pa.int64()), pa.array(known_counts, pa.int64()),
@@ -213,7 +218,7 @@ def cut_runs(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray,
 def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut a batch into runs of rows of bounded total length, with their codes and the length of each."""
     start = size = 0
-    codes = batch.column("codes").to_pylist()
+    codes = [zlib.decompress(c) for c in batch.column("codes").to_pylist()]
     for i, code in enumerate(codes):
         size += len(code) // 4
         if size >= SLICE_WORDS or i == len(codes) - 1:
@@ -231,7 +236,7 @@ def learn(sequences: DataFrame, code_classes: np.ndarray, rounds: int = ROUNDS)
     shared = sequences.sparkSession.sparkContext.broadcast(code_classes)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = [np.zeros(s) for s in shapes]
+        total, single = [np.zeros(s) for s in shapes], model and model.single()
         for batch in batches:
             for _, codes, lengths in text_slices(batch):
                 codes = shared.value[codes]
@@ -239,7 +244,7 @@ def learn(sequences: DataFrame, code_classes: np.ndarray, rounds: int = ROUNDS)
                     total[2][:, 0] += np.bincount(codes, minlength=classes)
                 else:
                     for part in cut_runs(np.split(codes, np.cumsum(lengths)[:-1])):
-                        total = [a + b for a, b in zip(total, model.expected_counts(*part))]
+                        total = [a + b for a, b in zip(total, single.expected_counts(*part))]
         yield pa.RecordBatch.from_pydict({"sums": pa.array([np.concatenate([t.ravel() for t in total]).tobytes()], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,7 +292,7 @@ def word_states(sequences: DataFrame, model: HiddenMarkov, code_classes: np.ndar
                 found, codes = np.unique(codes, return_inverse=True)
                 frequent = int(np.searchsorted(found, size))
                 kinds = np.concatenate([classes[found[:frequent]], own])
-                local, total = HiddenMarkov(model.start, model.move, model.emit[kinds]), np.zeros((len(found), STATES))
+                local, total = HiddenMarkov(model.start, model.move, model.emit[kinds]).single(), np.zeros((len(found), STATES))
                 for run in cut_runs(np.split(codes, np.cumsum(lengths)[:-1])):
                     total += local.expected_counts(*run)[2]
                 times = np.bincount(codes, minlength=len(found))
