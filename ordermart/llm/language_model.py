@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ FREQUENT_WORDS = 200_000
 RUN_WORDS = 256
 RUNS_AT_ONCE = 1024
 #: Texts are worked on in slices of about so many words, which bounds a task's memory.
-SLICE_WORDS = 150_000
+SLICE_WORDS = 400_000
 #: The end of a text as a word; no word is empty.
 END = b""
 
@@ -176,7 +177,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         known.open()
-        place = known.places.get
+        place, pack = known.places.get, zstandard.ZstdCompressor(1).compress
         for batch in batches:
             numbers, known_counts, sums, codes, others = [], [], [], [], []
             for text in batch.column("text"):
@@ -188,7 +189,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 known_counts.append(len(words) - len(rest))
                 sums.append(float(known.logs[at].sum()) if len(known.words) else 0.0)
                 at[missing] = [len(known.words) - OWN_CLASSES + ending_class(w) for w in rest]
-                codes.append(zlib.compress(at.astype("<u4").tobytes(), 1))
+                codes.append(pack(at.astype("<u4").tobytes()))
                 others.append(rest)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(numbers, pa.int64()), pa.array(known_counts, pa.int64()),
@@ -218,7 +219,7 @@ def cut_runs(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray,
 def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut a batch into runs of rows of bounded total length, with their codes and the length of each."""
     start = size = 0
-    codes = [zlib.decompress(c) for c in batch.column("codes").to_pylist()]
+    codes = list(map(zstandard.ZstdDecompressor().decompress, batch.column("codes").to_pylist()))
     for i, code in enumerate(codes):
         size += len(code) // 4
         if size >= SLICE_WORDS or i == len(codes) - 1:
@@ -333,7 +334,7 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT_WORDS) -> DataFrame:
     emit = once[classes]
     known = words.filter("code is not null").select("code", *states).toArrow()
     emit[known.column("code").to_numpy()] += np.column_stack([known.column(s).to_numpy() for s in states])
-    shared = context.broadcast((HiddenMarkov(model.start, model.move, emit / totals), totals))
+    shared = context.broadcast((HiddenMarkov(model.start, model.move, (emit / totals).astype(np.float32)), totals))
 
     def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, totals = shared.value
