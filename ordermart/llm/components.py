@@ -24,9 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     before, now = None, state(pairs)
     while now != before:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        # stored, so that each join has two sides of its own and Spark can split the links of a node that has very many
+        least = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "least")
         pairs = materialize(oriented(both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))), "links")
-        least = pairs.groupBy("a").agg(F.min("b").alias("least"))
+        least = materialize(pairs.groupBy("a").agg(F.min("b").alias("least")), "least")
         lower = pairs.join(least, "a").filter("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         pairs = materialize(oriented(lower.unionByName(least.select("a", F.col("least").alias("b")))), "links")
         before, now = now, state(pairs)

@@ -135,6 +135,18 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_dropping_near_duplicates_keeps_other_texts_of_an_id(spark):
+    # made-up rows: two texts share an id, and one of them resembles an earlier text
+    words = [f"w{i}" for i in range(80)]
+    rows = [(1, " ".join(words), "x", 1), (2, " ".join(words + ["end"]), "x", 1), (2, "something else stands here under one id", None, 1),
+            (3, None, "x", 1), (3, "", "x", 1), (None, " ".join(["start"] + words), "x", 1), (None, "no id and no copy", "x", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.schema == docs.schema
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([rows[0], *rows[2:5], rows[6]], key=repr)
+    assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_secret_spans(spark):
     # made-up credentials
     texts = [None, "😀 password = 'aaaaaaaaa' token=abc", "AKIA" + "B" * 12 + " " + "0123456789abcdef" * 2, "password=token:abcdefghijk"]
