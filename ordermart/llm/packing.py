@@ -33,8 +33,8 @@ END_ID = 1
 #: Stands between words that are encoded together; it has one id of its own.
 MARK = "\x01"
 WORDS_AT_ONCE = 500
-#: Words, and stems of words, whose ids a worker keeps, which bounds its memory.
-KEPT_WORDS = 300_000
+#: Words, and stems of words, whose ids a worker keeps, which bounds its memory: some 270 bytes each.
+KEPT_WORDS = 1_100_000
 #: ASCII punctuation that closes a word and has ids of its own there; an apostrophe may belong to a contraction.
 CLOSING = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Lower-case letters that no rule of the tokenizer changes or splits.
@@ -46,7 +46,8 @@ Pattern = tuple[tuple[int, ...], int]
 class WordIds:
     """Token ids of texts for a tokenizer that lower-cases and drops white space, so that words can be encoded apart."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kept_words: int = KEPT_WORDS):
+        self.kept_words = kept_words
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.merges = Tokenizer.from_str(definition)  # for plain words: the vocabulary without the rules before it
@@ -76,7 +77,7 @@ class WordIds:
 
     def _learn(self, words: list[bytes]) -> None:
         """Learn the ids of words: those of the stem, then those of the punctuation that closes it."""
-        if len(self.stems) > KEPT_WORDS:
+        if len(self.stems) > self.kept_words:
             self.stems.clear()
         parts = []
         for word in words:
@@ -96,15 +97,15 @@ class WordIds:
         """For each text its ids as little-endian unsigned 32-bit numbers."""
         # special tokens such as <|endoftext|> are told apart by case
         words = [(data if b"<|" in data else data.lower()).split() for data in map(str.encode, texts)]
-        if len(self.words) > KEPT_WORDS:
+        if len(self.words) > self.kept_words:
             self.words.clear()
         self._learn(list(set(filterfalse(self.words.__contains__, chain.from_iterable(words)))))
         return [b"".join(map(self.words.__getitem__, w)) for w in words]
 
 
 @lru_cache(maxsize=1)
-def word_ids(definition: str) -> WordIds:
-    return WordIds(definition)
+def word_ids(definition: str, kept_words: int) -> WordIds:
+    return WordIds(definition, kept_words)
 
 
 def exact_fillers(counts: np.ndarray, gap: int, pairs: np.ndarray) -> tuple[int, ...] | None:
@@ -195,14 +196,14 @@ def places(patterns: list[Pattern]) -> np.ndarray:
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 4)
 
 
-def tokenised_pieces(docs: DataFrame, tokenizer_file: str, size: int) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, tokenizer_file: str, size: int, kept_words: int) -> DataFrame:
     """One row per piece of at most `size` tokens, numbered by (task, length, nth)."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([END_ID], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = word_ids(definition.value), np.zeros(size + 1, np.int64)
+        encoder, seen = word_ids(definition.value, kept_words), np.zeros(size + 1, np.int64)
         task = TaskContext.get().partitionId()
         for batch in batches:
             ids, rows = batch.column("doc_id").to_pylist(), []
@@ -224,15 +225,16 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, size: int) -> DataFra
         pieces, "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long")
 
 
-def pack(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, kept_words: int = KEPT_WORDS) -> DataFrame:
     """Place every document (columns doc_id and text) in training sequences of at most `size` tokens.
 
     A document is its text's token ids and an end id; only longer ones are cut, into pieces of
     `size`. Returns per piece doc_id, piece, start, length, ids_crc32, sequence_id and offset. A
     null or empty text is the end id alone; rows that share an id are placed each on its own;
-    other columns are ignored; an empty table gives no rows.
+    other columns are ignored; an empty table gives no rows. Fewer `kept_words` take less memory in
+    each worker and more time; the result is the same.
     """
-    pieces = materialize(tokenised_pieces(docs, tokenizer_file, size), "token-pieces")
+    pieces = materialize(tokenised_pieces(docs, tokenizer_file, size, kept_words), "token-pieces")
     by_task = materialize(pieces.groupBy("length", "task").agg(F.count("*").alias("pieces")), "piece-counts")
     counts = np.zeros(size + 1, np.int64)
     for row in by_task.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect():  # at most `size` rows

@@ -48,11 +48,10 @@ def test_packing_places_every_piece_once(odd):
     assert len(filled) <= -(-wanted // 64) + 1
 
 
-def test_word_ids_equal_the_library(monkeypatch):
+def test_word_ids_equal_the_library():
     """Also for contractions, marks, special tokens and composed letters, and when kept words are let go."""
-    monkeypatch.setattr(packing, "KEPT_WORDS", 50)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        encoder = packing.WordIds(file.read())
+        encoder = packing.WordIds(file.read(), kept_words=50)
     rnd, letters = random.Random(1), "abcé ÉßÀ.,'!<|>?0 1\u0301\u0338\x01\x1c sdT-漢"
     # made-up texts
     texts = ["", " ", "dog'. don't. it's, 'tis' a..b", "a<|endoftext|>. <|ENDOFTEXT|> x<|y.", "3.14. Å. ﬁ, 가. a\x01b"]
