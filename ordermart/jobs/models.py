@@ -16,9 +16,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions.geo import haversine_km
 from ordermart.functions.time import days_between, hours_between
 from ordermart.jobs.inputs import Inputs, state_code
-from ordermart.jobs.reports import customer_rfm, haversine_km
+from ordermart.jobs.reports import customer_rfm
 
 TRAIN_YEARS = (2016, 2017)
 SCORE_YEAR = 2018

@@ -577,6 +577,114 @@ VALIDATE_RAW_SNAPSHOTS = "\nUNION ALL\n".join([
     _rule_counts("geolocation", "geolocation_zip_code_prefix", False, False),
 ])
 
+SELLER_SETTLEMENT = "WITH " + ALL_YEAR_FACTS + """,
+per_order AS (
+  SELECT order_id, seller_id, order_year, order_month, count(*) AS n,
+         CAST(sum(price + coalesce(freight_value, 0)) * 100 AS HUGEINT) AS value
+  FROM items GROUP BY ALL),
+weighted AS (
+  SELECT p.*, CASE WHEN sum(value) OVER o = 0 THEN n ELSE value END AS weight,
+         CAST(coalesce(s.total_payment_value, 0) * 100 AS HUGEINT) AS paid
+  FROM per_order p JOIN sales s USING (order_id) WINDOW o AS (PARTITION BY order_id)),
+cut AS (
+  SELECT *, paid * weight // CAST(sum(weight) OVER o AS HUGEINT) AS share, paid * weight % CAST(sum(weight) OVER o AS HUGEINT) AS dropped
+  FROM weighted WINDOW o AS (PARTITION BY order_id)),
+shares AS (
+  SELECT *, share + CASE WHEN row_number() OVER (PARTITION BY order_id ORDER BY dropped DESC, seller_id)
+                            <= paid - sum(share) OVER (PARTITION BY order_id) THEN 1 ELSE 0 END AS due
+  FROM cut)
+SELECT seller_id, order_year, order_month, count(*) AS orders, CAST(CAST(sum(value) AS DECIMAL(30,2)) / 100 AS DECIMAL(20,2)) AS item_value,
+       CAST(CAST(sum(due) AS DECIMAL(30,2)) / 100 AS DECIMAL(20,2)) AS paid
+FROM shares GROUP BY ALL
+"""
+
+# Every part of every payment as a row of its own.
+INSTALMENT_CASH_FLOW = "WITH " + ALL_YEAR_FACTS + """,
+bought AS (
+  SELECT order_year * 12 + order_month - 1 AS bought, greatest(payment_installments, 1) AS n,
+         CAST(payment_value * 100 AS BIGINT) AS cents FROM payments),
+parts AS (
+  SELECT bought, bought + k AS due, CASE WHEN k = 0 THEN cents - (n - 1) * (cents // n) ELSE cents // n END AS cents
+  FROM (SELECT *, unnest(range(n)) AS k FROM bought)),
+months AS (SELECT unnest(range(min(due), max(due) + 1)) AS month FROM parts)
+SELECT CAST(month // 12 AS INTEGER) AS due_year, CAST(month % 12 + 1 AS INTEGER) AS due_month, count(*) FILTER (WHERE due = month) AS parts,
+  CAST(CAST(coalesce(sum(cents) FILTER (WHERE due = month), 0) AS DECIMAL(30,2)) / 100 AS DECIMAL(20,2)) AS due,
+  CAST(CAST(coalesce(sum(cents) FILTER (WHERE due > month AND bought <= month), 0) AS DECIMAL(30,2)) / 100 AS DECIMAL(20,2)) AS outstanding
+FROM months, parts GROUP BY month
+"""
+
+# Every order on every day that it is open.
+ORDER_BACKLOG_BY_DAY = "WITH " + SURVIVING_ORDERS + """,
+days AS (SELECT CAST(unnest(range(DATE '2016-01-01', DATE '2019-01-01', INTERVAL 1 DAY)) AS DATE) AS day),
+open_orders AS (
+  SELECT day, coalesce(order_delivered_carrier_date < day + 1, false) AS shipped, coalesce(order_approved_at < day + 1, false) AS approved,
+         coalesce(order_estimated_delivery_date < day + 1, false) AS late
+  FROM days JOIN dated_orders ON order_purchase_timestamp < day + 1
+   AND (order_delivered_customer_date IS NULL OR order_delivered_customer_date >= day + 1)
+  WHERE order_status NOT IN ('canceled', 'unavailable')
+    AND NOT (order_status = 'delivered' AND order_delivered_customer_date IS NULL))
+SELECT day, count(*) FILTER (WHERE NOT shipped AND NOT approved) AS awaiting_approval,
+       count(*) FILTER (WHERE NOT shipped AND approved) AS awaiting_carrier,
+       count(*) FILTER (WHERE shipped) AS in_transit, count(*) FILTER (WHERE late) AS overdue
+FROM days LEFT JOIN open_orders USING (day) GROUP BY day
+"""
+
+# Every buyer's place against every seller's place of the category.
+NEAREST_SELLER_DISTANCE = "WITH " + CATEGORIZED_ITEMS + ", customers AS (" + CUSTOMER_DIMENSION + "), sellers AS (" + SELLER_DIMENSION + r"""),
+z AS (SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng FROM geolocation GROUP BY 1),
+x AS (
+  SELECT i.category, upper(regexp_replace(c.customer_state, '^\s+|\s+$', '', 'g')) AS customer_state,
+         zc.zip AS customer_zip, zc.lat, zc.lng, zs.zip AS seller_zip, zs.lat AS s_lat, zs.lng AS s_lng
+  FROM categorized i JOIN dated_orders o USING (order_id) JOIN customers c ON c.customer_id = o.customer_id
+  JOIN z zc ON zc.zip = c.customer_zip_code_prefix JOIN sellers se ON se.seller_id = i.seller_id
+  JOIN z zs ON zs.zip = se.seller_zip_code_prefix WHERE i.category IS NOT NULL),
+pairs AS (
+  SELECT a.category, customer_zip, seller_zip, 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(a.lat - b.s_lat) / 2), 2)
+      + cos(radians(b.s_lat)) * cos(radians(a.lat)) * pow(sin(radians(a.lng - b.s_lng) / 2), 2)))) AS km
+  FROM (SELECT DISTINCT category, customer_zip, lat, lng FROM x) a JOIN (SELECT DISTINCT category, seller_zip, s_lat, s_lng FROM x) b
+    ON a.category = b.category),
+nearest AS (SELECT category, customer_zip, min(km) AS nearest_km FROM pairs GROUP BY ALL)
+SELECT category, customer_state, count(*) AS items, avg(km) AS avg_km, avg(nearest_km) AS avg_nearest_km
+FROM x JOIN pairs USING (category, customer_zip, seller_zip) JOIN nearest USING (category, customer_zip) GROUP BY ALL
+"""
+
+PERSON_ADDRESS_HISTORY = "WITH " + SURVIVING_ORDERS + ", customers AS (" + CUSTOMER_DIMENSION + """),
+o AS (
+  SELECT c.*, order_id, order_purchase_timestamp AS bought_at, lag(customer_zip_code_prefix) OVER w AS earlier, row_number() OVER w AS nth
+  FROM dated_orders JOIN customers c USING (customer_id)
+  WINDOW w AS (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id)),
+v AS (
+  SELECT *, CAST(count(*) FILTER (WHERE nth = 1 OR earlier IS DISTINCT FROM customer_zip_code_prefix)
+                 OVER (PARTITION BY customer_unique_id ORDER BY nth) AS INTEGER) AS version FROM o),
+p AS (
+  SELECT customer_unique_id, version, any_value(customer_zip_code_prefix) AS customer_zip_code_prefix,
+         last(customer_city ORDER BY nth) AS customer_city, last(customer_state ORDER BY nth) AS customer_state,
+         min(bought_at) AS valid_from, count(*) AS orders FROM v GROUP BY ALL)
+SELECT customer_unique_id, version, customer_zip_code_prefix, customer_city, customer_state, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_unique_id ORDER BY version) AS valid_to, orders
+FROM p
+"""
+
+# Raw rows by what a load of 2016 to 2018 does with them, row by row.
+RAW_ROW_OUTCOMES = "WITH " + ALL_YEAR_FACTS + """,
+kept AS (SELECT order_id, year(order_purchase_timestamp) AS order_year FROM surviving_orders),
+raw AS (
+  SELECT 'shop_orders' AS table_name, order_id, row_number() OVER (PARTITION BY order_id) AS nth, NULL AS review_id, NULL AS amount FROM shop_orders
+  UNION ALL SELECT 'order_items', order_id, 1, NULL, price FROM order_items
+  UNION ALL SELECT 'order_payments', order_id, 1, NULL, payment_value FROM order_payments
+  UNION ALL SELECT 'order_reviews', order_id, 1, review_id, NULL FROM order_reviews),
+fates AS (
+  SELECT raw.*, order_year, CASE WHEN nth > 1 THEN 'superseded' WHEN kept.order_id IS NULL THEN 'orphan' WHEN order_year IS NULL THEN 'no_purchase_time'
+    WHEN order_year NOT BETWEEN 2016 AND 2018 THEN 'other_year' ELSE 'loaded' END AS fate
+  FROM raw LEFT JOIN kept USING (order_id)),
+outcomes AS (
+  SELECT *, CASE WHEN fate = 'loaded' AND table_name = 'order_reviews'
+                  AND row_number() OVER (PARTITION BY table_name, fate, order_year, review_id) > 1 THEN 'superseded' ELSE fate END AS outcome
+  FROM fates)
+SELECT table_name, CAST(order_year AS INTEGER) AS order_year, outcome, count(*) AS rows, CAST(sum(amount) AS DECIMAL(20,2)) AS amount
+FROM outcomes GROUP BY ALL
+"""
+
 # Query name -> SQL, for the jobs whose result these statements pin down.
 BY_QUERY = {
     "dedupe_orders_snapshot": DEDUPE_ORDERS_SNAPSHOT,
@@ -639,4 +747,10 @@ BY_QUERY = {
     "seller_customer_distance": SELLER_CUSTOMER_DISTANCE,
     "seller_delivery_legs": SELLER_DELIVERY_LEGS,
     "customer_lifetime_value_by_cohort": CUSTOMER_LIFETIME_VALUE_BY_COHORT,
+    "seller_settlement": SELLER_SETTLEMENT,
+    "instalment_cash_flow": INSTALMENT_CASH_FLOW,
+    "order_backlog_by_day": ORDER_BACKLOG_BY_DAY,
+    "nearest_seller_distance": NEAREST_SELLER_DISTANCE,
+    "person_address_history": PERSON_ADDRESS_HISTORY,
+    "account_for_raw_rows": RAW_ROW_OUTCOMES,
 }

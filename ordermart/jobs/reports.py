@@ -12,11 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.geo import haversine_km
 from ordermart.functions.text import normalize_column
 from ordermart.functions.time import days_between, hours_between
 from ordermart.jobs.inputs import Inputs, state_code
+from ordermart.operators.nearest import nearest_sites
 from ordermart.operators.rollups import review_average
 from ordermart.plans import facts
+from ordermart.sources.workspace import materialize
 
 MONEY_TOTAL = "decimal(30,2)"
 
@@ -146,6 +149,42 @@ def delivery_estimate_accuracy(spark: SparkSession, source_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------- reviews
+def order_backlog_by_day(spark: SparkSession, source_dir: str, first_day: str = "2016-01-01",
+                         last_day: str = "2018-12-31") -> DataFrame:
+    """Orders that wait for approval, for the carrier or for delivery at the end of each day, and how many are overdue.
+
+    Canceled and unavailable orders don't wait, and orders delivered at an unknown time are left out.  An order adds one
+    to a state's count on the day it enters it and takes one off on the day it leaves; running sums over the days
+    give the counts, so no order is repeated for every day it stays open.
+    """
+    first, last = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)
+    end = last + dt.timedelta(days=1)
+    status = F.coalesce("order_status", F.lit(""))
+    orders = Inputs(spark, source_dir).dated_orders.where(~status.isin("canceled", "unavailable") & (
+        (status != "delivered") | F.col("order_delivered_customer_date").isNotNull()))
+    bought, approved, shipped, closed, promised = (
+        F.coalesce(F.to_date(c), F.lit(end)) for c in (
+            "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+            "order_delivered_customer_date", "order_estimated_delivery_date"))
+    stays = {
+        "awaiting_approval": (bought, F.least(approved, shipped, closed)),
+        "awaiting_carrier": (F.greatest(bought, approved), F.least(shipped, closed)),
+        "in_transit": (F.greatest(bought, shipped), closed),
+        "overdue": (F.greatest(bought, promised), closed),
+    }
+    moves = []
+    for state, (enters, leaves) in stays.items():
+        enters, leaves = F.greatest(enters, F.lit(first)), F.least(leaves, F.lit(end))
+        moves += [F.when(enters < leaves, F.struct(at.alias("day"), F.lit(state).alias("state"), F.lit(n).alias("change")))
+                  for at, n in ((enters, 1), (leaves, -1))]
+    changes = orders.select(F.explode(F.array(*moves)).alias("move")).where("move is not null").groupBy("move.day").agg(
+        *[F.sum(F.when(F.col("move.state") == state, F.col("move.change"))).alias(state) for state in stays])
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    so_far = Window.orderBy("day")  # one row per day
+    return days.join(changes, "day", "left").select(
+        "day", *[F.coalesce(F.sum(state).over(so_far), F.lit(0)).alias(state) for state in stays])
+
+
 def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours from a review request's creation to its answer, per creation month (distinct parsed rows)."""
     from ordermart.jobs.etl import parse_review_fields
@@ -454,17 +493,6 @@ def interstate_flow_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-EARTH_RADIUS_KM = 6371.0
-
-
-def haversine_km(lat1, lng1, lat2, lng2):
-    """Great-circle distance on a sphere of radius 6371 km."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dlat, dlng = p2 - p1, F.radians(lng2) - F.radians(lng1)
-    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
-
-
 def seller_customer_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Freight and delivery days per 100 km band of seller-to-customer distance."""
     inp = Inputs(spark, source_dir)
@@ -492,6 +520,35 @@ def seller_customer_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def nearest_seller_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far items travel per category and customer state, against the nearest seller of the same category.
+
+    Only items with a category and known places of seller and buyer count.  Items are first counted per route, so the
+    search for nearer sellers runs over places, not over items.
+    """
+    inp = Inputs(spark, source_dir)
+
+    def places(side: str) -> DataFrame:
+        return inp.zip_centres.select(F.col("zip").alias(f"{side}_zip_code_prefix"),
+                                      F.col("lat").alias(f"{side}_lat"), F.col("lng").alias(f"{side}_lng"))
+
+    buyers = inp.customers.select("customer_id", "customer_zip_code_prefix", state_code("customer_state").alias("customer_state")).join(
+        places("customer"), "customer_zip_code_prefix")
+    sellers = inp.sellers.select("seller_id", "seller_zip_code_prefix").join(places("seller"), "seller_zip_code_prefix")
+    lines = (inp.categorized_items.where("category is not null").select("order_id", "seller_id", "category")
+             .join(inp.dated_orders.select("order_id", "customer_id"), "order_id")
+             .join(buyers, "customer_id").join(sellers, "seller_id"))
+    routes = materialize(lines.groupBy(
+        "category", "customer_state", F.col("customer_lat").alias("lat"), F.col("customer_lng").alias("lng"), "seller_lat", "seller_lng",
+    ).agg(F.count(F.lit(1)).alias("items")), "routes")
+    sites = routes.select("category", F.col("seller_lat").alias("lat"), F.col("seller_lng").alias("lng"))
+    nearest = nearest_sites(routes, sites, "category")
+    km = haversine_km(F.col("seller_lat"), F.col("seller_lng"), F.col("lat"), F.col("lng"))
+    mean = lambda distance: F.sum(F.col("items") * distance) / F.sum("items")
+    return routes.join(nearest, ["category", "lat", "lng"]).groupBy("category", "customer_state").agg(
+        F.sum("items").alias("items"), mean(km).alias("avg_km"), mean(F.col("nearest_km")).alias("avg_nearest_km"))
+
+
 # ---------------------------------------------------------------- delivery legs and lifetime value
 def seller_delivery_legs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per seller and purchase month: hours from purchase to approval, from approval to the
