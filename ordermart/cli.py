@@ -66,6 +66,11 @@ def main(argv=None) -> int:
     quarantine = sub.add_parser("quarantine-reviews", help="split reviews into quarantined and clean rows")
     _add_folders(quarantine)
 
+    erase = sub.add_parser("erase-inactive", help="erase personal data of people who bought nothing since a date")
+    erase.add_argument("cutoff", help="date, as yyyy-mm-dd")
+    erase.add_argument("--target", default=os.environ.get("ORDERMART_TARGET"), required="ORDERMART_TARGET" not in os.environ,
+                       help="folder holding staging/ and warehouse/ (default: $ORDERMART_TARGET)")
+
     stream = sub.add_parser("stream-fact-sales", help="advance the streaming sales fact and stop")
     for name in ("orders", "items", "payments", "reviews"):
         stream.add_argument(f"--{name}", required=True, help=f"folder where {name} files arrive")
@@ -75,7 +80,7 @@ def main(argv=None) -> int:
     args = parser.parse_args(argv)
     if args.command == "load-table" and args.table in schemas.FACTS and args.year is None:
         parser.error("a fact is loaded for one --year")
-    from ordermart.jobs import loads, maintenance, refresh, tables
+    from ordermart.jobs import erasure, loads, maintenance, refresh, tables
     from ordermart.streaming import jobs
 
     if args.command in ("load-year", "backfill") and args.check_report:
@@ -97,6 +102,8 @@ def main(argv=None) -> int:
     elif args.command == "load-year":
         spark = _session(f"ordermart-load-{args.year}")
         loads.load_year_into(spark, args.source, args.target, args.year, args.on_violation).show(truncate=False)
+    elif args.command == "erase-inactive":
+        erasure.erase_from_warehouse(_session("ordermart-erase-inactive"), args.target, args.cutoff).show(truncate=False)
     elif args.command == "refresh-months":
         spark = _session("ordermart-refresh-months")
         refresh.refresh_changed_months(spark, args.source, args.target, args.first_year, args.last_year).show(500, truncate=False)

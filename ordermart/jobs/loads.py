@@ -6,6 +6,7 @@ Layout under the target folder::
                                                      order_items_enriched, ...)
     warehouse/fact_<name>/order_year=Y/order_month=M/   facts in warehouse types
     warehouse/dimensions/                            every version of the dimensions, and which is current
+    warehouse/erasures/                              whose personal data was erased; loads leave it out
 
 A load of years Ys replaces exactly the ``order_year`` folders of Ys (months
 that vanished included) and leaves every other year alone, so running it twice
@@ -41,6 +42,12 @@ CHILD_FACTS = ("fact_order_items", "fact_payments", "fact_reviews")
 # are independent Spark jobs and are submitted together.
 WRITE_GROUPS = (("fact_orders",), CHILD_FACTS, ("fact_sales",))
 
+#: Tables with personal data: the key by which its erasure is noted, and the columns erased.
+ERASABLE = {
+    "dim_customers": ("customer_id", ("customer_unique_id", "customer_zip_code_prefix", "customer_city")),
+    "fact_reviews": ("order_id", ("review_comment_title", "review_comment_message")),
+}
+
 
 def together(*tasks):
     """Run independent Spark actions concurrently from driver threads and return their results.
@@ -66,6 +73,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.dimensions = SwitchedTables(spark, f"{self.root}/warehouse/dimensions")
+        self.erasures = SwitchedTables(spark, f"{self.root}/warehouse/erasures")
 
     def stage_path(self, fact: str) -> str:
         return f"{self.root}/staging/{schemas.STAGING[fact][0]}"
@@ -88,6 +96,18 @@ class Warehouse:
         with_year = T.StructType(schema.fields + [T.StructField("order_year", T.IntegerType())])
         return read_stage(self.spark, self.table_path(table), with_year, years)
 
+    def erased(self, table: str) -> DataFrame:
+        """Distinct keys of the table's rows whose personal data was erased."""
+        return self.erasures.read({table: schemas.struct((ERASABLE[table][0], schemas.S))})[table]
+
+    def without_erased(self, table: str, rows: DataFrame) -> DataFrame:
+        """Rows for `table`, with personal data that was erased before left out."""
+        keys, (key, columns) = self.erased(table), ERASABLE[table]
+        if keys.isEmpty():
+            return rows
+        marked = rows.join(keys.withColumn("is_erased", F.lit(True)), key, "left")
+        return marked.select(*[F.when(F.col("is_erased").isNull(), F.col(c)).alias(c) if c in columns else c for c in rows.columns])
+
 
 def _any_null(keys):
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
@@ -181,6 +201,8 @@ def publish_columns(fact: str) -> T.StructType:
 
 def write_dimensions(wh: Warehouse, tables: dict[str, DataFrame]) -> None:
     """Replace dimensions in full, for readers all at one moment."""
+    if "dim_customers" in tables:
+        tables = tables | {"dim_customers": wh.without_erased("dim_customers", tables["dim_customers"])}
     wh.dimensions.replace({name: conform(rows, schemas.WAREHOUSE[name][0]) for name, rows in tables.items()})
 
 
@@ -208,6 +230,7 @@ def load_years(spark: SparkSession, source_dir: str, target: str, years,
         bad = {k: v for k, v in violations.items() if v}
         raise KeyViolationError(f"declared keys would reject rows: {bad}")
     write_dimensions(wh, {name: built[name] for name in schemas.DIMENSIONS})
+    built["fact_reviews"] = wh.without_erased("fact_reviews", built["fact_reviews"])
     for group in WRITE_GROUPS:
         together(*[lambda f=f: write_stage_years(built[f], wh.stage_path(f), years) for f in group])
     # Staging is complete, so the facts publish together: each reads only its own staged rows.

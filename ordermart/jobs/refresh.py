@@ -49,6 +49,7 @@ def refresh_changed_months(spark: SparkSession, source_dir: str, target: str,
     years = list(range(int(first_year), int(last_year) + 1))
     wh = Warehouse(spark, target)
     built = build_facts(Snapshots(spark, source_dir), years)
+    built["fact_reviews"] = wh.without_erased("fact_reviews", built["fact_reviews"])
     changes = changed_months({f: wh.read_stage(f, years) for f in schemas.FACTS}, built).collect()  # five for each month at most
 
     def replace(fact: str) -> None:
