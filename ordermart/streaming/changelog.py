@@ -8,13 +8,13 @@ output instead of adding to it; the checkpoint holds offsets and state, so a
 restart resumes where the last committed batch ended.  Readers take, per key,
 the row of the highest batch: the current value.
 
-``compact`` bounds what readers scan: it writes the current value of every
+``compact`` bounds what readers scan, and runs whenever COMPACT_AFTER batches have come since: it writes the current value of every
 key to ``<log>/bases/upto=<id>/`` (the last batch it covers); readers then take
 the newest base plus only the batches after it, pruned by batch id.  Earlier
 folders stay on storage for the retention tooling to expire.
 
 No watermark is set: a row is never dropped as late, and per-key state lives
-as long as the key (the RocksDB state store keeps it on disk at scale).
+as long as the key.  It is kept in RocksDB, on the executors' disks, so it may outgrow their memory.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ordermart.operators.merge import latest_per_key
 
 BATCH = "batch"
+#: Batches after which the change log is compacted.
+COMPACT_AFTER = 50
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -56,10 +60,23 @@ def change_log_writer(log_path: str, partition_by=()):
     return write
 
 
-def run_to_log(updates: DataFrame, log_path: str, checkpoint: str, partition_by=(),
+def _start_on_disk(writer, spark: SparkSession):
+    """Start a query that keeps its state in RocksDB; other queries of the session keep their setting.
+
+    A query continued from a checkpoint stays with the store that it began with.
+    """
+    setting = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, setting)
+
+
+def run_to_log(updates: DataFrame, log_path: str, checkpoint: str, keys, partition_by=(),
                available_now: bool = True, name: str | None = None):
     """Start the aggregation in update mode into the change log; with ``available_now``
-    process everything present and stop (one or more micro-batches)."""
+    process everything present, compact a log that has grown long, and stop."""
     writer = (updates.writeStream.outputMode("update")
               .foreachBatch(change_log_writer(log_path, partition_by))
               .option("checkpointLocation", checkpoint))
@@ -67,9 +84,13 @@ def run_to_log(updates: DataFrame, log_path: str, checkpoint: str, partition_by=
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    spark = updates.sparkSession
+    query = _start_on_disk(writer, spark)
     if available_now:
         query.awaitTermination()
+        last = query.lastProgress
+        if last is not None and last.batchId - _newest_base(spark, log_path) >= COMPACT_AFTER:
+            compact(spark, log_path, updates.schema, keys)
     return query
 
 

@@ -98,7 +98,7 @@ SELLER_ITEM_STATE = schemas.struct(
 # ---------------------------------------------------------------- runners
 def _run_orders(spark, orders_dir, paths: StreamPaths, files_per_batch):
     stream = read_stream(spark, orders_dir, schemas.RAW_ORDERS, files_per_batch)
-    run_to_log(order_survivors(stream), paths.log("orders"), paths.checkpoint("orders"),
+    run_to_log(order_survivors(stream), paths.log("orders"), paths.checkpoint("orders"), ["order_id"],
                partition_by=("order_year", "order_month"))
 
 
@@ -122,13 +122,13 @@ def run_fact_sales(spark: SparkSession, dirs: dict, root: str, files_per_batch:
         read_stream(spark, dirs["items"], schemas.RAW_ORDER_ITEMS, files_per_batch),
         read_stream(spark, dirs["payments"], schemas.RAW_PAYMENTS, files_per_batch),
     )
-    run_to_log(children, paths.log("children"), paths.checkpoint("children"))
+    run_to_log(children, paths.log("children"), paths.checkpoint("children"), ["order_id"])
     _run_reviews(spark, dirs["reviews"], paths, files_per_batch)
 
 
 def _run_reviews(spark, reviews_dir, paths: StreamPaths, files_per_batch):
     stream = read_stream(spark, reviews_dir, schemas.RAW_REVIEWS, files_per_batch)
-    run_to_log(review_candidates(stream), paths.log("reviews"), paths.checkpoint("reviews"))
+    run_to_log(review_candidates(stream), paths.log("reviews"), paths.checkpoint("reviews"), ["review_id", "order_id"])
 
 
 def _current_reviews(spark: SparkSession, paths: StreamPaths, orders: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def run_hourly_order_counts(spark: SparkSession, dirs: dict, root: str, files_pe
     paths = StreamPaths(root)
     _run_orders(spark, dirs["orders"], paths, files_per_batch)
     children = order_children(read_stream(spark, dirs["items"], schemas.RAW_ORDER_ITEMS, files_per_batch))
-    run_to_log(children, paths.log("children"), paths.checkpoint("children"))
+    run_to_log(children, paths.log("children"), paths.checkpoint("children"), ["order_id"])
 
 
 def current_hourly_order_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +199,7 @@ def run_seller_daily_gmv(spark: SparkSession, dirs: dict, root: str, files_per_b
     paths = StreamPaths(root)
     _run_orders(spark, dirs["orders"], paths, files_per_batch)
     items = read_stream(spark, dirs["items"], schemas.RAW_ORDER_ITEMS, files_per_batch)
-    run_to_log(seller_order_items(items), paths.log("seller_items"), paths.checkpoint("seller_items"))
+    run_to_log(seller_order_items(items), paths.log("seller_items"), paths.checkpoint("seller_items"), ["order_id", "seller_id"])
 
 
 def current_seller_daily_gmv(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermart.jobs import etl
 from ordermart.plans import facts
 from ordermart.sources.snapshots import Snapshots, with_arrival_index
-from ordermart.streaming import jobs
+from ordermart.streaming import changelog, jobs
 from tests.compare import assert_same_rows
 
 TABLES = {"orders": "shop_orders", "items": "order_items", "payments": "order_payments",
@@ -113,3 +113,18 @@ def test_compaction_keeps_the_current_state(spark, data_root, tmp_path):
     expected = facts.fact_orders(Snapshots(spark, source).orders(), None)
     assert_same_rows([tuple(r) for r in jobs.staged_orders(spark, root).collect()],
                      [tuple(r) for r in expected.collect()], "after compaction")
+
+
+def test_state_on_disk_and_regular_compaction(spark, data_root, tmp_path, monkeypatch):
+    folder, root = str(tmp_path / "orders"), str(tmp_path / "state")
+    orders = Snapshots(spark, str(data_root / "sf0.001")).orders()
+    orders.repartition(4).write.parquet(folder)
+    monkeypatch.setattr(changelog, "COMPACT_AFTER", 2)
+    before = spark.conf.get(changelog.STATE_STORE)
+    jobs.run_orders_to_stage(spark, folder, root, files_per_batch=1)
+    paths = jobs.StreamPaths(root)
+    assert changelog.ROCKSDB in (tmp_path / paths.checkpoint("orders") / "offsets" / "0").read_text()
+    assert spark.conf.get(changelog.STATE_STORE) == before
+    assert changelog._newest_base(spark, paths.log("orders")) == 3
+    assert_same_rows([tuple(r) for r in jobs.staged_orders(spark, root).select("order_id", "order_status").collect()],
+                     [tuple(r) for r in facts.fact_orders(orders).select("order_id", "order_status").collect()], "compacted")
