@@ -71,7 +71,8 @@ def customer_segments_kmeans(spark: SparkSession, source_dir: str, k: int = 4) -
 
 # ---------------------------------------------------------------- poor review classifier
 def _order_features(inp: Inputs) -> DataFrame:
-    """Order and delivery facts per dated order (never review data)."""
+    """Order and delivery facts per dated order (never review data); times on a logarithmic scale, however long."""
+    scaled = lambda time: F.signum(time) * F.log1p(F.abs(time))
     o = inp.dated_orders
     delivered = (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()
     delay = days_between("order_estimated_delivery_date", "order_delivered_customer_date")
@@ -85,11 +86,11 @@ def _order_features(inp: Inputs) -> DataFrame:
     return base.select(
         "order_id", "order_year", "order_status",
         F.when(delivered, 0.0).otherwise(1.0).alias("undelivered"),
-        F.when(delivered, F.greatest(F.lit(-30.0), F.least(F.lit(60.0), delay))).otherwise(0.0).alias("delay_days"),
+        F.when(delivered, scaled(delay)).otherwise(0.0).alias("delay_days"),
         F.when(delivered & (delay > 0), 1.0).otherwise(0.0).alias("late"),
-        F.when(delivered, F.least(F.lit(90.0), took)).otherwise(0.0).alias("delivery_days"),
+        F.when(delivered, scaled(took)).otherwise(0.0).alias("delivery_days"),
         F.coalesce(promised, F.lit(0.0)).alias("promised_days"),
-        F.coalesce(F.least(F.lit(240.0), approval), F.lit(-1.0)).alias("approval_hours"),
+        F.coalesce(scaled(approval), F.lit(-1.0)).alias("approval_hours"),
         F.log1p(F.coalesce(F.col("total_price").cast("double"), F.lit(0.0))).alias("log_price"),
         F.log1p(F.coalesce(F.col("total_freight_value").cast("double"), F.lit(0.0))).alias("log_freight"),
         F.coalesce(F.col("item_count").cast("double"), F.lit(0.0)).alias("items"),

@@ -14,6 +14,8 @@ from ordermart.plans.facts import ORDER_COLUMNS
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
+# Most products that are reported as frequent, and products a frequent-items sketch tracks.
+FREQUENT_REPORTED, FREQUENT_TRACKED = 1_000, 20_000
 
 
 def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,18 +52,19 @@ def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> Data
 
 
 def approx_top_products(spark: SparkSession, source_dir: str, report_share: float = 0.0015) -> DataFrame:
-    """Products holding a noticeable share of all item lines.
+    """Products holding at least about ``report_share`` of all item lines, with their estimated lines.
 
-    Counts are exact: a partial (map-side) count per product and task, one
-    shuffle of those partial counts, then a filter at ``report_share`` (between
-    the 0.1% floor and the 0.2% must-report line).  The only scalar that
-    crosses to the driver is the total line count.
+    One pass: every task keeps a frequent-items sketch, and only sketches are merged.  With FREQUENT_TRACKED products
+    tracked, an estimate is at most 0.02% of all lines above the exact count and never below it.  A share below one
+    in FREQUENT_REPORTED can't be asked for.
     """
-    items = Inputs(spark, source_dir).items
-    per = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("units"))
-    total = per.agg(F.sum("units")).first()[0] or 0
-    return per.where(F.col("units") >= F.lit(report_share * total)).select(
-        "product_id", "units", (F.col("units") / F.lit(float(total or 1))).alias("share"))
+    if report_share < 1 / FREQUENT_REPORTED:
+        raise ValueError(f"report_share must be at least {1 / FREQUENT_REPORTED}")
+    frequent = F.expr(f"approx_top_k(product_id, {FREQUENT_REPORTED}, {FREQUENT_TRACKED})")
+    found = Inputs(spark, source_dir).items.agg(F.count(F.lit(1)).alias("lines"), frequent.alias("frequent"))
+    return found.select("lines", F.inline("frequent")).select(
+        F.col("item").alias("product_id"), F.col("count").alias("units"), (F.col("count") / F.col("lines")).alias("share")).where(
+        F.col("share") >= report_share)
 
 
 def stratified_order_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01,

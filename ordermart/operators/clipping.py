@@ -4,8 +4,8 @@ Each round computes the mean and population standard deviation per group over
 the points still kept (combinable aggregates, so a group holding a third of all
 points is reduced map-side like any other), flags points lying strictly more
 than ``k`` deviations from the mean in either coordinate, and drops them.
-Rounds repeat until one drops nothing anywhere.  Every round's survivors are
-written to the checkpoint folder, so lineage stays one round long.
+A group from which a round drops nothing is settled, and later rounds leave it alone.
+Every round is written to the checkpoint folder, so lineage stays one round long.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def sigma_clip(points: DataFrame, key: str, coords, k: float = 3.0) -> tuple[Dat
     """
     coords = list(coords)
     remaining = points.select(key, *coords)
-    removal_rounds = []
+    settled, removal_rounds = [], []
     while True:
         stats = remaining.groupBy(key).agg(
             *[F.avg(c).alias(f"_mean_{c}") for c in coords],
@@ -38,13 +38,17 @@ def sigma_clip(points: DataFrame, key: str, coords, k: float = 3.0) -> tuple[Dat
         flagged = materialize(
             remaining.join(stats, key).select(key, *coords, far.alias("_far")), "sigma-clip")
         removed = flagged.where("_far").groupBy(key).agg(F.count(F.lit(1)).alias("removed"))
-        if removed.limit(1).count() == 0:
+        if removed.isEmpty():
+            settled.append(flagged.select(key, *coords))
             break
-        removal_rounds.append(removed.select(key))
-        remaining = flagged.where(~F.col("_far")).select(key, *coords)
+        changed = materialize(removed.select(key), "clipped-groups")
+        removal_rounds.append(changed)
+        near = flagged.where(~F.coalesce("_far", F.lit(False))).select(key, *coords)
+        settled.append(near.join(changed, key, "left_anti"))
+        remaining = near.join(changed, key, "left_semi")
     if removal_rounds:
         rounds = reduce(lambda a, b: a.unionByName(b), removal_rounds).groupBy(key).agg(
             F.count(F.lit(1)).alias("rounds"))
     else:
         rounds = points.sparkSession.createDataFrame([], f"{key} string, rounds bigint")
-    return remaining, rounds
+    return reduce(lambda a, b: a.unionByName(b), settled), rounds
