@@ -85,3 +85,26 @@ def test_staged_read_prunes_and_tolerates_missing_years(spark, tmp_path):
     assert [tuple(r) for r in scan.collect()] == [("a", 2017, 1)]
     assert read_stage(spark, path, schema, [2015]).count() == 0
     assert read_stage(spark, path, schema, [2015]).columns == ["id", "order_year", "order_month"]
+
+
+def test_only_repeated_keys_are_compared_in_full(spark):
+    from ordermart.jobs.loads import _maybe_repeated, dim_violations, fact_violations
+
+    batch = spark.createDataFrame([("a", 2016), ("a", 2017), ("b", 2017), ("b", 2017), ("c", 2017), ("d", 2017), (None, 2017)],
+                                  "id string, order_year int")
+    stored = spark.createDataFrame([("c",), ("e",), (None,)], "id string")
+    suspects, elsewhere = _maybe_repeated(["id"], batch, stored)
+    assert sorted(r.id for r in suspects.collect()) == ["a", "a", "b", "b", "c"]
+    assert [r.id for r in elsewhere.collect()] == ["c"]
+    # a in its second year, b twice, c stored before, and the missing key
+    assert [tuple(r) for r in fact_violations(batch, ["id"], stored).collect()] == [(2017, 5)]
+    assert dim_violations(batch, ["id"]).first().violations == 5
+
+
+def test_rows_of_single_months_are_written_without_a_shuffle(spark, tmp_dir, monkeypatch):
+    from ordermart.sources import staging
+
+    rows = spark.createDataFrame([("a", 2017, 1), ("b", 2017, 2)], "id string, order_year int, order_month int")
+    monkeypatch.setattr(staging, "by_month", lambda df: pytest.fail("shuffled"))
+    write_stage_years(rows, f"{tmp_dir}/stage", [2017], True)
+    assert sorted(map(tuple, read_stage(spark, f"{tmp_dir}/stage", rows.schema).collect())) == [("a", 2017, 1), ("b", 2017, 2)]
