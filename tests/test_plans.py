@@ -48,3 +48,22 @@ def test_raw_year_filter_reaches_the_scan(spark, source):
 
     plan = _plan(steps.orders_in_purchase_year(spark, source, 2017))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(order_purchase_timestamp", plan)
+
+
+def test_arrival_index_leaves_rows_where_they_are(spark, source):
+    from ordermart.sources.snapshots import Snapshots, with_arrival_index
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        plan = _plan(with_arrival_index(Snapshots(spark, source).orders()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_delivery_features_are_computed_once(spark, data_root):
+    from ordermart.jobs import models
+
+    plan = _plan(models.delivery_days_regressor(spark, str(data_root / "sf0.01")))
+    assert "delivery-features" in plan and "shop_orders" not in plan
