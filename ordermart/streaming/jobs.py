@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
+from ordermart.jobs.loads import together
 from ordermart.operators.dedupe import Desc, dedupe
 from ordermart.plans.facts import ORDER_COLUMNS, parse_reviews, with_period
 from ordermart.streaming.changelog import read_latest, read_stream, run_to_log
@@ -115,15 +116,19 @@ def staged_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def run_fact_sales(spark: SparkSession, dirs: dict, root: str, files_per_batch: int | None = None) -> None:
     """Advance the sales-fact state over the files present under ``dirs``
-    (keys ``orders``, ``items``, ``payments``, ``reviews``)."""
+    (keys ``orders``, ``items``, ``payments``, ``reviews``).
+
+    No state depends on another, so the three queries run side by side."""
     paths = StreamPaths(root)
-    _run_orders(spark, dirs["orders"], paths, files_per_batch)
     children = order_children(
         read_stream(spark, dirs["items"], schemas.RAW_ORDER_ITEMS, files_per_batch),
         read_stream(spark, dirs["payments"], schemas.RAW_PAYMENTS, files_per_batch),
     )
-    run_to_log(children, paths.log("children"), paths.checkpoint("children"), ["order_id"])
-    _run_reviews(spark, dirs["reviews"], paths, files_per_batch)
+    together(
+        lambda: _run_orders(spark, dirs["orders"], paths, files_per_batch),
+        lambda: run_to_log(children, paths.log("children"), paths.checkpoint("children"), ["order_id"]),
+        lambda: _run_reviews(spark, dirs["reviews"], paths, files_per_batch),
+    )
 
 
 def _run_reviews(spark, reviews_dir, paths: StreamPaths, files_per_batch):
@@ -169,11 +174,13 @@ def current_review_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_hourly_order_counts(spark: SparkSession, dirs: dict, root: str, files_per_batch: int | None = None) -> None:
-    """Advance order and per-order item state (keys ``orders`` and ``items``)."""
+    """Advance order and per-order item state (keys ``orders`` and ``items``), side by side."""
     paths = StreamPaths(root)
-    _run_orders(spark, dirs["orders"], paths, files_per_batch)
     children = order_children(read_stream(spark, dirs["items"], schemas.RAW_ORDER_ITEMS, files_per_batch))
-    run_to_log(children, paths.log("children"), paths.checkpoint("children"), ["order_id"])
+    together(
+        lambda: _run_orders(spark, dirs["orders"], paths, files_per_batch),
+        lambda: run_to_log(children, paths.log("children"), paths.checkpoint("children"), ["order_id"]),
+    )
 
 
 def current_hourly_order_counts(spark: SparkSession, root: str) -> DataFrame:
