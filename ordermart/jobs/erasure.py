@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ordermart.jobs.loads import ERASABLE, Warehouse, backfill_into, publish_columns, write_dimensions
 from ordermart.operators.conformance import conform
 from ordermart.sources.staging import PERIOD, by_month, write_stage_months
-from ordermart.sources.workspace import materialize, scratch_dir
+from ordermart.sources.workspace import CODEC, materialize, scratch_dir
 
 
 def inactive_buyers(wh: Warehouse, cutoff: dt.datetime) -> dict[str, DataFrame]:
@@ -37,7 +37,7 @@ def _erase_reviews(wh: Warehouse) -> None:
     months = [tuple(r) for r in held.join(wh.erased("fact_reviews"), "order_id").select("order_year", "order_month").distinct().collect()]
     if months:
         touched = reviews.where((F.col("order_year") * 100 + F.col("order_month")).isin([y * 100 + m for y, m in months]))
-        cleaned = materialize(by_month(wh.without_erased("fact_reviews", touched)), "erased-reviews", PERIOD)
+        cleaned = materialize(by_month(wh.without_erased("fact_reviews", touched)), "erased-reviews", PERIOD, CODEC)
         # staging last: it tells a repeated run which months are still to do
         write_stage_months(conform(cleaned, publish_columns("fact_reviews")), wh.table_path("fact_reviews"), months)
         write_stage_months(cleaned, wh.stage_path("fact_reviews"), months)

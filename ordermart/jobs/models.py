@@ -20,7 +20,7 @@ from ordermart.functions.geo import haversine_km
 from ordermart.functions.time import days_between, hours_between
 from ordermart.jobs.inputs import Inputs, state_code
 from ordermart.jobs.reports import customer_rfm
-from ordermart.sources.workspace import materialize
+from ordermart.sources.workspace import CODEC, materialize
 
 TRAIN_YEARS = (2016, 2017)
 SCORE_YEAR = 2018
@@ -187,7 +187,7 @@ def delivery_days_regressor(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("order_delivered_customer_date") >= F.col("order_purchase_timestamp")).select(
         "order_id", days_between("order_purchase_timestamp", "order_delivered_customer_date").alias("actual"))
     # stored, since fitting passes over the features several times
-    data = materialize(_purchase_time_features(inp).join(target, "order_id"), "delivery-features", ["order_year"])
+    data = materialize(_purchase_time_features(inp).join(target, "order_id"), "delivery-features", ["order_year"], CODEC)
     train = data.where(F.col("order_year").isin(list(TRAIN_YEARS)))
     states = StringIndexer(inputCols=["customer_state", "seller_state"], outputCols=["c_state_ix", "s_state_ix"],
                            handleInvalid="keep").fit(train)

@@ -65,5 +65,5 @@ def test_arrival_index_leaves_rows_where_they_are(spark, source):
 def test_delivery_features_are_computed_once(spark, data_root):
     from ordermart.jobs import models
 
-    plan = _plan(models.delivery_days_regressor(spark, str(data_root / "sf0.01")))
-    assert "delivery-features" in plan and "shop_orders" not in plan
+    files = models.delivery_days_regressor(spark, str(data_root / "sf0.01")).inputFiles()
+    assert files and all("delivery-features" in name for name in files)
