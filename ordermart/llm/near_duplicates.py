@@ -23,6 +23,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from ordermart.llm.components import connected_components
 from ordermart.llm.exact_dedup import filter_bits, hit_cells, in_cells
 from ordermart.llm.texts import SPACED, hash_grams, hash_words, mix, slices
-from ordermart.sources.workspace import materialize
+from ordermart.sources.workspace import discard, free_shuffles, materialize
 
 SHINGLE_WORDS = 4
 #: Sets are linked from this similarity on, in hundredths.
@@ -38,6 +39,12 @@ SIMILARITY = 85
 #: Bounds of what one task joins: shingles, and sets.
 REGION_SHINGLES, REGION_SETS = 200_000, 1_000
 PIVOTS = 8
+#: Parts are dealt to groups of about so many, and to MIN_GROUPS at least.
+GROUP_PARTS, MIN_GROUPS = 1 << 20, 1 << 11
+#: Links that a task collects before it returns them.
+HELD_LINKS = 1_000_000
+#: The lower half of a set's hash, by which parts name their sets.
+BRIEF = 0xFFFFFFFF
 #: Width of a ring around a pivot, as a share of the linking distance.
 RING = 0.5
 
@@ -145,8 +152,22 @@ def describe_sets(docs: DataFrame, k: int, similarity: int) -> DataFrame:
         describe, "doc_id long, print long, n_shingles long, node long, peers array<long>, shared long, least long")
 
 
-def part_keys(docs: DataFrame, k: int, similarity: int) -> DataFrame:
-    """Columns key and node: the named parts of all texts' sets."""
+def pack_parts(keys: np.ndarray, nodes: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Parts and the sets that have them, one row for each group: 64-bit numbers of half a key and half a node.
+
+    The upper bits of a key tell its group. Halves make rows of a third less, and may only bring too many sets together.
+    """
+    group = (keys.view(np.uint64) >> np.uint64(65 - groups.bit_length())).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    pairs = ((keys.view(np.uint64) << np.uint64(32)) | (nodes.view(np.uint64) & np.uint64(BRIEF)))[order]
+    found, first = np.unique(group[order], return_index=True)
+    ends = np.append(first, len(pairs)).astype(np.int32) * np.int32(8)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found), pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(pairs)])], ["part_group", "pairs"])
+
+
+def part_keys(docs: DataFrame, k: int, similarity: int, groups: int) -> DataFrame:
+    """The named parts of all texts' sets, packed by `pack_parts`."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = Parts(similarity)
         for batch in batches:
@@ -156,10 +177,9 @@ def part_keys(docs: DataFrame, k: int, similarity: int) -> DataFrame:
                 named = [(node, keys) for node, keys in zip(nodes, NamedParts(nodes, sets, parts).keys) if keys is not None]
                 if named:
                     owners, keys = zip(*named)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(keys)), pa.array(np.repeat(np.array(owners, np.int64), [len(x) for x in keys]))], ["key", "node"])
+                    yield pack_parts(np.concatenate(keys), np.repeat(np.array(owners, np.int64), [len(x) for x in keys]), groups)
 
-    return docs.select("text").mapInArrow(name, "key long, node long")
+    return docs.select("text").mapInArrow(name, "part_group long, pairs binary")
 
 
 def read_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -169,7 +189,7 @@ def read_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [values[a:b] for a, b in zip(ends, ends[1:])]
 
 
-def narrow_clusters(sets: DataFrame, similarity: int) -> DataFrame:
+def narrow_clusters(sets: DataFrame, similarity: int, groups: int) -> DataFrame:
     """The clustered sets that can still have a link, in clusters of their own.
 
     A set is at most as similar to another as the share of its shingles that stand in any other set. Without
@@ -191,41 +211,72 @@ def narrow_clusters(sets: DataFrame, similarity: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [nodes, pa.array(named.keys, pa.list_(pa.int64())), *named.columns()], ["node", "keys", "peers", "shared", "least"])
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("keys")
+            if len(keys.flatten()):
+                owners = np.repeat(batch.column("node").to_numpy(), keys.value_lengths().fill_null(0).to_numpy())
+                yield pack_parts(keys.flatten().to_numpy(), owners, groups)
+
     described = materialize(left.mapInArrow(describe, "node long, keys array<long>, peers array<long>, shared long, least long"), "linkable-parts")
-    return left.join(clusters_of(described, described.select(F.explode("keys").alias("key"), "node")), "node")
+    clusters = clusters_of(described, described.select("node", "keys").mapInArrow(pack, "part_group long, pairs binary"))
+    narrowed = materialize(left.join(clusters, "node"), "narrowed-sets")
+    discard(common, left, described)
+    return narrowed
 
 
-def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node to the first one with the same key, and that one to itself, with the number of such keys.
+def link_holders(pairs: np.ndarray) -> np.ndarray:
+    """Link each set to the first one with the same part, and that one to itself; a part that only one has links nothing.
 
-    Rows come sorted by key and node; a key that only one node has links nothing.
+    A link is one number, too: the set in the upper half, the first one in the lower.
     """
-    key = head = before = None
+    pairs = np.unique(pairs)
+    keys, nodes = pairs >> np.uint64(32), pairs & np.uint64(BRIEF)
+    new = np.append(True, keys[1:] != keys[:-1])
+    heads = nodes[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))]
+    second = ~new & np.append(False, new[:-1])
+    return np.append(nodes[~new] << np.uint64(32) | heads[~new], heads[second] << np.uint64(32) | heads[second])
+
+
+def _link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of all groups of parts, which come one after the other, with the number of parts behind each."""
+    group, pairs, links, held = None, [], [], 0
+
+    def counted() -> pa.RecordBatch:
+        linked, count = np.unique(np.concatenate([np.empty(0, np.uint64), *links]), return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array((linked >> np.uint64(32)).astype(np.int64)), pa.array((linked & np.uint64(BRIEF)).astype(np.int64)), pa.array(count)], ["a", "b", "shared"])
+
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys, nodes = batch.column("key").to_numpy(), batch.column("node").to_numpy()
-        new = np.append(key is None or keys[0] != key, keys[1:] != keys[:-1])
-        at = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
-        heads = np.where(at >= 0, nodes[at], head if head is not None else 0)
-        other = nodes != heads
-        second = other & (np.append(before if before is not None else 0, nodes[:-1]) == heads)
-        key, head, before = keys[-1], heads[-1], nodes[-1]
-        pairs = np.stack([np.append(nodes[other], heads[second]), np.append(heads[other], heads[second])])
-        linked, count = np.unique(pairs, axis=1, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(linked[0]), pa.array(linked[1]), pa.array(count)], ["a", "b", "shared"])
+        for name, some in zip(batch.column("part_group").to_pylist(), batch.column("pairs").to_pylist()):
+            if name != group and pairs:
+                links.append(link_holders(np.frombuffer(b"".join(pairs), np.uint64)))
+                pairs, held = [], held + len(links[-1])
+                if held > HELD_LINKS:
+                    yield counted()
+                    links, held = [], 0
+            group = name
+            pairs.append(some)
+    if pairs:
+        links.append(link_holders(np.frombuffer(b"".join(pairs), np.uint64)))
+    yield counted()
 
 
 def clusters_of(described: DataFrame, keys: DataFrame) -> DataFrame:
     """Columns node and cluster of all sets that share enough parts with others to be linked."""
-    runs = keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_link_runs, "a long, b long, shared long")
+    runs = keys.repartition("part_group").sortWithinPartitions("part_group").mapInArrow(_link_groups, "a long, b long, shared long")
     shared = materialize(runs, "shared-parts")
+    brief = lambda node: F.col(node).bitwiseAND(F.lit(BRIEF))
     # equal texts in several places: each place knows some of the parts that their set shares
-    counts = described.select("node", "shared", "least").unionByName(shared.select(F.col("a").alias("node"), "shared"), allowMissingColumns=True)
-    able = counts.groupBy("node").agg(F.sum("shared").alias("shared"), F.max("least").alias("least")).filter("shared >= least")
-    peers = described.select(F.col("node").alias("a"), F.explode("peers").alias("b"))
-    links = shared.filter("a <> b").select("a", "b").unionByName(peers)
-    return connected_components(links).withColumnRenamed("root", "cluster").join(able.select("node"), "node")
+    counts = described.select(brief("node").alias("brief"), "node", "shared", "least").unionByName(
+        shared.select(F.col("a").alias("brief"), "shared"), allowMissingColumns=True)
+    # what sets of the same brief name share with each other is not known, so they always stay, and together
+    able = counts.groupBy("brief").agg(F.sum("shared").alias("shared"), F.max("least").alias("least"), (F.min("node") < F.max("node")).alias("several"))
+    able = able.filter("shared >= least or several").select("brief")
+    peers = described.select(brief("node").alias("a"), F.explode("peers").alias("b")).select("a", brief("b").alias("b"))
+    roots = connected_components(shared.filter("a <> b").select("a", "b").unionByName(peers)).withColumnRenamed("node", "brief")
+    nodes = described.select("node", brief("node").alias("brief")).join(able, "brief").distinct()
+    return nodes.join(roots, "brief", "left").select("node", F.coalesce("root", "brief").alias("cluster"))
 
 
 def sets_of(docs: DataFrame, clusters: DataFrame, k: int) -> DataFrame:
@@ -367,20 +418,26 @@ def by_size(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _grouped(docs: DataFrame, k: int, similarity: int) -> DataFrame:
     """For each row doc_id, print (a checksum of its text), n_shingles and first, the first row of its component."""
-    described = materialize(describe_sets(docs, k, similarity), "shingle-sets")
-    known = described.filter("node is not null")
-    clusters = materialize(clusters_of(known, part_keys(docs, k, similarity)), "clusters")
-    sets = materialize(sets_of(docs, clusters, k), "clustered-sets")
-    small, large = by_size(materialize(narrow_clusters(sets, similarity), "narrowed-sets"))
-    links = join_regions(small, similarity)
-    if not large.isEmpty():
-        links = links.unionByName(join_regions(divide(large, similarity), similarity))
-    roots = connected_components(links)
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "print")
-    columns = ["doc_id", "print", "n_shingles"]
-    some = known.select(*columns, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    # stored, so that the join has two sides of its own and Spark can split the rows of a large group
-    least = materialize(some.groupBy("root").agg(F.min(row).alias("first")), "component-ids")
+    with free_shuffles(docs.sparkSession):
+        described = materialize(describe_sets(docs, k, similarity), "shingle-sets")
+        known = described.filter("node is not null")
+        shingles = known.agg(F.sum("n_shingles")).first()[0] or 0
+        groups = max(MIN_GROUPS, 1 << (shingles // GROUP_PARTS).bit_length())
+        clusters = materialize(clusters_of(known, part_keys(docs, k, similarity, groups)), "clusters")
+        sets = materialize(sets_of(docs, clusters, k), "clustered-sets")
+        narrowed = narrow_clusters(sets, similarity, groups)
+        discard(sets)
+        small, large = by_size(narrowed)
+        links = join_regions(small, similarity)
+        if not large.isEmpty():
+            links = links.unionByName(join_regions(divide(large, similarity), similarity))
+        roots = connected_components(links)
+        discard(narrowed)
+        row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "print")
+        columns = ["doc_id", "print", "n_shingles"]
+        some = known.select(*columns, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        # stored, so that the join has two sides of its own and Spark can split the rows of a large group
+        least = materialize(some.groupBy("root").agg(F.min(row).alias("first")), "component-ids")
     return some.join(least, "root").select(*columns, "first").unionByName(
         described.filter("node is null").select(*columns, row.alias("first")))
 
@@ -403,9 +460,18 @@ def drop_near_duplicates(docs: DataFrame, k: int = 5, similarity: int = 80) -> D
     those go that resemble an earlier one; rows that share both stay or go together. A null id comes last.
     """
     gone = _grouped(docs, k, similarity).filter(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("print") == F.col("first.print"))))
-    gone = gone.select(F.col("doc_id").alias("__near_id"), F.col("print").alias("__near_print"))
+    gone = materialize(gone.select(F.col("doc_id").alias("__near_id"), F.col("print").alias("__near_print")), "near-duplicates")
+    bits = filter_bits(gone.count())
+    cells = docs.sparkSession.sparkContext.broadcast(hit_cells(gone.select("__near_print"), bits, 1))
+
+    @F.pandas_udf("boolean")
+    def suspect(prints: pd.Series) -> pd.Series:
+        return pd.Series(in_cells(cells.value, prints.to_numpy(), bits))
+
+    # only texts that may have to go are moved for the comparison
+    found = suspect(F.xxhash64(docs["text"]))
     same = docs["doc_id"].eqNullSafe(F.col("__near_id")) & (F.xxhash64(docs["text"]) == F.col("__near_print"))
-    return docs.join(gone, same, "left_anti")
+    return docs.filter(~found).unionByName(docs.filter(found).join(gone, same, "left_anti"))
 
 
 def document_near_duplicates(spark: SparkSession, source: str) -> DataFrame:

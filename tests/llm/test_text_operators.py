@@ -4,6 +4,8 @@ import os
 import random
 import re
 import time
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from tokenizers import Tokenizer
 
 from ordermart.llm import (
     decontamination, exact_dedup, language_id, language_model, licenses, near_duplicates, packing, secret_scan, token_counts, toxicity)
+from ordermart.sources.workspace import checkpoint_root
 
 SCHEMA = "doc_id long, text string, length string, keys int"
 # made-up rows: null id and text, empty text, repeated row, repeated id, very long text, clashing column names
@@ -146,6 +149,28 @@ def test_dropping_near_duplicates_keeps_other_texts_of_an_id(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_free_their_disk(spark):
+    """Tables of whole sets are gone once their successors are stored, and few bytes are shuffled for a part."""
+    folder = Path(urlparse(checkpoint_root(spark)).path)
+    before = set(folder.iterdir())
+    docs = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(i % 40, i % 40 + 50))) for i in range(80)], "doc_id long, text string")
+    assert near_duplicates.drop_near_duplicates(docs).count() < 80
+    stored = {p.name.rsplit("-", 1)[0] for p in set(folder.iterdir()) - before}
+    assert "ordermart-clusters" in stored
+    assert not stored & {f"ordermart-{name}" for name in ("clustered-sets", "common-shingles", "linkable-sets", "linkable-parts", "narrowed-sets")}
+    keys, nodes = np.arange(1000, dtype=np.int64) << 40, np.arange(1000, dtype=np.int64)
+    assert near_duplicates.pack_parts(keys, nodes, 4).column("pairs").nbytes < 9 * 1000
+
+
+def test_sets_of_one_brief_name_stay_together(spark):
+    # made-up names: the lower halves of 5 and 5 + 2**32 are equal, and 7 and 8 share a part
+    nodes = np.array([5, 5 + 2**32, 7, 8, 9], np.int64)
+    parts = near_duplicates.pack_parts(np.array([1, 1, 2, 2, 3], np.int64), nodes, 2048).to_pylist()
+    described = spark.createDataFrame([(n, [], 0, 1) for n in nodes.tolist()], "node long, peers array<long>, shared long, least long")
+    rows = near_duplicates.clusters_of(described, spark.createDataFrame(parts, "part_group long, pairs binary")).collect()
+    assert {(r.node, r.cluster) for r in rows} == {(5, 5), (5 + 2**32, 5), (7, 7), (8, 7)}
+
+
 def test_secret_spans(spark):
     # made-up credentials
     texts = [None, "😀 password = 'aaaaaaaaa' token=abc", "AKIA" + "B" * 12 + " " + "0123456789abcdef" * 2, "password=token:abcdefghijk"]
