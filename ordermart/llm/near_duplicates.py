@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.components import connected_components
 from ordermart.llm.exact_dedup import filter_bits, hit_cells, in_cells
+from ordermart.llm.learned import forget
 from ordermart.llm.texts import SPACED, hash_grams, hash_words, mix, slices
 from ordermart.sources.workspace import discard, free_shuffles, materialize
 
@@ -138,6 +139,7 @@ class NamedParts:
 def describe_sets(docs: DataFrame, k: int, similarity: int) -> DataFrame:
     """For each text its set's size and hash, sets that share a part with it, and its counts of shared parts."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         parts = Parts(similarity)
         for batch in batches:
             for rows, texts in slices(batch):
@@ -169,6 +171,7 @@ def pack_parts(keys: np.ndarray, nodes: np.ndarray, groups: int) -> pa.RecordBat
 def part_keys(docs: DataFrame, k: int, similarity: int, groups: int) -> DataFrame:
     """The named parts of all texts' sets, packed by `pack_parts`."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         parts = Parts(similarity)
         for batch in batches:
             for _, texts in slices(batch):

@@ -14,7 +14,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, filterfalse
 
 import numpy as np
@@ -26,6 +25,7 @@ from tokenizers import Tokenizer
 from tokenizers.normalizers import Sequence
 from tokenizers.pre_tokenizers import ByteLevel
 
+from ordermart.llm.learned import learned
 from ordermart.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -103,11 +103,6 @@ class WordIds:
         return [b"".join(map(self.words.__getitem__, w)) for w in words]
 
 
-@lru_cache(maxsize=1)
-def word_ids(definition: str, kept_words: int) -> WordIds:
-    return WordIds(definition, kept_words)
-
-
 def exact_fillers(counts: np.ndarray, gap: int, pairs: np.ndarray) -> tuple[int, ...] | None:
     """One, two or three available lengths that add up to `gap`; `pairs` counts the pairs by their sum."""
     if counts[gap]:
@@ -203,7 +198,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, size: int, kept_words
     end = np.array([END_ID], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = word_ids(definition.value, kept_words), np.zeros(size + 1, np.int64)
+        encoder, seen = learned(WordIds, definition.value, kept_words), np.zeros(size + 1, np.int64)
         task = TaskContext.get().partitionId()
         for batch in batches:
             ids, rows = batch.column("doc_id").to_pylist(), []

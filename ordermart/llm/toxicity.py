@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from ordermart.llm.learned import learned
+
 #: The model is fitted on about so many labelled texts, drawn by a hash of their id.
 FIT_TEXTS = 20_000
 #: Words of each dictionary, the most frequent last, where zstandard reaches them best.
@@ -62,7 +63,7 @@ class ToxicityModel:
         """The number of a text's words, then of those that save at least as many bytes as each of SAVINGS."""
         @F.pandas_udf(ArrayType(LongType()))
         def count(texts: pd.Series) -> pd.Series:
-            windows, out = savings(self.toxic, self.ordinary), []
+            windows, out = learned(Savings, self.toxic, self.ordinary), []
             for text in texts:
                 found = Counter(map(windows.__getitem__, (text or "").encode().lower().split()))
                 out.append([found.total(), *(sum(n for saved, n in found.items() if saved >= least) for least in SAVINGS)])
@@ -101,11 +102,6 @@ class Savings(dict):
             self.clear()
 
 
-@lru_cache(maxsize=1)
-def savings(toxic: bytes, ordinary: bytes) -> Savings:
-    return Savings(toxic, ordinary)
-
-
 def _word_counts(labelled: DataFrame) -> DataFrame:
     """For each word, in how many toxic and how many other texts it stands."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
