@@ -173,12 +173,19 @@ def current_review_fact(spark: SparkSession, root: str) -> DataFrame:
     return _current_reviews(spark, StreamPaths(root), staged_orders(spark, root))
 
 
+ORDER_TIMES = schemas.struct(*[(c, ORDER_STATE[c].dataType) for c in ("order_id", "order_purchase_timestamp")])
+
+
 def run_hourly_order_counts(spark: SparkSession, dirs: dict, root: str, files_per_batch: int | None = None) -> None:
-    """Advance order and per-order item state (keys ``orders`` and ``items``), side by side."""
+    """Advance the orders' purchase times and per-order item state (keys ``orders`` and ``items``), side by side.
+
+    Windows need no other column and no months, so the log of the orders holds neither.
+    """
     paths = StreamPaths(root)
+    times = order_survivors(read_stream(spark, dirs["orders"], schemas.RAW_ORDERS, files_per_batch)).select(*ORDER_TIMES.names)
     children = order_children(read_stream(spark, dirs["items"], schemas.RAW_ORDER_ITEMS, files_per_batch))
     together(
-        lambda: _run_orders(spark, dirs["orders"], paths, files_per_batch),
+        lambda: run_to_log(times, paths.log("order_times"), paths.checkpoint("order_times"), ["order_id"]),
         lambda: run_to_log(children, paths.log("children"), paths.checkpoint("children"), ["order_id"]),
     )
 
@@ -186,7 +193,7 @@ def run_hourly_order_counts(spark: SparkSession, dirs: dict, root: str, files_pe
 def current_hourly_order_counts(spark: SparkSession, root: str) -> DataFrame:
     """Orders, item rows and item revenue per one-hour purchase window."""
     paths = StreamPaths(root)
-    orders = staged_orders(spark, root)
+    orders = read_latest(spark, paths.log("order_times"), ORDER_TIMES, ["order_id"]).where(F.col("order_purchase_timestamp").isNotNull())
     children = read_latest(spark, paths.log("children"), CHILD_STATE, ["order_id"])
     ts = F.col("order_purchase_timestamp")
     # Built from the wall-clock fields so no session time zone is involved.

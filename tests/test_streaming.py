@@ -67,6 +67,15 @@ def test_seller_gmv_and_hourly_counts_match_batch(spark, data_root, tmp_path):
     assert sum(r.items for r in hourly) == snap.items().join(orders, "order_id", "left_semi").count()
 
 
+def test_hourly_counts_log_only_what_windows_need(spark, data_root, tmp_path):
+    watched, root = {k: str(tmp_path / "in" / k) for k in ("orders", "items")}, tmp_path / "hourly"
+    _feed(spark, str(data_root / "sf0.001"), watched, 1, range(1))
+    jobs.run_hourly_order_counts(spark, watched, str(root))
+    logged = {log.parent.name: spark.read.parquet(f"{log}/changes").columns for log in root.glob("*/log")}
+    assert set(logged) == {"order_times", "children"}
+    assert logged["order_times"] == ["order_id", "order_purchase_timestamp", "batch"]
+
+
 def test_reviews_merge_into_loaded_fact_and_replay_changes_nothing(spark, data_root, tmp_path):
     from ordermart.sources.staging import write_stage_years
     from ordermart.streaming import loaded_fact
