@@ -1,11 +1,11 @@
 """Toxicity scores from compression lengths.
 
 Two zstandard dictionaries are made from labelled texts: one of the words typical of toxic texts, one
-of all others. A window - one word of the text - that the toxic dictionary makes clearly shorter than
-the ordinary one speaks for toxicity, also where only part of the word was seen before. Ordinary texts
+of all others. A window - one word of the text - for which the ordinary dictionary needs several times the
+bytes of the toxic one speaks for toxicity, also where only part of the word was seen before. Ordinary texts
 have a few such windows, too; a text's raw score is how surprising its number of them would be in an ordinary
-text of its length. So a toxic passage counts as much in a long text as on its own. How many bytes
-count as clearly shorter, how frequent that is in ordinary texts, and from which surprise on a text is toxic,
+text of its length. So a toxic passage counts as much in a long text as on its own. How many times the bytes
+it takes, how frequent that is in ordinary texts, and from which surprise on a text is toxic,
 is calibrated on labelled texts that the dictionaries have not seen.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from ordermart.llm.learned import learned
+from ordermart.llm.learned import forget, learned
 
 #: The model is fitted on about so many labelled texts, drawn by a hash of their id.
 FIT_TEXTS = 20_000
@@ -33,11 +33,19 @@ TOXIC_WORDS, ORDINARY_WORDS = 6_000, 15_000
 TYPICAL = 5
 #: zstandard begins no match in the last 8 bytes of its input, so every window gets a tail.
 TAIL = b" " + b"\n" * 12
-LEVEL = 12
-#: Savings in bytes that are tried as clearly shorter.
-SAVINGS = range(3, 8)
-#: A missed toxic text weighs so many times as much as a false alarm when the limit is chosen.
-MISSES = 4
+#: It does not find the last 8 bytes of a dictionary either, so the last word is followed by bytes that no text has.
+PADDING = b" " + b"\0" * 9
+#: The same search for matches of 4 bytes or more whatever the dictionary's size; a level's search depends on it.
+SEARCH = {"strategy": zstandard.STRATEGY_BTLAZY2, "min_match": 4, "window_log": 20, "hash_log": 17, "chain_log": 18,
+          "search_log": 6, "target_length": 64}
+#: A window speaks for toxicity if the ordinary dictionary needs so many times the bytes; these are tried.
+SAVINGS = (2.0, 2.5, 3.0, 3.3, 4.0, 5.0)
+#: Fewer bytes less are no sign, however many times it is.
+LEAST_SAVED = 3
+#: The share of ordinary texts that may be found toxic when the limit is chosen.
+FALSE_ALARMS = 0.005
+#: Toxic passages can be sparser than those known: the saving is chosen that still finds most texts with this share of their windows.
+SPARSER = 0.5
 #: Words whose savings a worker keeps, which bounds its memory.
 KEPT_WORDS = 200_000
 
@@ -53,14 +61,14 @@ def surprise(found: np.ndarray, expected: np.ndarray) -> np.ndarray:
 class ToxicityModel:
     toxic: bytes = b""
     ordinary: bytes = b""
-    saving: int = 0
+    saving: float = 0
     #: Windows with that saving in an ordinary text, per word.
     rate: float = 1.0
     #: Surprise from which on a text is toxic.
     limit: float = 1.0
 
     def counts(self, text: str | Column) -> Column:
-        """The number of a text's words, then of those that save at least as many bytes as each of SAVINGS."""
+        """The number of a text's words, then of those that reach each of SAVINGS."""
         @F.pandas_udf(ArrayType(LongType()))
         def count(texts: pd.Series) -> pd.Series:
             windows, out = learned(Savings, self.toxic, self.ordinary), []
@@ -83,19 +91,20 @@ class ToxicityModel:
 
 
 class Savings(dict):
-    """From a word to the bytes by which the toxic dictionary makes it shorter than the ordinary one."""
+    """From a word to how many times the toxic dictionary's bytes the ordinary one needs for it."""
 
     def __init__(self, toxic: bytes, ordinary: bytes):
         super().__init__()
-        plain = {"write_content_size": False, "write_checksum": False, "write_dict_id": False}
+        search = zstandard.ZstdCompressionParameters(**SEARCH, write_content_size=False, write_checksum=False, write_dict_id=False)
         self.compressors = [
-            zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(d or TAIL, zstandard.DICT_TYPE_RAWCONTENT), **plain)
+            zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(d + PADDING, zstandard.DICT_TYPE_RAWCONTENT), compression_params=search)
             for d in (toxic, ordinary)]
+        self.empty = [len(c.compress(TAIL)) for c in self.compressors]
 
-    def __missing__(self, word: bytes) -> int:
-        toxic, ordinary = (len(c.compress(b" " + word + TAIL)) for c in self.compressors)
-        self[word] = ordinary - toxic
-        return ordinary - toxic
+    def __missing__(self, word: bytes) -> float:
+        toxic, ordinary = (len(c.compress(b" " + word + TAIL)) - empty for c, empty in zip(self.compressors, self.empty))
+        self[word] = saving = ordinary / max(1, toxic) if ordinary - toxic >= LEAST_SAVED else 0.0
+        return saving
 
     def trim(self) -> None:
         if len(self) > KEPT_WORDS:
@@ -105,6 +114,7 @@ class Savings(dict):
 def _word_counts(labelled: DataFrame) -> DataFrame:
     """For each word, in how many toxic and how many other texts it stands."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()  # the words of a batch take the place of what an earlier operator learned
         for batch in batches:
             counts: tuple[Counter, Counter] = Counter(), Counter()
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
@@ -136,7 +146,7 @@ def fit_toxicity(texts: DataFrame) -> ToxicityModel:
 
     def dictionary(typical: bool, size: int, by: str) -> bytes:
         rows = words.filter(F.col("typical") == typical).orderBy(F.col(by).desc(), "word").limit(size).collect()
-        return b" " + b" ".join(bytes(r.word) for r in reversed(rows)) + b" " if rows else b""
+        return b" " + b" ".join(bytes(r.word) for r in reversed(rows)) if rows else b""
 
     toxic, ordinary = dictionary(True, TOXIC_WORDS, "toxic"), dictionary(False, ORDINARY_WORDS, "other")
     words.unpersist()
@@ -147,17 +157,15 @@ def fit_toxicity(texts: DataFrame) -> ToxicityModel:
     if not truth.any() or truth.all():
         return ToxicityModel()
     words, *found = np.array(rows["counts"].tolist(), float).T
-    best = (-1.0, 0.0, 0, 1.0, 1.0)  # weighted agreement, distance of the classes, and what the model keeps
+    best = (0.0, 0.0, ToxicityModel())
     for saving, n in zip(SAVINGS, found):
         rate = (n[~truth].sum() + 1) / (words[~truth].sum() + 1)
-        values = surprise(n, rate * words)
-        for limit in np.unique(np.quantile(values[truth], np.linspace(0, 0.5, 101))):
-            if limit > 0:
-                hit = values >= limit
-                below = values[~hit].max() if (~hit).any() else 0.0
-                middle = below + (limit - below) / 4  # between the classes; toxic passages can be sparser than those known
-                best = max(best, ((1 + MISSES) * (hit & truth).sum() / (hit.sum() + MISSES * truth.sum()), limit - below, saving, rate, middle))
-    return ToxicityModel(toxic, ordinary, best[2], float(best[3]), float(best[4])) if best[0] > 0 else ToxicityModel()
+        alarms = np.quantile(surprise(n, rate * words)[~truth], 1 - FALSE_ALARMS, method="higher")
+        limit = max(1.0, float(np.nextafter(alarms, np.inf)))
+        caught = (surprise(n, rate * words)[truth] >= limit).mean()
+        sparser = (surprise(n * SPARSER, rate * words)[truth] >= limit).mean()
+        best = max(best, (caught + sparser, -rate, ToxicityModel(toxic, ordinary, saving, float(rate), limit)), key=lambda b: b[:2])
+    return best[2]
 
 
 def held_out(folds: int, fold: int) -> Column:
